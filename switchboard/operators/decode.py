@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.functions.messages import CALL_FIELDS, message_parts
@@ -37,13 +37,16 @@ def message_verdicts(
     keep: Sequence[str] = (),
     fraction: str = "millis",
     dedupe: bool = True,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per distinct position: position, ``kafka_ts``, ``reason`` (null when
-    valid), the 12 decoded call fields, and any extra input columns in ``keep``
-    (for instance ``value`` or ``msg_key``)."""
+    valid), the 12 decoded call fields, any input columns in ``keep`` (for
+    instance ``value`` or ``msg_key``) and any ``extra`` expressions over the
+    input, computed before the de-duplicating shuffle."""
     parts = message_parts(F.col("value"), fraction)
     cols = [F.col(c) for c in POSITION] + [F.col("kafka_ts")]
     cols += [F.col(c) for c in keep if c not in POSITION and c != "kafka_ts"]
+    cols += [expr.alias(name) for name, expr in (extra or {}).items()]
     cols += [parts[name].alias(name) for name in ("reason", *CALL_FIELDS)]
     verdicts = select_topics(messages, topics).select(*cols)
     return verdicts.dropDuplicates(list(POSITION)) if dedupe else verdicts

@@ -185,3 +185,18 @@ SELECT call_id, call_start_time, call_end_time, e_ms - s_ms AS duration_millis,
 FROM t
 WHERE s_ms IS NOT NULL AND e_ms IS NOT NULL AND s_us IS NOT NULL AND e_us IS NOT NULL
   AND e_ms - s_ms <> floor(e_us / 1000)::BIGINT - floor(s_us / 1000)::BIGINT"""
+
+
+def _instant(col: str) -> str:
+    return f"make_timestamp({_ms(col)} * 1000)"
+
+
+PARSE_CALL_TIMES_SQL = f"""
+SELECT call_id,
+  {_instant('call_start_time')} AS start_ts,
+  {_instant('call_queue_start_time')} AS queue_start_ts,
+  {_instant('call_queue_end_time')} AS queue_end_ts,
+  {_instant('call_handling_start_time')} AS handling_start_ts,
+  {_instant('call_handling_end_time')} AS handling_end_ts,
+  {_instant('call_end_time')} AS end_ts
+FROM call_archive"""

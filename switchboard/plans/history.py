@@ -145,3 +145,193 @@ def legacy_fraction_durations(spark: SparkSession, tables_dir: str) -> DataFrame
         d_millis.alias("duration_millis"), d_decimal.alias("duration_decimal"),
     )
     return out.filter(F.col("duration_millis") != F.col("duration_decimal"))
+
+
+# Filled-in stub fields: repeat counter and anomalies.
+
+def repeat_call_counter(spark: SparkSession, tables_dir: str, lookback_s: float = 60) -> DataFrame:
+    """Per call: the same customer's calls that ended in the preceding ``lookback_s`` seconds."""
+    from switchboard.operators.repeats import with_repeat_counter
+
+    calls = enriched_history(spark, tables_dir).select("call_id", "customer_id", "call_end_time", "end_ms")
+    counted = with_repeat_counter(calls, lookback_s)
+    return counted.select("call_id", "customer_id", "call_end_time", "repeat_call_counter")
+
+
+def department_baseline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per department: calls, mean and population standard deviation of call duration.
+
+    The baseline is written as a table (for streaming jobs that score arriving
+    calls against it) and returned as read back from there.
+    """
+    from switchboard.operators.anomalies import department_baseline as baseline
+    from switchboard.session import job_dir
+
+    out_dir = out_dir or job_dir(spark, "department_baseline")
+    baseline(enriched_history(spark, tables_dir)).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def _anomalous(spark: SparkSession, tables_dir: str, z: float = 3.0, carry=("end_ms",)) -> DataFrame:
+    from switchboard.operators.anomalies import department_baseline as baseline, flag_anomalies
+
+    enriched = enriched_history(spark, tables_dir, carry=carry)
+    return flag_anomalies(enriched, baseline(enriched), z)
+
+
+def anomalous_calls(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
+    """Enriched calls with ``Anomalous_call`` set (impossible timeline or unusually long)."""
+    return _anomalous(spark, tables_dir, z, carry=()).select(*enrich.ENRICHED_COLUMNS)
+
+
+def window_anomaly_counts(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
+    """Calls and anomalous calls per non-empty sliding window."""
+    rows = windows.with_window(_anomalous(spark, tables_dir, z), windows.event_time())
+    out = rows.groupBy("window").agg(
+        F.count(F.lit(1)).alias("total_calls"),
+        F.sum("Anomalous_call").cast("bigint").alias("total_anamolus_calls"),
+    )
+    return out.select(*windows.period_bounds(), "total_calls", "total_anamolus_calls")
+
+
+def full_enriched_calls(spark: SparkSession, tables_dir: str, lookback_s: float = 60, z: float = 3.0) -> DataFrame:
+    """Enriched calls with both stub fields filled: repeat counter and anomaly flag."""
+    from switchboard.operators.repeats import with_repeat_counter
+
+    flagged = _anomalous(spark, tables_dir, z)
+    return with_repeat_counter(flagged, lookback_s).select(*enrich.ENRICHED_COLUMNS)
+
+
+def window_metrics_full(spark: SparkSession, tables_dir: str, z: float = 3.0, min_calls: int = 5) -> DataFrame:
+    """The seven window metrics with the anomalous-call count filled in."""
+    rows = windows.with_window(_anomalous(spark, tables_dir, z), windows.event_time())
+    out = _window_metrics(rows, min_calls)
+    return out.select(*windows.period_bounds(), *metrics.METRIC_COLUMNS)
+
+
+def repeat_customer_calls(spark: SparkSession, tables_dir: str, min_calls: int = 5) -> DataFrame:
+    """Calls made while their customer was a repeat caller in some window containing the call.
+
+    With windows of 60 s sliding by 10 s, the windows holding a call are the six
+    that start in the call's 10 s pane or the five panes before. The customer's
+    window counts are spread onto those panes and reduced to a maximum per
+    (customer, pane), so each call meets exactly one row in the join: no row
+    identifiers and no pairs of calls are needed.
+    """
+    size_ms, slide_ms = 60_000, 10_000
+    calls = enriched_history(spark, tables_dir).select("call_id", "customer_id", "call_end_time", "end_ms")
+    windowed = windows.with_window(calls, windows.event_time())
+    counts = windowed.groupBy("window", "customer_id").agg(F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") >= min_calls
+    )
+    first_pane = F.floor(F.unix_millis(F.col("window.start")) / slide_ms).cast("bigint")
+    panes = counts.select(
+        "customer_id", "n",
+        F.explode(F.sequence(first_pane, first_pane + (size_ms // slide_ms - 1))).alias("pane"),
+    )
+    best = panes.groupBy("customer_id", "pane").agg(F.max("n").alias("max_window_calls"))
+    keyed = calls.withColumn("pane", F.floor(F.col("end_ms") / slide_ms).cast("bigint"))
+    return keyed.join(best, ["customer_id", "pane"]).select(
+        "call_id", "customer_id", "call_end_time", "max_window_calls"
+    )
+
+
+# Encodings and the dashboard.
+
+def _metrics_and_top(spark: SparkSession, tables_dir: str, k: int = 5, min_calls: int = 5, calls=None):
+    enriched = calls if calls is not None else enriched_history(spark, tables_dir)
+    windowed = windows.with_window(enriched, windows.event_time())
+    m = metrics.with_averages(_window_metrics(windowed, min_calls))
+    m = windows.with_period_bounds(m)
+    top = windows.with_period_bounds(reasons.top_reasons(reasons.reason_counts(windowed), k))
+    return m, top
+
+
+def metrics_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each window's metrics as one unkeyed JSON message with the metrics nested."""
+    from switchboard.operators import messages
+
+    return messages.metrics_messages(window_metrics(spark, tables_dir))
+
+
+def top_reason_messages(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each ranked reason of each window as its own unkeyed JSON message."""
+    from switchboard.operators import messages
+
+    return messages.top_reason_messages(top_call_reasons(spark, tables_dir, k))
+
+
+def dashboard_rows(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The serving table of the dashboard, written under ``out_dir`` and read back."""
+    from switchboard.operators.serving import dashboard_rows as rows
+    from switchboard.session import job_dir
+
+    m, top = _metrics_and_top(spark, tables_dir, k)
+    out_dir = out_dir or job_dir(spark, "dashboard_rows")
+    rows(m, top).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def latest_dashboard_window(spark: SparkSession, tables_dir: str, k: int = 5, slide_s: int = 10) -> DataFrame:
+    """Dashboard rows of the newest non-empty window only.
+
+    The newest window starts in the pane of the latest call end. Only calls at
+    or after that start are kept (a scalar subquery over the same calls), so
+    the window work touches one window's calls rather than the whole history.
+    """
+    from switchboard.operators.serving import dashboard_rows as rows
+
+    slide_ms = slide_s * 1000
+    calls = enriched_history(spark, tables_dir)
+    newest_start = calls.select((F.floor(F.max("end_ms") / slide_ms) * slide_ms).cast("bigint")).scalar()
+    recent = calls.filter(F.col("end_ms") >= newest_start)
+    m, top = _metrics_and_top(spark, tables_dir, k, calls=recent)
+    return rows(m, top).filter(F.col("period_start_time") == newest_start)
+
+
+# Approximate aggregates.
+
+def approx_window_customers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Calls (exact) and distinct customers (HyperLogLog++ estimate) per window."""
+    out = windowed_history(spark, tables_dir).groupBy("window").agg(
+        F.count(F.lit(1)).alias("total_calls"),
+        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+    )
+    return out.select(*windows.period_bounds(), "total_calls", "approx_customers")
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per department: calls, and approximate 50th and 90th percentiles of call and handling duration.
+
+    ``percentile_approx`` merges fixed-size quantile summaries per task, so a
+    department holding most calls costs no more memory than a small one.
+    """
+    q = F.array(F.lit(0.5), F.lit(0.9))
+    out = enriched_history(spark, tables_dir).groupBy("department").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.percentile_approx("total_call_duration", q, accuracy).alias("_call"),
+        F.percentile_approx("total_handling_duration", q, accuracy).alias("_handling"),
+    )
+    return out.select(
+        "department", "calls",
+        F.col("_call")[0].alias("p50_call"), F.col("_call")[1].alias("p90_call"),
+        F.col("_handling")[0].alias("p50_handling"), F.col("_handling")[1].alias("p90_handling"),
+    )
+
+
+def approx_frequent_reasons(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Per UTC day, the call reasons making up at least ``min_share`` of the day's calls.
+
+    Counts per (day, reason) are combined in each task before the shuffle, so
+    the shuffle carries one row per day and reason per task; the reported count
+    is exact, which is within any approximation bound.
+    """
+    from pyspark.sql import Window
+
+    from switchboard.functions.times import utc_day
+
+    calls = enriched_history(spark, tables_dir).select(utc_day(F.col("end_ms")).alias("day"), "call_reason")
+    counts = calls.groupBy("day", "call_reason").agg(F.count(F.lit(1)).alias("approx_count"))
+    with_day = counts.withColumn("calls", F.sum("approx_count").over(Window.partitionBy("day")))
+    frequent = with_day.filter(F.col("approx_count") >= F.lit(min_share) * F.col("calls"))
+    return frequent.select("day", "call_reason", F.col("calls").cast("bigint"), "approx_count")

@@ -45,13 +45,27 @@ usable AS (
 )"""
 
 
-def _windowed(size_ms: int = 60_000, slide_ms: int = 10_000) -> str:
+# Anomaly flags: impossible timeline, or longer than the department mean plus 3 population deviations.
+FLAGGED_CTE = """
+baseline AS (
+  SELECT department, avg(total_call_duration) AS m, stddev_pop(total_call_duration) AS s
+  FROM usable GROUP BY department
+),
+flagged AS (
+  SELECT u.*, CAST(total_call_duration < 0 OR total_queue_duration < 0 OR total_handling_duration < 0
+      OR total_queue_duration + total_handling_duration > total_call_duration
+      OR coalesce(total_call_duration > m + 3 * s, false) AS INT) AS Anomalous_call
+  FROM usable u LEFT JOIN baseline b USING (department)
+)"""
+
+
+def _windowed(size_ms: int = 60_000, slide_ms: int = 10_000, source: str = "usable") -> str:
     n = size_ms // slide_ms
     return f"""
 windowed AS (
   SELECT u.*, (floor(end_ms / {slide_ms})::BIGINT - r.i) * {slide_ms} AS period_start_time,
          (floor(end_ms / {slide_ms})::BIGINT - r.i) * {slide_ms} + {size_ms} AS period_end_time
-  FROM usable u CROSS JOIN range({n}) AS r(i)
+  FROM {source} u CROSS JOIN range({n}) AS r(i)
 )"""
 
 
@@ -94,14 +108,17 @@ SELECT period_start_time, period_end_time, customer_id, count(*) AS total_calls,
 FROM windowed GROUP BY ALL"""
 
 
-def _window_metrics_sql(windowed_cte: str, by: str = "") -> str:
+def _window_metrics_sql(windowed_cte: str, by: str = "", anomalies: bool = False) -> str:
     by_sel = f"{by}, " if by else ""
+    ctes = f"{USABLE_CALLS_CTE}, {FLAGGED_CTE}" if anomalies else USABLE_CALLS_CTE
+    anomalous = "sum(Anomalous_call)" if anomalies else "0"
     return f"""
-WITH {USABLE_CALLS_CTE}, {windowed_cte},
+WITH {ctes}, {windowed_cte},
 per_customer AS (
   SELECT period_start_time, period_end_time, {by_sel}customer_id,
     sum(total_call_duration) AS d_call, sum(total_queue_duration) AS d_queue,
-    sum(total_handling_duration) AS d_handling, sum(call_disconnected) AS disc, count(*) AS n
+    sum(total_handling_duration) AS d_handling, sum(call_disconnected) AS disc, count(*) AS n,
+    {anomalous} AS anomalous
   FROM windowed GROUP BY ALL
 )
 SELECT period_start_time, period_end_time, {by_sel}
@@ -111,7 +128,7 @@ SELECT period_start_time, period_end_time, {by_sel}
   CAST(sum(disc) AS BIGINT) AS call_disconnected,
   CAST(sum(n) AS BIGINT) AS total_calls,
   CAST(count(*) FILTER (WHERE n >= 5) AS BIGINT) AS indRepeatCustomers,
-  CAST(0 AS BIGINT) AS total_anamolus_calls
+  CAST(sum(anomalous) AS BIGINT) AS total_anamolus_calls
 FROM per_customer GROUP BY ALL"""
 
 
@@ -200,3 +217,129 @@ SELECT call_id,
   {_instant('call_handling_end_time')} AS handling_end_ts,
   {_instant('call_end_time')} AS end_ts
 FROM call_archive"""
+
+
+REPEAT_CALL_COUNTER_SQL = f"""
+WITH {USABLE_CALLS_CTE}
+SELECT call_id, customer_id, call_end_time,
+  CAST(count(*) OVER (PARTITION BY customer_id ORDER BY end_ms
+    RANGE BETWEEN 60000 PRECEDING AND 1 PRECEDING) AS INT) AS repeat_call_counter
+FROM usable"""
+
+DEPARTMENT_BASELINE_SQL = f"""
+WITH {USABLE_CALLS_CTE}
+SELECT department, count(*) AS calls, avg(total_call_duration) AS mean_call_duration,
+  stddev_pop(total_call_duration) AS std_call_duration
+FROM usable GROUP BY department"""
+
+ANOMALOUS_CALLS_SQL = f"""
+WITH {USABLE_CALLS_CTE}, {FLAGGED_CTE}
+SELECT call_id, call_end_time, call_reason, customer_id, product, department,
+  total_call_duration, total_queue_duration, total_handling_duration, call_disconnected,
+  0 AS repeat_call_counter, Anomalous_call
+FROM flagged"""
+
+WINDOW_ANOMALY_COUNTS_SQL = f"""
+WITH {USABLE_CALLS_CTE}, {FLAGGED_CTE}, {_windowed(source="flagged")}
+SELECT period_start_time, period_end_time, count(*) AS total_calls,
+  CAST(sum(Anomalous_call) AS BIGINT) AS total_anamolus_calls
+FROM windowed GROUP BY ALL"""
+
+WINDOW_METRICS_FULL_SQL = _window_metrics_sql(_windowed(source="flagged"), anomalies=True)
+
+FULL_ENRICHED_CALLS_SQL = f"""
+WITH {USABLE_CALLS_CTE}, {FLAGGED_CTE}
+SELECT call_id, call_end_time, call_reason, customer_id, product, department,
+  total_call_duration, total_queue_duration, total_handling_duration, call_disconnected,
+  CAST(count(*) OVER (PARTITION BY customer_id ORDER BY end_ms
+    RANGE BETWEEN 60000 PRECEDING AND 1 PRECEDING) AS INT) AS repeat_call_counter,
+  Anomalous_call
+FROM flagged"""
+
+REPEAT_CUSTOMER_CALLS_SQL = f"""
+WITH {USABLE_CALLS_CTE},
+numbered AS (SELECT *, row_number() OVER () AS rid FROM usable),
+{_windowed(source="numbered")},
+counts AS (SELECT period_start_time, customer_id, count(*) AS n FROM windowed GROUP BY ALL)
+SELECT any_value(w.call_id) AS call_id, any_value(w.customer_id) AS customer_id,
+  any_value(w.call_end_time) AS call_end_time, max(c.n) AS max_window_calls
+FROM windowed w JOIN counts c USING (period_start_time, customer_id)
+GROUP BY w.rid HAVING max(c.n) >= 5"""
+
+_DASHBOARD_BODY = f"""
+WITH {USABLE_CALLS_CTE}, {WINDOWED_CTE},
+per_customer AS (
+  SELECT period_start_time, period_end_time, customer_id, sum(total_call_duration) AS d_call,
+    sum(total_queue_duration) AS d_queue, sum(total_handling_duration) AS d_handling,
+    sum(call_disconnected) AS disc, count(*) AS n
+  FROM windowed GROUP BY ALL
+),
+m AS (
+  SELECT period_start_time, period_end_time, CAST(sum(n) AS BIGINT) AS total_calls,
+    CAST(sum(disc) AS BIGINT) AS call_disconnected,
+    CAST(count(*) FILTER (WHERE n >= 5) AS BIGINT) AS indRepeatCustomers,
+    sum(d_call) / sum(n) AS avg_call_duration, sum(d_queue) / sum(n) AS avg_queue_duration,
+    sum(d_handling) / sum(n) AS avg_handling_duration
+  FROM per_customer GROUP BY ALL
+),
+counts AS (
+  SELECT period_start_time, call_reason, count(*) AS reason_calls FROM windowed GROUP BY ALL
+),
+top AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY period_start_time
+      ORDER BY reason_calls DESC, call_reason) AS INT) AS rank
+  FROM counts QUALIFY rank <= 5
+),
+dash AS (
+  SELECT m.period_start_time, m.period_end_time, top.rank, top.call_reason, top.reason_calls,
+    m.total_calls, m.call_disconnected, m.indRepeatCustomers,
+    m.avg_call_duration, m.avg_queue_duration, m.avg_handling_duration
+  FROM top JOIN m USING (period_start_time)
+)"""
+
+DASHBOARD_ROWS_SQL = _DASHBOARD_BODY + "\nSELECT * FROM dash"
+
+LATEST_DASHBOARD_WINDOW_SQL = (
+    _DASHBOARD_BODY + "\nSELECT * FROM dash WHERE period_start_time = (SELECT max(period_start_time) FROM dash)"
+)
+
+APPROX_FREQUENT_REASONS_SQL = f"""
+WITH {USABLE_CALLS_CTE},
+c AS (
+  SELECT CAST(make_timestamp(end_ms * 1000) AS DATE) AS day, call_reason, count(*) AS approx_count
+  FROM usable GROUP BY ALL
+),
+d AS (SELECT *, CAST(sum(approx_count) OVER (PARTITION BY day) AS BIGINT) AS calls FROM c)
+SELECT day, call_reason, calls, approx_count FROM d WHERE approx_count >= 0.01 * calls"""
+
+# The product file reduced to one row per code: exact copies once, then the latest row.
+LATEST_PRODUCTS_CTE = """
+distinct_products AS (SELECT DISTINCT * FROM products),
+latest_products AS (
+  SELECT * FROM distinct_products
+  QUALIFY updated_at IS NOT DISTINCT FROM max(updated_at) OVER (PARTITION BY product)
+)"""
+
+JOIN_PRODUCTS_SQL = f"""
+WITH {USABLE_CALLS_CTE}, {LATEST_PRODUCTS_CTE}
+SELECT call_id, call_end_time, call_reason, customer_id, u.product, department,
+  total_call_duration, total_queue_duration, total_handling_duration, call_disconnected,
+  0 AS repeat_call_counter, 0 AS Anomalous_call,
+  p.product_name, p.product_line, p.brand, p.unit_price
+FROM usable u LEFT JOIN latest_products p ON u.product = p.product"""
+
+PRODUCT_FILE_CHECK_SQL = f"""
+WITH {LATEST_PRODUCTS_CTE},
+d AS (SELECT product, count(*) AS distinct_rows FROM distinct_products GROUP BY product)
+SELECT product, count(*) AS rows, any_value(d.distinct_rows) AS distinct_rows, max(updated_at) AS latest_update
+FROM products JOIN d USING (product)
+GROUP BY product HAVING count(*) >= 2"""
+
+PRODUCT_DISCONNECT_RATES_SQL = f"""
+WITH {USABLE_CALLS_CTE}, {LATEST_PRODUCTS_CTE},
+c AS (
+  SELECT product, count(*) AS calls, CAST(sum(call_disconnected) AS BIGINT) AS disconnected
+  FROM usable GROUP BY product
+)
+SELECT c.product, p.product_line, c.calls, c.disconnected, c.disconnected / c.calls AS disconnect_rate
+FROM c LEFT JOIN latest_products p USING (product)"""

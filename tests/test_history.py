@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from switchboard.plans import history, history_sql
+from switchboard.plans import history, history_sql, products
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -24,6 +24,19 @@ CASES = [
     ("reason_share_by_window", history.reason_share_by_window, history_sql.REASON_SHARE_BY_WINDOW_SQL),
     ("department_top_reasons", history.department_top_reasons, history_sql.DEPARTMENT_TOP_REASONS_SQL),
     ("legacy_fraction_durations", history.legacy_fraction_durations, history_sql.LEGACY_FRACTION_DURATIONS_SQL),
+    ("repeat_call_counter", history.repeat_call_counter, history_sql.REPEAT_CALL_COUNTER_SQL),
+    ("department_baseline", history.department_baseline, history_sql.DEPARTMENT_BASELINE_SQL),
+    ("anomalous_calls", history.anomalous_calls, history_sql.ANOMALOUS_CALLS_SQL),
+    ("window_anomaly_counts", history.window_anomaly_counts, history_sql.WINDOW_ANOMALY_COUNTS_SQL),
+    ("window_metrics_full", history.window_metrics_full, history_sql.WINDOW_METRICS_FULL_SQL),
+    ("full_enriched_calls", history.full_enriched_calls, history_sql.FULL_ENRICHED_CALLS_SQL),
+    ("repeat_customer_calls", history.repeat_customer_calls, history_sql.REPEAT_CUSTOMER_CALLS_SQL),
+    ("dashboard_rows", history.dashboard_rows, history_sql.DASHBOARD_ROWS_SQL),
+    ("latest_dashboard_window", history.latest_dashboard_window, history_sql.LATEST_DASHBOARD_WINDOW_SQL),
+    ("approx_frequent_reasons", history.approx_frequent_reasons, history_sql.APPROX_FREQUENT_REASONS_SQL),
+    ("join_products", products.join_products, history_sql.JOIN_PRODUCTS_SQL),
+    ("product_file_check", products.product_file_check, history_sql.PRODUCT_FILE_CHECK_SQL),
+    ("product_disconnect_rates", products.product_disconnect_rates, history_sql.PRODUCT_DISCONNECT_RATES_SQL),
 ]
 
 

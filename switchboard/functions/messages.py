@@ -22,7 +22,7 @@ second element is a fixed marker: any text after the object breaks the array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.functions.times import time_millis
@@ -54,56 +54,62 @@ _MARKER_JSON = '"\\u0000end-of-message"'
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def _kind(obj: Column, field: str) -> Column:
-    """JSON type name of a field: null when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
+def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis") -> DataFrame:
+    """Add ``reason`` (null for a valid call) and the 12 decoded call fields.
 
-
-def message_parts(value: Column, fraction: str = "millis") -> dict[str, Column]:
-    """Columns describing one message: ``reason`` and the 12 decoded fields.
-
-    Decoded fields are only meaningful when ``reason`` is null.
+    Work is staged in separate projections (parse, then field kinds, then
+    times, then the verdict) and each stage's results are referenced as
+    columns, so the JSON text is parsed once per message rather than once per
+    use. The results come out of a one-row ``inline`` generator: Spark does not
+    push a filter on a generator's output beneath it, so a later filter on
+    ``reason`` cannot pull the stages back into one expression. Decoded fields
+    are meaningful only where ``reason`` is null.
     """
-    doc = F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + _MARKER_JSON + "]")))
-    obj = F.variant_get(doc, "$[0]", "variant")
-    one_object = F.coalesce(
-        doc.isNotNull()
-        & F.variant_get(doc, "$[2]", "variant").isNull()
-        & (F.try_variant_get(doc, "$[1]", "string") == F.lit(_MARKER))
-        & F.schema_of_variant(obj).startswith("OBJECT"),
-        F.lit(False),
+    wrapped = F.concat(F.lit("["), F.col(value), F.lit("," + _MARKER_JSON + "]"))
+    staged = df.withColumn("_doc", F.try_parse_json(wrapped))
+    staged = staged.withColumns(
+        {
+            "_obj": F.variant_get("_doc", "$[0]", "variant"),
+            "_tail_ok": F.variant_get("_doc", "$[2]", "variant").isNull()
+            & (F.try_variant_get("_doc", "$[1]", "string") == F.lit(_MARKER)),
+        }
     )
-    kinds = {f: _kind(obj, f) for f in CALL_FIELDS}
-
-    bad_ids = []
-    for f in ID_FIELDS:
-        as_long = F.try_variant_get(obj, f"$.{f}", "bigint")
-        is_int32 = (kinds[f] == "BIGINT") & as_long.between(_INT_MIN, _INT_MAX)
-        bad_ids.append(
-            F.coalesce(kinds[f].isNotNull() & (kinds[f] != "VOID") & ~is_int32, F.lit(False))
-        )
-    bad_text = [
+    kinds = {f"_k_{f}": F.schema_of_variant(F.variant_get("_obj", f"$.{f}", "variant")) for f in CALL_FIELDS}
+    longs = {f"_l_{f}": F.try_variant_get("_obj", f"$.{f}", "bigint") for f in ID_FIELDS}
+    texts = {f: F.try_variant_get("_obj", f"$.{f}", "string") for f in TEXT_FIELDS}
+    staged = staged.withColumns(
+        {"_is_obj": F.schema_of_variant("_obj").startswith("OBJECT"), **kinds, **longs, **texts}
+    )
+    staged = staged.withColumns({f"_ms_{f}": time_millis(F.col(f), fraction) for f in TIME_FIELDS})
+
+    def kind(f: str) -> Column:
+        return F.col(f"_k_{f}")
+
+    one_object = F.coalesce(F.col("_doc").isNotNull() & F.col("_tail_ok") & F.col("_is_obj"), F.lit(False))
+    bad_ids = [
         F.coalesce(
-            kinds[f].startswith("OBJECT") | kinds[f].startswith("ARRAY") | (kinds[f] == "BOOLEAN"),
+            kind(f).isNotNull() & (kind(f) != "VOID")
+            & ~((kind(f) == "BIGINT") & F.col(f"_l_{f}").between(_INT_MIN, _INT_MAX)),
             F.lit(False),
         )
+        for f in ID_FIELDS
+    ]
+    bad_text = [
+        F.coalesce(kind(f).startswith("OBJECT") | kind(f).startswith("ARRAY") | (kind(f) == "BOOLEAN"), F.lit(False))
         for f in TEXT_FIELDS
     ]
-    malformed = ~one_object | _any(bad_ids) | _any(bad_text)
-    missing = _any([kinds[f].isNull() | (kinds[f] == "VOID") for f in CALL_FIELDS])
-
-    fields = {f: F.try_variant_get(obj, f"$.{f}", "int") for f in ID_FIELDS}
-    fields.update({f: F.try_variant_get(obj, f"$.{f}", "string") for f in TEXT_FIELDS})
-    bad_time = _any([time_millis(fields[f], fraction).isNull() for f in TIME_FIELDS])
-
-    empty = value.isNull() | value.rlike(r"^\s*$")
+    missing = _any([kind(f).isNull() | (kind(f) == "VOID") for f in CALL_FIELDS])
+    bad_time = _any([F.col(f"_ms_{f}").isNull() for f in TIME_FIELDS])
+    empty = F.col(value).isNull() | F.col(value).rlike(r"^\s*$")
     reason = (
         F.when(empty, F.lit("empty_message"))
-        .when(malformed, F.lit("malformed_record"))
+        .when(~one_object | _any(bad_ids) | _any(bad_text), F.lit("malformed_record"))
         .when(missing, F.lit("missing_field"))
         .when(bad_time, F.lit("bad_timestamp"))
     )
-    return {"reason": reason, **fields}
+    ids = [F.when(F.col(f"_l_{f}").between(_INT_MIN, _INT_MAX), F.col(f"_l_{f}").cast("int")).alias(f) for f in ID_FIELDS]
+    outputs = F.struct(reason.alias("reason"), *ids, *[F.col(f) for f in TEXT_FIELDS])
+    return staged.select(*df.columns, F.inline(F.array(outputs)))
 
 
 def _any(conds: list[Column]) -> Column:

@@ -26,14 +26,19 @@ TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\.([0-9]+)
 FRACTIONS = ("millis", "decimal")
 
 
-def _whole_seconds(text: Column) -> Column:
-    """Instant of the whole-seconds part, read as UTC; null unless a real date and time."""
-    base = F.regexp_extract(text, TIME_TEXT, 1)
-    return F.try_to_timestamp(F.concat(base, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ"))
+def _parts(text: Column) -> tuple[Column, Column]:
+    """Instant of the whole seconds (read as UTC) and the fraction digits.
 
-
-def _digits(text: Column) -> Column:
-    return F.regexp_extract(text, TIME_TEXT, 2)
+    After the shape check the whole seconds sit at fixed positions, so they
+    are cut out with ``substring`` and given an explicit ``+0000`` offset (the
+    result does not depend on the session time zone); the strict formatter
+    rejects impossible dates and times. Both results are null when the text
+    does not parse.
+    """
+    shaped = text.rlike(TIME_TEXT)
+    seconds = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ"))
+    digits = F.regexp_replace(F.substring(text, 21, 1 << 20), "Z$", "")
+    return F.when(shaped, seconds), F.when(shaped, digits)
 
 
 def time_millis(text: Column | str, fraction: str = "millis") -> Column:
@@ -42,13 +47,12 @@ def time_millis(text: Column | str, fraction: str = "millis") -> Column:
         text = F.col(text)
     if fraction not in FRACTIONS:
         raise ValueError(f"fraction must be one of {FRACTIONS}")
-    secs = _whole_seconds(text)
-    digits = _digits(text)
+    seconds, digits = _parts(text)
     if fraction == "millis":
-        return F.unix_millis(secs) + digits.try_cast("bigint")
-    # decimal: fraction of a second, at most six digits; millisecond result truncates micros
+        return F.unix_millis(seconds) + digits.try_cast("bigint")
+    # decimal: a fraction of a second, at most six digits; truncated to whole milliseconds
     micros = F.when(F.length(digits) <= 6, F.rpad(digits, 6, "0").cast("bigint"))
-    return F.floor((F.unix_micros(secs) + micros) / 1000).cast("bigint")
+    return F.floor((F.unix_micros(seconds) + micros) / 1000).cast("bigint")
 
 
 def time_instant(text: Column | str, fraction: str = "millis") -> Column:
@@ -57,12 +61,11 @@ def time_instant(text: Column | str, fraction: str = "millis") -> Column:
         text = F.col(text)
     if fraction not in FRACTIONS:
         raise ValueError(f"fraction must be one of {FRACTIONS}")
-    secs = _whole_seconds(text)
-    digits = _digits(text)
+    seconds, digits = _parts(text)
     if fraction == "millis":
-        return F.timestamp_millis(F.unix_millis(secs) + digits.try_cast("bigint"))
+        return F.timestamp_millis(F.unix_millis(seconds) + digits.try_cast("bigint"))
     micros = F.when(F.length(digits) <= 6, F.rpad(digits, 6, "0").cast("bigint"))
-    return F.timestamp_micros(F.unix_micros(secs) + micros)
+    return F.timestamp_micros(F.unix_micros(seconds) + micros)
 
 
 def utc_day(epoch_ms: Column) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.functions.messages import CALL_FIELDS, message_parts
+from switchboard.functions.messages import CALL_FIELDS, with_verdict
 
 # Topics a call job subscribes to unless told otherwise: the main site and the
 # overflow site. The test-traffic topic is left out.
@@ -41,15 +41,22 @@ def message_verdicts(
 ) -> DataFrame:
     """One row per distinct position: position, ``kafka_ts``, ``reason`` (null when
     valid), the 12 decoded call fields, any input columns in ``keep`` (for
-    instance ``value`` or ``msg_key``) and any ``extra`` expressions over the
-    input, computed before the de-duplicating shuffle."""
-    parts = message_parts(F.col("value"), fraction)
+    instance ``value`` or ``msg_key``) and any ``extra`` expressions over them."""
+    raw_cols = [*POSITION, "kafka_ts", "value", *[c for c in keep if c not in (*POSITION, "kafka_ts", "value")]]
+    raw = select_topics(messages, topics).select(*raw_cols)
+    if dedupe:
+        # De-duplicate on the position before parsing: the JSON work then runs
+        # after this shuffle, spread over all post-shuffle tasks however few
+        # files the messages were landed in. Keying on the position alone (not
+        # on every column) also keeps filters on the verdict from being pushed
+        # below the shuffle, which would parse every message twice.
+        raw = raw.dropDuplicates(list(POSITION))
+    judged = with_verdict(raw, "value", fraction)
     cols = [F.col(c) for c in POSITION] + [F.col("kafka_ts")]
     cols += [F.col(c) for c in keep if c not in POSITION and c != "kafka_ts"]
     cols += [expr.alias(name) for name, expr in (extra or {}).items()]
-    cols += [parts[name].alias(name) for name in ("reason", *CALL_FIELDS)]
-    verdicts = select_topics(messages, topics).select(*cols)
-    return verdicts.dropDuplicates(list(POSITION)) if dedupe else verdicts
+    cols += [F.col(name) for name in ("reason", *CALL_FIELDS)]
+    return judged.select(*cols)
 
 
 def valid_calls(verdicts: DataFrame) -> DataFrame:

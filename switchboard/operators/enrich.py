@@ -63,8 +63,14 @@ def call_instants(calls: DataFrame, fraction: str = "millis") -> DataFrame:
 
 
 def with_time_millis(calls: DataFrame, fraction: str = "millis") -> DataFrame:
-    """Add the six epoch-millisecond helper columns."""
-    return calls.withColumns({TIME_MS[t]: time_millis(F.col(t), fraction) for t in TIME_FIELDS})
+    """Add the six epoch-millisecond helper columns.
+
+    They come out of a one-row ``inline`` generator so that a later filter on
+    them (such as :func:`usable_calls`) is not pushed beneath the parsing and
+    the six texts are parsed once, not once for the filter and again for use.
+    """
+    parsed = F.struct(*[time_millis(F.col(t), fraction).alias(TIME_MS[t]) for t in TIME_FIELDS])
+    return calls.select("*", F.inline(F.array(parsed)))
 
 
 def usable_calls(archive: DataFrame, fraction: str = "millis") -> DataFrame:

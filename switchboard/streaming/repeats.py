@@ -1,16 +1,24 @@
-"""Repeat-call counter on a stream, with per-customer state across micro-batches.
+"""Repeat-call counter on a stream, with state kept across micro-batches.
 
 For a call ending at t, count the same customer's calls ending in
 [t - lookback, t) that arrived before it: an earlier arrival time, or the same
 arrival time and an earlier (topic, partition, offset). A call is counted once,
-when it arrives; later arrivals never change an emitted count.
-
-State is keyed by (customer, lookback bucket of the end time), as in the batch
-counter: each call is stored in its own bucket and, as a source only, in the
-next one, so the busiest customer's state is split by time instead of living in
-one task. A bucket's state is kept until the watermark on arrival time passes
-the bucket's end plus ``retention``; a call arriving later than that after it
-ended is counted against what is still kept.
+when it is processed; its count covers the calls processed before it or in the
+same micro-batch.
+
+Time is cut into buckets at least one lookback long (``bucket_s``). A call in
+bucket b can only be preceded, within the lookback, by calls in buckets b - 1
+and b, so each call is stored in its own bucket and, as a source only, in the
+next one. State is keyed
+by (bucket, customer salt): the customers are spread over ``salts`` hash
+groups, which keeps the number of groups (and so the per-group cost of the
+Python state function) low, while the busiest customer is still split by time.
+Inside a group the counting is vectorised: sources are sorted by (customer, end
+time) and each call looks up its customer's lookback range by binary search.
+
+A bucket's state is dropped once the watermark on arrival time passes the
+bucket's end plus ``retention``; a call arriving later than that after it ended
+is counted against what is still kept.
 """
 
 from __future__ import annotations
@@ -25,46 +33,85 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from switchboard.operators.enrich import ENRICHED_COLUMNS
 
-STATE_SCHEMA = "ends array<bigint>, arrivals array<bigint>, topics array<string>, parts array<int>, offsets array<bigint>"
-
-_ORDER = ("_arrival_us", "topic", "kafka_partition", "kafka_offset")
-
-
-def _earlier(arr, top, part, off, t_arr, t_top, t_part, t_off) -> np.ndarray:
-    return (arr < t_arr) | (
-        (arr == t_arr) & ((top < t_top) | ((top == t_top) & ((part < t_part) | ((part == t_part) & (off < t_off)))))
-    )
-
-
-def _counter(lookback_ms: int, retention_ms: int):
+STATE_SCHEMA = (
+    "customers array<string>, ends array<bigint>, arrivals array<bigint>, "
+    "topics array<string>, parts array<int>, offsets array<bigint>"
+)
+
+OUTPUT_SCHEMA = (
+    "call_id int, call_end_time string, call_reason string, customer_id string, product string, "
+    "department string, total_call_duration bigint, total_queue_duration bigint, "
+    "total_handling_duration bigint, call_disconnected int, repeat_call_counter int, Anomalous_call int"
+)
+
+_SOURCE_COLUMNS = ("customer_id", "end_ms", "_arrival_us", "topic", "kafka_partition", "kafka_offset")
+
+
+def count_preceding(sources: pd.DataFrame, targets: pd.DataFrame, lookback_ms: int) -> np.ndarray:
+    """For each target: sources of its customer ending in [end - lookback, end)
+    whose (arrival, topic, partition, offset) sorts before the target's."""
+    if len(targets) == 0:
+        return np.zeros(0, dtype=np.int32)
+    both = pd.concat([sources[list(_SOURCE_COLUMNS)], targets[list(_SOURCE_COLUMNS)]], ignore_index=True)
+    order = both.sort_values(["_arrival_us", "topic", "kafka_partition", "kafka_offset"], kind="stable").index
+    rank = np.empty(len(both), dtype=np.int64)
+    rank[order.to_numpy()] = np.arange(len(both))
+    codes, _ = pd.factorize(both["customer_id"])
+    ends = both["end_ms"].to_numpy(np.int64)
+    base = ends.min() - lookback_ms
+    span = ends.max() - base + 1
+    key = codes.astype(np.int64) * span + (ends - base)
+
+    n_src = len(sources)
+    src_key, src_rank = key[:n_src], rank[:n_src]
+    by_key = np.argsort(src_key, kind="stable")
+    sorted_key, sorted_rank = src_key[by_key], src_rank[by_key]
+    t_key, t_rank = key[n_src:], rank[n_src:]
+    lo = np.searchsorted(sorted_key, t_key - lookback_ms, side="left")
+    hi = np.searchsorted(sorted_key, t_key, side="left")
+    out = np.empty(len(targets), dtype=np.int32)
+    for i in range(len(targets)):
+        out[i] = np.count_nonzero(sorted_rank[lo[i]:hi[i]] < t_rank[i]) if hi[i] > lo[i] else 0
+    return out
+
+
+def _counter(lookback_ms: int, bucket_ms: int, retention_ms: int):
     def count(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         batch = pd.concat(list(batches), ignore_index=True)
         if state.exists:
-            ends, arrivals, topics, parts, offsets = state.get
+            customers, ends, arrivals, topics, parts, offsets = state.get
+            kept = pd.DataFrame(
+                {
+                    "customer_id": pd.Series(customers, dtype=object),
+                    "end_ms": pd.Series(ends, dtype=np.int64),
+                    "_arrival_us": pd.Series(arrivals, dtype=np.int64),
+                    "topic": pd.Series(topics, dtype=object),
+                    "kafka_partition": pd.Series(parts, dtype=np.int64),
+                    "kafka_offset": pd.Series(offsets, dtype=np.int64),
+                }
+            )
         else:
-            ends, arrivals, topics, parts, offsets = [], [], [], [], []
-        src_end = np.concatenate([np.asarray(ends, dtype=np.int64), batch["end_ms"].to_numpy(np.int64)])
-        src_arr = np.concatenate([np.asarray(arrivals, dtype=np.int64), batch["_arrival_us"].to_numpy(np.int64)])
-        src_top = np.concatenate([np.asarray(topics, dtype=object), batch["topic"].to_numpy(object)])
-        src_part = np.concatenate([np.asarray(parts, dtype=np.int64), batch["kafka_partition"].to_numpy(np.int64)])
-        src_off = np.concatenate([np.asarray(offsets, dtype=np.int64), batch["kafka_offset"].to_numpy(np.int64)])
-
-        targets = batch[batch["_counted"]].copy()
-        counts = []
-        for t_end, t_arr, t_top, t_part, t_off in zip(
-            targets["end_ms"], targets["_arrival_us"], targets["topic"], targets["kafka_partition"], targets["kafka_offset"]
-        ):
-            in_range = (src_end >= t_end - lookback_ms) & (src_end < t_end)
-            earlier = _earlier(src_arr, src_top, src_part, src_off, t_arr, t_top, t_part, t_off)
-            counts.append(int(np.count_nonzero(in_range & earlier)))
-        targets["repeat_call_counter"] = np.asarray(counts, dtype=np.int32)
-
-        state.update((src_end.tolist(), src_arr.tolist(), src_top.tolist(), src_part.tolist(), src_off.tolist()))
-        bucket = int(key[1])
-        expire = (bucket + 1) * lookback_ms + retention_ms
+            kept = pd.DataFrame({c: pd.Series(dtype=object) for c in _SOURCE_COLUMNS})
+        fresh = batch[list(_SOURCE_COLUMNS)]
+        sources = pd.concat([kept, fresh], ignore_index=True)
+        targets = batch[batch["_counted"].astype(bool)].copy()
+        targets["repeat_call_counter"] = count_preceding(sources, targets, lookback_ms)
+
+        state.update(
+            (
+                sources["customer_id"].tolist(),
+                sources["end_ms"].astype(np.int64).tolist(),
+                sources["_arrival_us"].astype(np.int64).tolist(),
+                sources["topic"].tolist(),
+                sources["kafka_partition"].astype(np.int64).tolist(),
+                sources["kafka_offset"].astype(np.int64).tolist(),
+            )
+        )
+        bucket = int(key[0])
+        expire = (bucket + 1) * bucket_ms + retention_ms
         state.setTimeoutTimestamp(max(expire, state.getCurrentWatermarkMs() + 1))
         if len(targets):
             yield targets[list(ENRICHED_COLUMNS)]
@@ -72,10 +119,17 @@ def _counter(lookback_ms: int, retention_ms: int):
     return count
 
 
-def with_stream_repeat_counter(calls: DataFrame, lookback_s: float = 60, retention_s: float = 48 * 3600) -> DataFrame:
+def with_stream_repeat_counter(
+    calls: DataFrame,
+    lookback_s: float = 60,
+    retention_s: float = 48 * 3600,
+    salts: int = 8,
+    bucket_s: float = 600,
+) -> DataFrame:
     """``calls``: enriched stream with end_ms, arrival_time (watermarked) and position columns."""
     lookback_ms = int(round(lookback_s * 1000))
-    bucket = F.floor(F.col("end_ms") / F.lit(lookback_ms)).cast("bigint")
+    bucket_ms = max(lookback_ms, int(round(bucket_s * 1000)))
+    bucket = F.floor(F.col("end_ms") / F.lit(bucket_ms)).cast("bigint")
     roles = F.explode(
         F.array(
             F.struct(bucket.alias("b"), F.lit(True).alias("c")),
@@ -83,8 +137,8 @@ def with_stream_repeat_counter(calls: DataFrame, lookback_s: float = 60, retenti
         )
     )
     spread = calls.withColumn("_role", roles).select(
-        "customer_id",
         F.col("_role.b").alias("_bucket"),
+        F.pmod(F.xxhash64("customer_id"), F.lit(salts)).alias("_salt"),
         F.col("_role.c").alias("_counted"),
         "end_ms",
         F.unix_micros("arrival_time").alias("_arrival_us"),
@@ -92,16 +146,11 @@ def with_stream_repeat_counter(calls: DataFrame, lookback_s: float = 60, retenti
         "topic",
         "kafka_partition",
         "kafka_offset",
-        *[c for c in ENRICHED_COLUMNS if c not in ("customer_id",)],
-    )
-    out_schema = (
-        "call_id int, call_end_time string, call_reason string, customer_id string, product string, "
-        "department string, total_call_duration bigint, total_queue_duration bigint, "
-        "total_handling_duration bigint, call_disconnected int, repeat_call_counter int, Anomalous_call int"
+        *ENRICHED_COLUMNS,
     )
-    return spread.groupBy("customer_id", "_bucket").applyInPandasWithState(
-        _counter(lookback_ms, int(retention_s * 1000)),
-        out_schema,
+    return spread.groupBy("_bucket", "_salt").applyInPandasWithState(
+        _counter(lookback_ms, bucket_ms, int(retention_s * 1000)),
+        OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,

@@ -112,3 +112,32 @@ def arrival_windows(
     calls = decode.valid_calls(verdicts(spark, tables_dir, topics))
     rows = windows.with_window(calls, F.col("arrival_time"), size_s, slide_s)
     return rows.select(*POSITION, "call_id", *windows.period_bounds())
+
+
+def learned_call_anomalies(
+    spark: SparkSession,
+    tables_dir: str,
+    topics: Sequence[str] = DEFAULT_TOPICS,
+    min_support: int = 30,
+    threshold: float = 4.0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score each valid bus call against a duration model learned from the call history.
+
+    The model (see :mod:`switchboard.operators.learned`) is fitted on the usable
+    ``call_archive`` rows, written under ``out_dir/model`` and read back, then
+    applied to every valid message.
+    """
+    from switchboard.operators import learned
+
+    out_dir = out_dir or job_dir(spark, "learned_call_anomalies")
+    history = enrich.enrich_calls(enrich.usable_calls(read_table(spark, tables_dir, "call_archive")))
+    learned.fit(history).write.parquet(f"{out_dir}/model")
+    model = spark.read.parquet(f"{out_dir}/model")
+    calls = enriched_bus_calls(spark, tables_dir, topics)
+    scored = learned.score(calls, model, min_support, threshold)
+    return scored.select(
+        *POSITION, "call_id", "department", "call_reason", "hour", "total_call_duration",
+        "total_queue_duration", "total_handling_duration", "model_level",
+        "z_call", "z_queue", "z_handling", "anomaly_score", "is_anomalous",
+    )

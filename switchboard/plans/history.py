@@ -239,11 +239,22 @@ def repeat_customer_calls(spark: SparkSession, tables_dir: str, min_calls: int =
 # Encodings and the dashboard.
 
 def _metrics_and_top(spark: SparkSession, tables_dir: str, k: int = 5, min_calls: int = 5, calls=None):
+    """Window metrics (with averages) and top reasons from one shared aggregate.
+
+    Calls are aggregated once per (window, customer, reason); both results are
+    rolled up from that, so the history is scanned and shuffled once and the
+    two branches reuse the same exchange.
+    """
     enriched = calls if calls is not None else enriched_history(spark, tables_dir)
     windowed = windows.with_window(enriched, windows.event_time())
-    m = metrics.with_averages(_window_metrics(windowed, min_calls))
-    m = windows.with_period_bounds(m)
-    top = windows.with_period_bounds(reasons.top_reasons(reasons.reason_counts(windowed), k))
+    base = metrics.call_totals(windowed, ["window", "customer_id", "call_reason"])
+    per_customer = base.groupBy("window", "customer_id").agg(
+        *[F.sum(c).alias(c) for c in (*metrics.SUMMED, "call_disconnected", "total_calls", "total_anamolus_calls")]
+    )
+    m = metrics.window_metrics(metrics.mark_repeat_customers(per_customer, min_calls))
+    m = windows.with_period_bounds(metrics.with_averages(m))
+    counts = base.groupBy("window", "call_reason").agg(F.sum("total_calls").alias("total_calls"))
+    top = windows.with_period_bounds(reasons.top_reasons(counts, k))
     return m, top
 
 
@@ -275,16 +286,23 @@ def dashboard_rows(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: st
 def latest_dashboard_window(spark: SparkSession, tables_dir: str, k: int = 5, slide_s: int = 10) -> DataFrame:
     """Dashboard rows of the newest non-empty window only.
 
-    The newest window starts in the pane of the latest call end. Only calls at
-    or after that start are kept (a scalar subquery over the same calls), so
-    the window work touches one window's calls rather than the whole history.
+    The newest window starts in the pane of the latest call end. That start is
+    found with one aggregate, then only the calls at or after it (one window's
+    worth, whatever the size of the history) are kept and checkpointed, so the
+    window work never touches the rest of the history again.
     """
     from switchboard.operators.serving import dashboard_rows as rows
+    from switchboard.session import shared_dir
 
     slide_ms = slide_s * 1000
     calls = enriched_history(spark, tables_dir)
-    newest_start = calls.select((F.floor(F.max("end_ms") / slide_ms) * slide_ms).cast("bigint")).scalar()
-    recent = calls.filter(F.col("end_ms") >= newest_start)
+    latest_end = calls.agg(F.max("end_ms")).first()[0]
+    if latest_end is None:
+        m, top = _metrics_and_top(spark, tables_dir, k, calls=calls)
+        return rows(m, top)
+    newest_start = latest_end // slide_ms * slide_ms
+    shared_dir(spark)
+    recent = calls.filter(F.col("end_ms") >= newest_start).checkpoint()
     m, top = _metrics_and_top(spark, tables_dir, k, calls=recent)
     return rows(m, top).filter(F.col("period_start_time") == newest_start)
 

@@ -162,3 +162,26 @@ mm AS (SELECT topic, date_trunc('minute', kafka_ts) AS minute_start, reason FROM
 SELECT topic, minute_start, reason, count(*) AS rejects,
   (SELECT count(*) FROM mm m2 WHERE m2.topic = mm.topic AND m2.minute_start = mm.minute_start) AS messages
 FROM mm WHERE reason IS NOT NULL GROUP BY topic, minute_start, reason"""
+
+# Window metrics by call end time over the valid messages; the event-time
+# stream emits a subset of these windows (those its watermark has closed).
+EVENT_TIME_METRICS_SQL = f"""
+WITH {VERDICTS_CTE}, {_ENRICHED},
+a AS (SELECT e.*, CAST(total_handling_duration <= 0 AS INT) AS call_disconnected FROM e),
+aw AS (
+  SELECT a.*, (floor(end_ms / 10000)::BIGINT - r.i) * 10000 AS period_start_time,
+    (floor(end_ms / 10000)::BIGINT - r.i) * 10000 + 60000 AS period_end_time
+  FROM a CROSS JOIN range(6) AS r(i)
+),
+pc AS (
+  SELECT period_start_time, period_end_time, customer_id, sum(total_call_duration) AS d_call,
+    sum(total_queue_duration) AS d_queue, sum(total_handling_duration) AS d_handling,
+    sum(call_disconnected) AS disc, count(*) AS n
+  FROM aw GROUP BY ALL
+)
+SELECT period_start_time, period_end_time,
+  CAST(sum(d_call) AS BIGINT) AS total_call_duration, CAST(sum(d_queue) AS BIGINT) AS total_queue_duration,
+  CAST(sum(d_handling) AS BIGINT) AS total_handling_duration, CAST(sum(disc) AS BIGINT) AS call_disconnected,
+  CAST(sum(n) AS BIGINT) AS total_calls, CAST(count(*) FILTER (WHERE n >= 5) AS BIGINT) AS indRepeatCustomers,
+  CAST(0 AS BIGINT) AS total_anamolus_calls
+FROM pc GROUP BY ALL"""

@@ -59,3 +59,12 @@ def test_call_analytics_app_publishes_three_topics(spark):
     # each window is published by every batch that changed it; the newest message per window wins
     assert {v["period_start_time"] for _, v in by_topic["call_metrics"]} == windows
     assert all(k is None for k, _ in by_topic["top_5_call_reason"])
+
+
+def test_event_time_stream_emits_closed_windows_equal_to_batch(spark):
+    _, got = rows_of(jobs.event_time_metrics_stream(spark, tables_dir("sf0.001")))
+    want = {r[0]: tuple(r) for r in duck("sf0.001").execute(jobs_sql.EVENT_TIME_METRICS_SQL).fetchall()}
+    assert got, "the watermark closes all but the newest windows"
+    assert len(got) < len(want)
+    for row in got:
+        assert tuple(row) == want[row[0]]

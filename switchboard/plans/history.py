@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.operators import enrich, metrics, reasons, windows
-from switchboard.sources.tables import read_table
+from switchboard.sources.tables import read_spread, read_table
 
 WINDOW_METRIC_COLUMNS = (*windows.PERIOD, *metrics.METRIC_COLUMNS)
 
 
 def enriched_history(spark: SparkSession, tables_dir: str, carry=("end_ms",)) -> DataFrame:
-    archive = read_table(spark, tables_dir, "call_archive")
+    archive = read_spread(spark, tables_dir, "call_archive")
     return enrich.enrich_calls(enrich.usable_calls(archive), carry=carry)
 
 
@@ -309,12 +309,31 @@ def latest_dashboard_window(spark: SparkSession, tables_dir: str, k: int = 5, sl
 
 # Approximate aggregates.
 
-def approx_window_customers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Calls (exact) and distinct customers (HyperLogLog++ estimate) per window."""
-    out = windowed_history(spark, tables_dir).groupBy("window").agg(
-        F.count(F.lit(1)).alias("total_calls"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-    )
+def approx_window_customers(
+    spark: SparkSession, tables_dir: str, method: str = "exact", rsd: float = 0.01
+) -> DataFrame:
+    """Calls and distinct customers per window.
+
+    ``method="exact"`` (default) counts distinct customers in two aggregations:
+    per (window, customer), combined in each task before the shuffle, then per
+    window. Its cost follows the number of distinct (window, customer) pairs
+    whatever the input order. ``method="hll"`` uses HyperLogLog++ with relative
+    error ``rsd``; each task then keeps a sketch per window it sees (about
+    12 KB at 1%), which is cheaper only when input files are ordered by time.
+    """
+    windowed = windowed_history(spark, tables_dir)
+    if method == "hll":
+        out = windowed.groupBy("window").agg(
+            F.count(F.lit(1)).alias("total_calls"),
+            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        )
+    elif method == "exact":
+        per_customer = windowed.groupBy("window", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+        out = per_customer.groupBy("window").agg(
+            F.sum("n").alias("total_calls"), F.count(F.lit(1)).alias("approx_customers")
+        )
+    else:
+        raise ValueError("method must be 'exact' or 'hll'")
     return out.select(*windows.period_bounds(), "total_calls", "approx_customers")
 
 

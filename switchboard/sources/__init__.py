@@ -1,5 +1,5 @@
 """Readers for the stored tables and for the message bus."""
 
-from switchboard.sources.tables import read_table, table_glob
+from switchboard.sources.tables import read_spread, read_table, table_glob
 
-__all__ = ["read_table", "table_glob"]
+__all__ = ["read_spread", "read_table", "table_glob"]

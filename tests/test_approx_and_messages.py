@@ -11,9 +11,10 @@ from switchboard.plans import history, history_sql
 from tests.conftest import duck, rows_of, tables_dir
 
 
+@pytest.mark.parametrize("method", ["exact", "hll"])
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
-def test_approx_window_customers_within_bound(spark, data):
-    _, got = rows_of(history.approx_window_customers(spark, tables_dir(data)))
+def test_approx_window_customers_within_bound(spark, data, method):
+    _, got = rows_of(history.approx_window_customers(spark, tables_dir(data), method=method))
     sql = f"""WITH {history_sql.USABLE_CALLS_CTE}, {history_sql.WINDOWED_CTE}
       SELECT period_start_time, count(*), count(DISTINCT customer_id) FROM windowed GROUP BY 1"""
     exact = {r[0]: (r[1], r[2]) for r in duck(data).execute(sql).fetchall()}

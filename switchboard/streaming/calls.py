@@ -39,11 +39,13 @@ def verdict_stream(
     bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """One verdict per position. Copies of a position share their arrival time,
-    so de-duplication state is keyed with it and dropped once the watermark
-    (arrival time minus ``lateness``) passes."""
+    so de-duplication state is keyed with it (keys only) and dropped once the
+    watermark (arrival time minus ``lateness``) passes. Messages are
+    de-duplicated before parsing, so the JSON work runs after that shuffle on
+    all its tasks."""
     msgs = message_stream(spark, tables_dir, topics, bootstrap_servers).withWatermark("kafka_ts", lateness)
-    verdicts = decode.message_verdicts(msgs, topics=None, keep=keep, dedupe=False)
-    return verdicts.dropDuplicates([*POSITION, "kafka_ts"])
+    unique = msgs.dropDuplicates([*POSITION, "kafka_ts"])
+    return decode.message_verdicts(unique, topics=None, keep=keep, dedupe=False)
 
 
 def enriched_stream(verdicts: DataFrame) -> DataFrame:

@@ -38,6 +38,15 @@ def test_stream_matches_batch(spark, name, job, sql):
     assert_same_rows(job(spark, tables_dir(data)), duck(data), sql)
 
 
+DIRTY = ("call_decode_quarantine", "enriched_call_upsert", "window_metrics_stream", "top_reason_stream",
+         "reject_monitor_stream", "repeat_counter_stream", "product_join_stream")
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in DIRTY], ids=[c[0] for c in CASES if c[0] in DIRTY])
+def test_stream_matches_batch_on_dirty_tables(spark, name, job, sql):
+    assert_same_rows(job(spark, tables_dir("odd")), duck("odd"), sql)
+
+
 def test_restart_neither_loses_nor_repeats(spark):
     out = tempfile.mkdtemp(prefix="stream-restart-")
     first = rows_of(jobs.window_metrics_stream(spark, tables_dir("sf0.001"), out_dir=out))[1]

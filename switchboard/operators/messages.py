@@ -1,7 +1,7 @@
 """Encoding results as bus messages: a text key (or null) and a JSON value.
 
 Enriched calls are keyed by ``call_id``; window metrics and ranked reasons are
-unkeyed. Field names are the wire contract, including ``Anomalous_call``,
+unkeyed. Field names are the wire format, including ``Anomalous_call``,
 ``indRepeatCustomers`` and the spelling ``total_anamolus_calls``. ``to_json``
 leaves out null fields, so encode validated rows only.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bus-message jobs in :mod:`switchboard.plans.bus`.
+"""Expected-result SQL (DuckDB dialect) for the bus-message jobs in :mod:`switchboard.plans.bus`.
 
 Each constant reads a view named ``call_messages`` and computes what the job of
 the same name returns, with DuckDB's own JSON functions; tests compare rows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the call-history jobs in :mod:`switchboard.plans.history`.
+"""Expected-result SQL (DuckDB dialect) for the call-history jobs in :mod:`switchboard.plans.history`.
 
 Each constant computes, over a view named ``call_archive``, what the job of the
 same name returns; tests run both and compare rows. The SQL is written

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming jobs in
+"""Expected-result SQL (DuckDB dialect) for the final tables of the streaming jobs in
 :mod:`switchboard.streaming.jobs`, computed in one batch over the same
 messages; tests run the stream to the end of its input and compare rows.
 """

@@ -1,4 +1,4 @@
-"""Bus-message jobs against their reference SQL."""
+"""Bus-message jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Call-history jobs against their reference SQL, on a clean and a dirty table set."""
+"""Call-history jobs against their expected-result SQL, on a clean and a dirty table set."""
 
 from __future__ import annotations
 

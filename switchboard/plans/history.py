@@ -273,14 +273,21 @@ def top_reason_messages(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
 
 
 def dashboard_rows(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
-    """The serving table of the dashboard, written under ``out_dir`` and read back."""
+    """The serving table of the dashboard, written under ``out_dir`` (one folder
+    per UTC day of window start) and read back."""
     from switchboard.operators.serving import dashboard_rows as rows
     from switchboard.session import job_dir
 
+    from switchboard.functions.times import utc_day
+    from switchboard.operators.serving import DASHBOARD_COLUMNS
+
     m, top = _metrics_and_top(spark, tables_dir, k)
     out_dir = out_dir or job_dir(spark, "dashboard_rows")
-    rows(m, top).write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    table = rows(m, top).withColumn("period_day", utc_day(F.col("period_start_time")))
+    # Partitioned by the UTC day of the window start, so a dashboard reading
+    # recent windows prunes the rest of the history.
+    table.write.partitionBy("period_day").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*DASHBOARD_COLUMNS)
 
 
 def latest_dashboard_window(spark: SparkSession, tables_dir: str, k: int = 5, slide_s: int = 10) -> DataFrame:

@@ -61,7 +61,22 @@ def write_quarantine(verdicts: DataFrame, path: str, epoch_id: int) -> None:
     sinks.write_epoch(decode.rejects(verdicts).select(*QUARANTINE_COLUMNS), path, epoch_id)
 
 
-def start_quarantine(
+def decoded_columns() -> tuple[str, ...]:
+    return (*CALL_FIELDS, "arrival_time")
+
+
+# Decoded landing: every message parsed once, for all downstream stages.
+
+DECODED_SCHEMA = (
+    "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, reason string, "
+    "call_id int, call_group_id int, call_start_time string, call_queue_start_time string, "
+    "call_queue_end_time string, call_handling_start_time string, call_handling_end_time string, "
+    "call_end_time string, department string, customer_id string, product string, call_reason string, "
+    "value string, status string"
+)
+
+
+def start_decoded_landing(
     spark: SparkSession,
     tables_dir: str | None,
     out_dir: str,
@@ -70,16 +85,31 @@ def start_quarantine(
     trigger: str | None = None,
     bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
-    """A companion query that writes rejected messages with their reason to ``out_dir/quarantine``."""
+    """Decode each message once into ``out_dir/decoded``, partitioned by
+    ``status``: ``valid`` calls (decoded fields) and ``rejected`` messages (the
+    quarantine: reason and raw text). Spark's file sink commits each
+    micro-batch exactly once, and downstream streams read only committed files.
+    """
     verdicts = verdict_stream(spark, tables_dir, topics, lateness, keep=("value",), bootstrap_servers=bootstrap_servers)
-    path = f"{out_dir}/quarantine"
-    return runner.start(
-        verdicts.filter(F.col("reason").isNotNull()),
-        f"{out_dir}/checkpoints/quarantine",
-        each_batch=lambda batch, epoch: write_quarantine(batch, path, epoch),
-        trigger=trigger,
+    rejected = F.col("reason").isNotNull()
+    landed = verdicts.select(
+        *POSITION, "kafka_ts", "reason", *CALL_FIELDS,
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
+    )
+    return (
+        landed.writeStream.format("parquet")
+        .option("path", f"{out_dir}/decoded")
+        .option("checkpointLocation", f"{out_dir}/checkpoints/decoded")
+        .partitionBy("status")
+        .trigger(**({"availableNow": True} if trigger is None else {"processingTime": trigger}))
+        .start()
     )
 
 
-def decoded_columns() -> tuple[str, ...]:
-    return (*CALL_FIELDS, "arrival_time")
+def decoded_stream(spark: SparkSession, out_dir: str, lateness: str = "10 minutes", valid_only: bool = True) -> DataFrame:
+    """The decoded landing read back as a stream, watermarked on arrival time."""
+    stream = spark.readStream.schema(DECODED_SCHEMA).parquet(f"{out_dir}/decoded")
+    if valid_only:
+        stream = stream.filter(F.col("status") == "valid")
+    return stream.withWatermark("kafka_ts", lateness)

@@ -9,8 +9,11 @@ to reuse a checkpoint: running a job again on the same ``out_dir`` resumes
 where it stopped.
 
 Messages are validated as in :mod:`switchboard.functions.messages`; rejects go
-to a quarantine table and never stop a job. Windows are by arrival time on the
-bus, 60 s sliding by 10 s unless stated.
+to a quarantine table and never stop a job. Windowed jobs, the repeat counter,
+the reject monitor and the application first land every message decoded once
+(``out_dir/decoded``, partitioned by ``status``: valid calls and the
+quarantine) through Spark's exactly-once file sink, and stream from there.
+Windows are by arrival time on the bus, 60 s sliding by 10 s unless stated.
 """
 
 from __future__ import annotations
@@ -31,8 +34,9 @@ from switchboard.sources.tables import read_table
 from switchboard.streaming import runner, sinks, windowed
 from switchboard.streaming.calls import (
     OUTPUT_TOPICS,
+    decoded_stream,
     enriched_stream,
-    start_quarantine,
+    start_decoded_landing,
     verdict_stream,
     write_quarantine,
 )
@@ -199,17 +203,25 @@ def anomaly_flag_stream(
 
 # Windowed aggregates of arriving calls.
 
+def _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers):
+    """Start the decoded landing; with the default trigger, run it to the end of input first."""
+    landing = start_decoded_landing(spark, tables_dir, out_dir, topics, lateness, trigger, bootstrap_servers)
+    _finish(trigger, landing)
+    return landing
+
+
 def _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, keys,
-                size_s=60, slide_s=10, derive=None, on_result=None, transform=None, quarantine=True):
-    verdicts = verdict_stream(spark, tables_dir, topics, lateness, bootstrap_servers=bootstrap_servers)
-    calls = enriched_stream(verdicts)
+                size_s=60, slide_s=10, derive=None, on_result=None, transform=None):
+    """Decode once into the landing (valid calls and quarantine), then keep
+    windowed state over the landed valid calls."""
+    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    calls = enriched_stream(decoded_stream(spark, out_dir, lateness))
     if transform is not None:
         calls = transform(calls)
     state = windowed.windowed_state(calls, keys, windowed.call_sums(), size_s, slide_s)
-    queries = [windowed.run_windowed(spark, state, keys, out_dir, derive, on_result, trigger)]
-    if quarantine:
-        queries.append(start_quarantine(spark, tables_dir, out_dir, topics, lateness, trigger, bootstrap_servers))
-    _finish(trigger, *queries)
+    window_q = windowed.run_windowed(spark, state, keys, out_dir, derive, on_result, trigger)
+    _finish(trigger, window_q)
+    return landing, window_q
 
 
 def _publisher(encode, topic, out_dir, publish_servers):
@@ -332,13 +344,13 @@ def reject_monitor_stream(
 ) -> DataFrame:
     """Rejected messages per topic, minute of arrival and reason, beside all messages of that minute."""
     out_dir = out_dir or job_dir(spark, "reject_monitor_stream")
-    verdicts = verdict_stream(spark, tables_dir, topics, lateness, bootstrap_servers=bootstrap_servers)
+    _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    verdicts = decoded_stream(spark, out_dir, lateness, valid_only=False)
     counts = [F.count(F.lit(1)).alias("messages")]
     counts += [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
     state = verdicts.groupBy(sliding_window(F.col("kafka_ts"), 60, 60).alias("window"), "topic").agg(*counts)
     q = windowed.run_windowed(spark, state, ["topic"], out_dir, trigger=trigger)
-    q2 = start_quarantine(spark, tables_dir, out_dir, topics, lateness, trigger, bootstrap_servers)
-    _finish(trigger, q, q2)
+    _finish(trigger, q)
     cur = windowed.current_changes(spark, out_dir, ["topic"])
     per_reason = F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejects")) for r in REJECT_REASONS]))
     rows = cur.select("topic", F.timestamp_millis("period_start_time").alias("minute_start"), "messages",
@@ -390,11 +402,20 @@ def call_analytics_app(
     reason of each window. Returns the messages published, with their topic.
     """
     out_dir = out_dir or job_dir(spark, "call_analytics_app")
-    enriched_q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
-                                 publish_servers=publish_servers)
-    verdicts = verdict_stream(spark, tables_dir, topics, lateness, bootstrap_servers=bootstrap_servers)
+    _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    enriched_path = f"{out_dir}/enriched"
+
+    def publish_enriched(batch: DataFrame, epoch_id: int) -> None:
+        sinks.write_epoch(batch, enriched_path, epoch_id)
+        written = spark.read.parquet(f"{enriched_path}/{sinks.EPOCH}={epoch_id}")
+        sinks.publish(messages.enriched_messages(written), OUTPUT_TOPICS[0], epoch_id,
+                      publish_servers, _messages_dir(out_dir))
+
+    enriched_q = runner.start(enriched_stream(decoded_stream(spark, out_dir, lateness)),
+                              f"{out_dir}/checkpoints/enriched", each_batch=publish_enriched, trigger=trigger)
     keys = ["customer_id", "call_reason"]
-    state = windowed.windowed_state(enriched_stream(verdicts), keys, windowed.call_sums(), 60, 10)
+    state = windowed.windowed_state(enriched_stream(decoded_stream(spark, out_dir, lateness)), keys,
+                                    windowed.call_sums(), 60, 10)
     metrics_pub = _publisher(messages.metrics_messages, OUTPUT_TOPICS[1], out_dir, publish_servers)
     top_pub = _publisher(messages.top_reason_messages, OUTPUT_TOPICS[2], out_dir, publish_servers)
 
@@ -430,11 +451,10 @@ def repeat_counter_stream(
     from switchboard.streaming.repeats import with_stream_repeat_counter
 
     out_dir = out_dir or job_dir(spark, "repeat_counter_stream")
-    verdicts = verdict_stream(spark, tables_dir, topics, lateness, bootstrap_servers=bootstrap_servers)
-    counted = with_stream_repeat_counter(enriched_stream(verdicts), lookback_s, retention_s)
+    _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    counted = with_stream_repeat_counter(enriched_stream(decoded_stream(spark, out_dir, lateness)), lookback_s, retention_s)
     path = f"{out_dir}/counted"
     q = runner.start(counted, f"{out_dir}/checkpoints/counter",
                      each_batch=lambda b, e: sinks.write_epoch(b, path, e), trigger=trigger)
-    q2 = start_quarantine(spark, tables_dir, out_dir, topics, lateness, trigger, bootstrap_servers)
-    _finish(trigger, q, q2)
+    _finish(trigger, q)
     return sinks.read_epochs(spark, path).select(*enrich.ENRICHED_COLUMNS)

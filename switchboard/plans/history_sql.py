@@ -343,3 +343,18 @@ c AS (
 )
 SELECT c.product, p.product_line, c.calls, c.disconnected, c.disconnected / c.calls AS disconnect_rate
 FROM c LEFT JOIN latest_products p USING (product)"""
+
+METRICS_MESSAGES_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS key,
+  to_json({{'period_start_time': period_start_time, 'period_end_time': period_end_time,
+    'metrics': {{'total_call_duration': total_call_duration, 'total_queue_duration': total_queue_duration,
+      'total_handling_duration': total_handling_duration, 'call_disconnected': call_disconnected,
+      'total_calls': total_calls, 'indRepeatCustomers': indRepeatCustomers,
+      'total_anamolus_calls': total_anamolus_calls}}}})::VARCHAR AS value
+FROM ({WINDOW_METRICS_SQL}) w"""
+
+TOP_REASON_MESSAGES_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS key,
+  to_json({{'period_start_time': period_start_time, 'period_end_time': period_end_time,
+    'call_reason': call_reason, 'total_calls': total_calls, 'rank': rank}})::VARCHAR AS value
+FROM ({TOP_CALL_REASONS_SQL}) t"""

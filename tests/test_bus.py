@@ -17,6 +17,7 @@ CASES = [
     ("late_arrivals", bus.late_arrivals, bus_sql.LATE_ARRIVALS_SQL),
     ("arrival_windows", bus.arrival_windows, bus_sql.ARRIVAL_WINDOWS_SQL),
     ("parse_call_times", history.parse_call_times, history_sql.PARSE_CALL_TIMES_SQL),
+    ("enriched_messages", bus.enriched_messages, bus_sql.ENRICHED_MESSAGES_SQL),
 ]
 
 

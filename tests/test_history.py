@@ -34,6 +34,8 @@ CASES = [
     ("dashboard_rows", history.dashboard_rows, history_sql.DASHBOARD_ROWS_SQL),
     ("latest_dashboard_window", history.latest_dashboard_window, history_sql.LATEST_DASHBOARD_WINDOW_SQL),
     ("approx_frequent_reasons", history.approx_frequent_reasons, history_sql.APPROX_FREQUENT_REASONS_SQL),
+    ("metrics_messages", history.metrics_messages, history_sql.METRICS_MESSAGES_SQL),
+    ("top_reason_messages", history.top_reason_messages, history_sql.TOP_REASON_MESSAGES_SQL),
     ("join_products", products.join_products, history_sql.JOIN_PRODUCTS_SQL),
     ("product_file_check", products.product_file_check, history_sql.PRODUCT_FILE_CHECK_SQL),
     ("product_disconnect_rates", products.product_disconnect_rates, history_sql.PRODUCT_DISCONNECT_RATES_SQL),

@@ -57,17 +57,33 @@ def test_restart_neither_loses_nor_repeats(spark):
 
 
 def test_call_analytics_app_publishes_three_topics(spark):
-    out = jobs.call_analytics_app(spark, tables_dir("sf0.001"))
-    _, rows = rows_of(out)
+    # The table set replays as one micro-batch of data, so every window is
+    # published exactly once and each topic equals the batch answer.
+    _, rows = rows_of(jobs.call_analytics_app(spark, tables_dir("sf0.001")))
     by_topic = {}
     for topic, key, value in rows:
         by_topic.setdefault(topic, []).append((key, json.loads(value)))
     con = duck("sf0.001")
-    assert len(by_topic["call_enriched"]) == con.execute(f"SELECT count(*) FROM ({bus_sql.DECODE_CALLS_SQL})").fetchone()[0]
-    windows = {r[0] for r in con.execute(jobs_sql.WINDOW_METRICS_STREAM_SQL).fetchall()}
-    # each window is published by every batch that changed it; the newest message per window wins
-    assert {v["period_start_time"] for _, v in by_topic["call_metrics"]} == windows
-    assert all(k is None for k, _ in by_topic["top_5_call_reason"])
+
+    enriched_cols = ["call_id", "call_end_time", "call_reason", "customer_id", "product", "department",
+                     "total_call_duration", "total_queue_duration", "total_handling_duration",
+                     "call_disconnected", "repeat_call_counter", "Anomalous_call"]
+    want = sorted((r[0], json.dumps(dict(zip(enriched_cols, r[1:])), sort_keys=True))
+                  for r in con.execute(jobs_sql.ENRICHED_CALL_STREAM_SQL).fetchall())
+    got = sorted((k, json.dumps(v, sort_keys=True)) for k, v in by_topic["call_enriched"])
+    assert got == want
+
+    metric_cols = ["total_call_duration", "total_queue_duration", "total_handling_duration", "call_disconnected",
+                   "total_calls", "indRepeatCustomers", "total_anamolus_calls"]
+    want = sorted(json.dumps({"period_start_time": r[0], "period_end_time": r[1], "metrics": dict(zip(metric_cols, r[2:]))},
+                             sort_keys=True) for r in con.execute(jobs_sql.WINDOW_METRICS_STREAM_SQL).fetchall())
+    assert all(k is None for k, _ in by_topic["call_metrics"])
+    assert sorted(json.dumps(v, sort_keys=True) for _, v in by_topic["call_metrics"]) == want
+
+    top_cols = ["period_start_time", "period_end_time", "call_reason", "total_calls", "rank"]
+    want = sorted(json.dumps(dict(zip(top_cols, r)), sort_keys=True)
+                  for r in con.execute(jobs_sql.TOP_REASON_STREAM_SQL).fetchall())
+    assert sorted(json.dumps(v, sort_keys=True) for _, v in by_topic["top_5_call_reason"]) == want
 
 
 def test_event_time_stream_emits_closed_windows_equal_to_batch(spark):

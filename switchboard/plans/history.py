@@ -8,10 +8,13 @@ reused ids all count as calls. Windows are by call end time (60 s sliding by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchboard.operators import enrich, metrics, reasons, windows
+from switchboard.functions.times import time_millis, utc_day
+from switchboard.operators import enrich, messages, metrics, reasons, windows
+from switchboard.operators.repeats import with_repeat_counter
+from switchboard.session import job_dir
 from switchboard.sources.tables import read_spread, read_table
 
 WINDOW_METRIC_COLUMNS = (*windows.PERIOD, *metrics.METRIC_COLUMNS)
@@ -125,8 +128,6 @@ def reason_share_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def department_top_reasons(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k most frequent reasons per department and UTC day of call end."""
-    from switchboard.functions.times import utc_day
-
     calls = enriched_history(spark, tables_dir).withColumn("day", utc_day(F.col("end_ms")))
     keys = ("department", "day")
     ranked = reasons.top_reasons(reasons.reason_counts(calls, keys), k, keys)
@@ -135,8 +136,6 @@ def department_top_reasons(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 def legacy_fraction_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls whose duration differs between the millisecond-count and decimal readings."""
-    from switchboard.functions.times import time_millis
-
     archive = read_table(spark, tables_dir, "call_archive")
     d_millis = time_millis("call_end_time") - time_millis("call_start_time")
     d_decimal = time_millis("call_end_time", "decimal") - time_millis("call_start_time", "decimal")
@@ -151,8 +150,6 @@ def legacy_fraction_durations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def repeat_call_counter(spark: SparkSession, tables_dir: str, lookback_s: float = 60) -> DataFrame:
     """Per call: the same customer's calls that ended in the preceding ``lookback_s`` seconds."""
-    from switchboard.operators.repeats import with_repeat_counter
-
     calls = enriched_history(spark, tables_dir).select("call_id", "customer_id", "call_end_time", "end_ms")
     counted = with_repeat_counter(calls, lookback_s)
     return counted.select("call_id", "customer_id", "call_end_time", "repeat_call_counter")
@@ -165,8 +162,6 @@ def department_baseline(spark: SparkSession, tables_dir: str, out_dir: str | Non
     calls against it) and returned as read back from there.
     """
     from switchboard.operators.anomalies import department_baseline as baseline
-    from switchboard.session import job_dir
-
     out_dir = out_dir or job_dir(spark, "department_baseline")
     baseline(enriched_history(spark, tables_dir)).write.parquet(out_dir)
     return spark.read.parquet(out_dir)
@@ -196,8 +191,6 @@ def window_anomaly_counts(spark: SparkSession, tables_dir: str, z: float = 3.0)
 
 def full_enriched_calls(spark: SparkSession, tables_dir: str, lookback_s: float = 60, z: float = 3.0) -> DataFrame:
     """Enriched calls with both stub fields filled: repeat counter and anomaly flag."""
-    from switchboard.operators.repeats import with_repeat_counter
-
     flagged = _anomalous(spark, tables_dir, z)
     return with_repeat_counter(flagged, lookback_s).select(*enrich.ENRICHED_COLUMNS)
 
@@ -260,15 +253,11 @@ def _metrics_and_top(spark: SparkSession, tables_dir: str, k: int = 5, min_calls
 
 def metrics_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window's metrics as one unkeyed JSON message with the metrics nested."""
-    from switchboard.operators import messages
-
     return messages.metrics_messages(window_metrics(spark, tables_dir))
 
 
 def top_reason_messages(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each ranked reason of each window as its own unkeyed JSON message."""
-    from switchboard.operators import messages
-
     return messages.top_reason_messages(top_call_reasons(spark, tables_dir, k))
 
 
@@ -276,9 +265,6 @@ def dashboard_rows(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: st
     """The serving table of the dashboard, written under ``out_dir`` (one folder
     per UTC day of window start) and read back."""
     from switchboard.operators.serving import dashboard_rows as rows
-    from switchboard.session import job_dir
-
-    from switchboard.functions.times import utc_day
     from switchboard.operators.serving import DASHBOARD_COLUMNS
 
     m, top = _metrics_and_top(spark, tables_dir, k)
@@ -370,10 +356,6 @@ def approx_frequent_reasons(spark: SparkSession, tables_dir: str, min_share: flo
     the shuffle carries one row per day and reason per task; the reported count
     is exact, which is within any approximation bound.
     """
-    from pyspark.sql import Window
-
-    from switchboard.functions.times import utc_day
-
     calls = enriched_history(spark, tables_dir).select(utc_day(F.col("end_ms")).alias("day"), "call_reason")
     counts = calls.groupBy("day", "call_reason").agg(F.count(F.lit(1)).alias("approx_count"))
     with_day = counts.withColumn("calls", F.sum("approx_count").over(Window.partitionBy("day")))

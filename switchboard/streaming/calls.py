@@ -61,10 +61,6 @@ def write_quarantine(verdicts: DataFrame, path: str, epoch_id: int) -> None:
     sinks.write_epoch(decode.rejects(verdicts).select(*QUARANTINE_COLUMNS), path, epoch_id)
 
 
-def decoded_columns() -> tuple[str, ...]:
-    return (*CALL_FIELDS, "arrival_time")
-
-
 # Decoded landing: every message parsed once, for all downstream stages.
 
 DECODED_SCHEMA = (

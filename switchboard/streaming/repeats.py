@@ -23,10 +23,12 @@ is counted against what is still kept.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -127,6 +129,9 @@ def with_stream_repeat_counter(
     bucket_s: float = 600,
 ) -> DataFrame:
     """``calls``: enriched stream with end_ms, arrival_time (watermarked) and position columns."""
+    # Ship this module's functions with the job (by value), so Python workers
+    # need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     lookback_ms = int(round(lookback_s * 1000))
     bucket_ms = max(lookback_ms, int(round(bucket_s * 1000)))
     bucket = F.floor(F.col("end_ms") / F.lit(bucket_ms)).cast("bigint")

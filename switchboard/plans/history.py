@@ -271,8 +271,9 @@ def dashboard_rows(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: st
     out_dir = out_dir or job_dir(spark, "dashboard_rows")
     table = rows(m, top).withColumn("period_day", utc_day(F.col("period_start_time")))
     # Partitioned by the UTC day of the window start, so a dashboard reading
-    # recent windows prunes the rest of the history.
-    table.write.partitionBy("period_day").parquet(out_dir)
+    # recent windows prunes the rest of the history. A day holds at most
+    # 8,640 windows of k rows, so each day is written by one task as one file.
+    table.repartition("period_day").write.partitionBy("period_day").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*DASHBOARD_COLUMNS)
 
 

@@ -121,6 +121,12 @@ def _counter(lookback_ms: int, bucket_ms: int, retention_ms: int):
     return count
 
 
+def ship_with_job() -> None:
+    """Send this module's functions to Python workers by value, so workers need
+    no installed copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def with_stream_repeat_counter(
     calls: DataFrame,
     lookback_s: float = 60,
@@ -129,9 +135,7 @@ def with_stream_repeat_counter(
     bucket_s: float = 600,
 ) -> DataFrame:
     """``calls``: enriched stream with end_ms, arrival_time (watermarked) and position columns."""
-    # Ship this module's functions with the job (by value), so Python workers
-    # need no installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_with_job()
     lookback_ms = int(round(lookback_s * 1000))
     bucket_ms = max(lookback_ms, int(round(bucket_s * 1000)))
     bucket = F.floor(F.col("end_ms") / F.lit(bucket_ms)).cast("bigint")

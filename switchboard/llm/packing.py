@@ -31,7 +31,7 @@ POOL_TOKENS = 1 << 22
 CLASSES = 32
 PARTS = 4
 #: Words whose tokens a Python worker remembers.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordTokens:

@@ -26,8 +26,10 @@ FREQUENT_WORDS = 1 << 15
 RARE_CLASSES = 256
 #: Hash that stands for the end of a document.
 END = 1
-#: Tokens run through the recursions together.
-GROUP_TOKENS = 1 << 20
+#: Tokens run through the recursions together in training and in scoring.
+TRAIN_TOKENS, SCORE_TOKENS = 1 << 20, 1 << 22
+#: Training runs over parts of this many tokens, which keeps steps with few texts rare. Scores run over whole texts.
+PART_TOKENS = 512
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,10 +49,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(count)], ["token", "c"])
 
 
-def _emissions(model: dict, classes: np.ndarray) -> np.ndarray:
-    return model["emit"][classes]
-
-
 class Group:
     """Texts of similar length, one row each, stepped through together from longest to shortest."""
 
@@ -98,27 +96,32 @@ class Group:
             counts["emit"][:, s] += np.bincount(self.classes, emitted[:, s], len(counts["emit"]))
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Group]]:
-    """Gather rows of (id, classes) into groups of about ``GROUP_TOKENS`` tokens."""
+def _groups(batches: Iterator[pa.RecordBatch], tokens: int, part_tokens: int | None = None) -> Iterator[tuple[pa.Array, Group]]:
+    """Gather rows of (row, classes) into groups of about ``tokens`` tokens, cut into parts if asked."""
     held, size = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
             part = batch.slice(start, 512)
             held.append(part)
             size += len(part.column("classes").flatten())
-            if size >= GROUP_TOKENS:
-                yield _group(held)
+            if size >= tokens:
+                yield _group(held, part_tokens)
                 held, size = [], 0
     if held:
-        yield _group(held)
+        yield _group(held, part_tokens)
 
 
-def _group(parts: list[pa.RecordBatch]) -> tuple[pa.Array, Group]:
+def _group(parts: list[pa.RecordBatch], part_tokens: int | None) -> tuple[pa.Array, Group]:
     table = pa.Table.from_batches(parts).combine_chunks()
     lists = table.column("classes").combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     first = np.asarray(lists.offsets, np.int64)
-    return table.column("row"), Group(first - first[0], np.asarray(lists.flatten(), np.int64))
+    first = first - first[0]
+    if part_tokens:
+        pieces = -(-np.diff(first) // part_tokens)
+        within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        first = np.append(np.repeat(first[:-1], pieces) + within * part_tokens, first[-1])
+    return table.column("row"), Group(first, np.asarray(lists.flatten(), np.int32))
 
 
 def train(sequences: DataFrame, class_counts: np.ndarray, states: int = STATES, passes: int = PASSES) -> dict:
@@ -140,7 +143,7 @@ def train(sequences: DataFrame, class_counts: np.ndarray, states: int = STATES,
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = shared.value
             counts = {k: np.zeros_like(v) for k, v in own.items()}
-            for _, group in _groups(batches):
+            for _, group in _groups(batches, TRAIN_TOKENS, PART_TOKENS):
                 group.expected(own, counts)
             rows = np.vstack([counts["emit"], counts["move"], counts["start"][None, :]])
             some = np.flatnonzero(rows.any(1))
@@ -208,7 +211,7 @@ def score_documents(documents: DataFrame, training: str, id_column: str = "doc_i
     fitted = spark.sparkContext.broadcast(model)
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, group in _groups(batches):
+        for row, group in _groups(batches, SCORE_TOKENS):
             value = group.forward(fitted.value)[0] / np.log(10)
             yield pa.RecordBatch.from_arrays([row.combine_chunks() if isinstance(row, pa.ChunkedArray) else row, pa.array(value)], ["row", "hmm"])
 

@@ -38,7 +38,9 @@ class WordTokens:
     """Token ids of whole texts, tokenising each distinct word once.
 
     This holds for tokenizers that lower-case, drop white space and never join
-    text across it, so that a text's ids are those of its words in a row.
+    text across it, so that a text's ids are those of its words in a row. A full
+    stop or comma after a letter or digit is a token of its own, which keeps the
+    number of distinct words down.
     """
 
     def __init__(self, path: str):
@@ -46,6 +48,7 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.marks = {ord(m): self.tokenizer.encode("a" + m, add_special_tokens=False).ids[-1] for m in ".,"}
         self.clear()
 
     def clear(self) -> None:
@@ -58,15 +61,22 @@ class WordTokens:
         if len(self.slots) > KNOWN_WORDS:
             self.clear()
         words = W.cut(texts)
+        data, before = words.data, np.maximum(words.end - 2, words.start)
+        last = data[words.end - 1]
+        plain = (data[before] < 128) & (data[before] >= 48) & ((data[before] < 58) | (data[before] >= 97)) & (data[before] < 123)
+        marked = ((last == 46) | (last == 44)) & plain & (words.end - words.start > 1)
+        words.end = words.end - marked
         distinct, sample, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
         slots = np.array([self.slots.get(h, -1) for h in distinct.tolist()], np.int64)
         new = np.flatnonzero(slots < 0)
         if len(new):
             slots[new] = self._learn(words, distinct[new], sample[new])
         begin, size = self.first[slots], self.first[slots + 1] - self.first[slots]
-        counts = size[word]
+        counts = size[word] + marked
         ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(begin[word] - ends[:-1], counts)]
+        at = np.arange(ends[-1]) + np.repeat(begin[word] - ends[:-1], counts)
+        ids = self.ids[np.minimum(at, len(self.ids) - 1)]
+        ids[ends[1:][marked] - 1] = np.where(last[marked] == 46, self.marks[46], self.marks[44])
         return ends[words.first], ids
 
     def _learn(self, words: W.Words, hashes: np.ndarray, sample: np.ndarray) -> np.ndarray:

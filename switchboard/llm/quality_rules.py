@@ -73,20 +73,20 @@ def text_metrics(documents: DataFrame, text_column: str = "text", window: int =
 def standard_rules(text_column: str = "text") -> list[Rule]:
     """Rules for prose in Latin script, beside the length and repetition limits of the metrics."""
     text = F.col(text_column)
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
     return [
         Rule("symbol_heavy", F.col("n_symbols") * 10 > F.col("n_words")),
-        Rule("repeated_lines", F.col("n_dup_lines") * 10 > 3 * F.size(F.split(text, "\n"))),
-        Rule("shouting", F.regexp_count(text, F.lit(r"\p{Lu}")) * 10 > 3 * letters),
+        Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.size(F.split(text, "\n"))),
+        Rule("shouting", F.regexp_count(text, F.lit(r"\p{Lu}")) * 10 > 3 * F.col("word_chars")),
         Rule("stuttering", F.regexp_count(text, F.lit(r"(?<!\S)(\S+)(?: \1(?!\S)){2,}")) * 50 > F.col("n_words")),
         Rule("exclamations", F.regexp_count(text, F.lit("!!")) * 10 > F.col("n_words")),
         Rule("long_words", F.col("word_chars") > 40 * F.col("n_words")),
     ]
 
 
-def cascade_order(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Order rules by the share of rows they reject per second, measured on ``sample_rows`` rows."""
-    sample = documents.limit(sample_rows).persist()
+def cascade_order(documents: DataFrame, rules: list[Rule], text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """Order rules by the share of rows they reject per second, measured on the first ``sample_rows`` rows."""
+    texts = [(row[0],) for row in documents.select(text_column).take(sample_rows)]
+    sample = text_metrics(documents.sparkSession.createDataFrame(texts, f"`{text_column}` string"), text_column).persist()
     try:
         rows = max(sample.count(), 1)
 
@@ -125,5 +125,5 @@ def judge(documents: DataFrame, text_column: str = "text", rules: list[Rule] | N
     measured = text_metrics(documents, text_column)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
-    kept = passes(cascade_order(measured, rules)) if rules else F.lit(True)
+    kept = passes(cascade_order(documents, rules, text_column)) if rules else F.lit(True)
     return measured.withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(kept))

@@ -26,6 +26,10 @@ TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\.([0-9]+)
 FRACTIONS = ("millis", "decimal")
 
 
+#: End of the year 9999; a fraction that leads beyond it does not parse.
+LATEST_MILLIS = 253_402_300_799_999
+
+
 def _parts(text: Column) -> tuple[Column, Column]:
     """Instant of the whole seconds (read as UTC) and the fraction digits.
 
@@ -49,7 +53,8 @@ def time_millis(text: Column | str, fraction: str = "millis") -> Column:
         raise ValueError(f"fraction must be one of {FRACTIONS}")
     seconds, digits = _parts(text)
     if fraction == "millis":
-        return F.unix_millis(seconds) + digits.try_cast("bigint")
+        millis = F.try_add(F.unix_millis(seconds), digits.try_cast("bigint"))
+        return F.when(millis <= LATEST_MILLIS, millis)
     # decimal: a fraction of a second, at most six digits; truncated to whole milliseconds
     micros = F.when(F.length(digits) <= 6, F.rpad(digits, 6, "0").cast("bigint"))
     return F.floor((F.unix_micros(seconds) + micros) / 1000).cast("bigint")
@@ -63,7 +68,7 @@ def time_instant(text: Column | str, fraction: str = "millis") -> Column:
         raise ValueError(f"fraction must be one of {FRACTIONS}")
     seconds, digits = _parts(text)
     if fraction == "millis":
-        return F.timestamp_millis(F.unix_millis(seconds) + digits.try_cast("bigint"))
+        return F.timestamp_millis(time_millis(text, fraction))
     micros = F.when(F.length(digits) <= 6, F.rpad(digits, 6, "0").cast("bigint"))
     return F.timestamp_micros(F.unix_micros(seconds) + micros)
 

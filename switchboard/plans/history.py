@@ -15,13 +15,13 @@ from switchboard.functions.times import time_millis, utc_day
 from switchboard.operators import enrich, messages, metrics, reasons, windows
 from switchboard.operators.repeats import with_repeat_counter
 from switchboard.session import job_dir
-from switchboard.sources.tables import read_spread, read_table
+from switchboard.sources.tables import read_table
 
 WINDOW_METRIC_COLUMNS = (*windows.PERIOD, *metrics.METRIC_COLUMNS)
 
 
 def enriched_history(spark: SparkSession, tables_dir: str, carry=("end_ms",)) -> DataFrame:
-    archive = read_spread(spark, tables_dir, "call_archive")
+    archive = read_table(spark, tables_dir, "call_archive")
     return enrich.enrich_calls(enrich.usable_calls(archive), carry=carry)
 
 
@@ -168,10 +168,11 @@ def department_baseline(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def _anomalous(spark: SparkSession, tables_dir: str, z: float = 3.0, carry=("end_ms",)) -> DataFrame:
-    from switchboard.operators.anomalies import department_baseline as baseline, flag_anomalies
+    from switchboard.operators.anomalies import flag_anomalies
 
-    enriched = enriched_history(spark, tables_dir, carry=carry)
-    return flag_anomalies(enriched, baseline(enriched), z)
+    # Written first, the baseline has a known size when Spark plans the join.
+    baseline = department_baseline(spark, tables_dir)
+    return flag_anomalies(enriched_history(spark, tables_dir, carry=carry), baseline, z)
 
 
 def anomalous_calls(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:

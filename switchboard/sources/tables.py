@@ -33,20 +33,3 @@ def table_glob(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows feed CPU-heavy parsing.
-
-    Parquet splits only at row-group boundaries, so a table landed as one
-    file with one row group is read by a single task. When the scan yields
-    fewer partitions than the cluster has cores, the rows are spread
-    round-robin over that many partitions before any work is done on them.
-    A table landed as many files already scans in parallel and is left as is,
-    so large inputs pay no extra shuffle.
-    """
-    df = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df

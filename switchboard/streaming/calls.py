@@ -14,6 +14,11 @@ from switchboard.operators.decode import DEFAULT_TOPICS, POSITION
 from switchboard.streaming import runner, sinks
 from switchboard.streaming.sources import kafka_messages, landed_messages
 
+#: How far behind the newest message another may arrive and still count. It bounds
+#: the state of de-duplication and windows; results don't wait for it. It must
+#: exceed the longest outage of a site or a lagging partition of the bus.
+ARRIVAL_HORIZON = "30 days"
+
 # Output topics of the application: enriched calls, window metrics, ranked reasons.
 OUTPUT_TOPICS = ("call_enriched", "call_metrics", "top_5_call_reason")
 
@@ -34,7 +39,7 @@ def verdict_stream(
     spark: SparkSession,
     tables_dir: str | None,
     topics: Sequence[str] | None = DEFAULT_TOPICS,
-    lateness: str = "10 minutes",
+    lateness: str = ARRIVAL_HORIZON,
     keep: Sequence[str] = (),
     bootstrap_servers: str | None = None,
 ) -> DataFrame:
@@ -77,7 +82,7 @@ def start_decoded_landing(
     tables_dir: str | None,
     out_dir: str,
     topics: Sequence[str] | None = DEFAULT_TOPICS,
-    lateness: str = "10 minutes",
+    lateness: str = ARRIVAL_HORIZON,
     trigger: str | None = None,
     bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
@@ -103,7 +108,7 @@ def start_decoded_landing(
     )
 
 
-def decoded_stream(spark: SparkSession, out_dir: str, lateness: str = "10 minutes", valid_only: bool = True) -> DataFrame:
+def decoded_stream(spark: SparkSession, out_dir: str, lateness: str = ARRIVAL_HORIZON, valid_only: bool = True) -> DataFrame:
     """The decoded landing read back as a stream, watermarked on arrival time."""
     stream = spark.readStream.schema(DECODED_SCHEMA).parquet(f"{out_dir}/decoded")
     if valid_only:

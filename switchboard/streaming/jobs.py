@@ -33,6 +33,7 @@ from switchboard.session import job_dir
 from switchboard.sources.tables import read_table
 from switchboard.streaming import runner, sinks, windowed
 from switchboard.streaming.calls import (
+    ARRIVAL_HORIZON,
     OUTPUT_TOPICS,
     decoded_stream,
     enriched_stream,
@@ -62,7 +63,7 @@ def _finish(trigger, *queries) -> None:
 
 def call_message_landing(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "1 hour", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Land every message of the subscribed topics once per position, bytes as delivered."""
     from switchboard.streaming.calls import message_stream
@@ -79,7 +80,7 @@ def call_message_landing(
 
 def call_decode_quarantine(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Valid decoded calls to ``out_dir/calls`` and rejects with reasons to ``out_dir/quarantine``."""
     out_dir = out_dir or job_dir(spark, "call_decode_quarantine")
@@ -119,7 +120,7 @@ def _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, boots
 
 def enriched_call_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     publish_servers: str | None = None,
 ) -> DataFrame:
     """Decode and enrich each call and publish it to ``call_enriched`` keyed by call id."""
@@ -133,7 +134,7 @@ def enriched_call_stream(
 
 def enriched_call_upsert(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """One row per call id, the latest delivered message winning.
 
@@ -160,15 +161,16 @@ def enriched_call_upsert(
 
 def product_join_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Enriched calls with product attributes from the product file (left join on the exact code).
 
     The product file is checked and reduced to one row per code before the
-    stream starts, written next to the job's output, and joined as a static table.
+    stream first starts, written next to the job's output, and joined as a static
+    table. A restart on the same ``out_dir`` uses the same table.
     """
     out_dir = out_dir or job_dir(spark, "product_join_stream")
-    products.latest_products(read_table(spark, tables_dir, "products")).write.parquet(f"{out_dir}/products")
+    products.latest_products(read_table(spark, tables_dir, "products")).write.mode("ignore").parquet(f"{out_dir}/products")
     latest = spark.read.parquet(f"{out_dir}/products")
     q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
                         transform=lambda calls: products.join_products(calls, latest),
@@ -180,15 +182,15 @@ def product_join_stream(
 
 
 def _baseline_table(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Build the department baseline from the call history before a stream starts."""
+    """The department baseline, built from the call history when the stream first starts and reused by restarts."""
     history = enrich.enrich_calls(enrich.usable_calls(read_table(spark, tables_dir, "call_archive")), carry=())
-    anomalies.department_baseline(history).write.parquet(f"{out_dir}/baseline")
+    anomalies.department_baseline(history).write.mode("ignore").parquet(f"{out_dir}/baseline")
     return spark.read.parquet(f"{out_dir}/baseline")
 
 
 def anomaly_flag_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     z: float = 3.0,
 ) -> DataFrame:
     """Arriving calls flagged for an impossible timeline or an unusually long duration."""
@@ -230,7 +232,7 @@ def _publisher(encode, topic, out_dir, publish_servers):
 
 def window_metrics_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     publish_servers: str | None = None, size_s: int = 60, slide_s: int = 10, min_calls: int = 5,
 ) -> DataFrame:
     """The seven metrics of every sliding window of arriving calls, published to ``call_metrics``."""
@@ -250,7 +252,7 @@ def ten_minute_metrics_stream(spark: SparkSession, tables_dir: str, **options) -
 
 def top_reason_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     publish_servers: str | None = None, k: int = 5,
 ) -> DataFrame:
     """The k most frequent reasons of every sliding window, one message per ranked reason."""
@@ -265,7 +267,7 @@ def top_reason_stream(
 
 def dashboard_feed_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     k: int = 5, min_calls: int = 5,
 ) -> DataFrame:
     """The dashboard table, per window and rank, kept current while the stream runs."""
@@ -284,7 +286,7 @@ def dashboard_feed_stream(
 
 def repeat_customers_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     min_calls: int = 5,
 ) -> DataFrame:
     """Per sliding window and customer: totals, and whether the customer is a repeat caller."""
@@ -299,7 +301,7 @@ def repeat_customers_stream(
 
 def reason_counts_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Calls per sliding window and exact call reason."""
     out_dir = out_dir or job_dir(spark, "reason_counts_stream")
@@ -309,7 +311,7 @@ def reason_counts_stream(
 
 def window_averages_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     publish_servers: str | None = None,
 ) -> DataFrame:
     """Mean call, queue and handling duration per sliding window, one message per changed window."""
@@ -327,7 +329,7 @@ def window_averages_stream(
 
 def window_anomaly_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     z: float = 3.0,
 ) -> DataFrame:
     """Anomalous calls per sliding window, scored against a baseline built from history first."""
@@ -340,7 +342,7 @@ def window_anomaly_stream(
 
 def reject_monitor_stream(
     spark: SparkSession, tables_dir: str, topics: Topics | None = None, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Rejected messages per topic, minute of arrival and reason, beside all messages of that minute."""
     out_dir = out_dir or job_dir(spark, "reject_monitor_stream")
@@ -392,7 +394,7 @@ def event_time_metrics_stream(
 
 def call_analytics_app(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     publish_servers: str | None = None, k: int = 5, min_calls: int = 5,
 ) -> DataFrame:
     """The whole application: one call stream feeding three topics.
@@ -443,7 +445,7 @@ def call_analytics_app(
 
 def repeat_counter_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "10 minutes", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
     lookback_s: float = 60, retention_s: float = 48 * 3600,
 ) -> DataFrame:
     """Each arriving call with the count of the customer's calls that ended in the

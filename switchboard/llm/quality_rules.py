@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 #: Rows of the sample on which rules are timed.
 SAMPLE_ROWS = 2000
 
+METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -67,7 +68,10 @@ def text_metrics(documents: DataFrame, text_column: str = "text", window: int =
     # A run covers its words up to the next repeated run, at most ``window``.
     fresh = F.transform("_runs", lambda at, i: F.least(F.get("_runs", i + 1) - at, F.lit(window)))
     covered = F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
-    return staged.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_words", "_lines", "_runs")
+    counts = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # Behind a generator, later filters don't pull these expressions in and evaluate them again and again.
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in METRICS]
+    return staged.select(*kept, F.inline(F.array(counts)))
 
 
 def standard_rules(text_column: str = "text") -> list[Rule]:

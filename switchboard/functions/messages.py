@@ -3,7 +3,8 @@
 A message is a valid call when its text is exactly one JSON object whose 12 call
 keys are all present and non-null, ``call_id`` and ``call_group_id`` are JSON
 integers in the signed 32-bit range, the ten other fields are JSON strings or
-numbers (a number stands for its text, so customer ``7`` becomes ``"7"``), and
+numbers (a number stands for its text as sent: ``7`` becomes ``"7"`` and ``1.50``
+becomes ``"1.50"``), and
 all six times parse (see :mod:`switchboard.functions.times`). Extra keys are
 ignored. Otherwise the first reason that applies, in this order, rejects it:
 
@@ -77,6 +78,11 @@ def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis")
     kinds = {f"_k_{f}": F.schema_of_variant(F.variant_get("_obj", f"$.{f}", "variant")) for f in CALL_FIELDS}
     longs = {f"_l_{f}": F.try_variant_get("_obj", f"$.{f}", "bigint") for f in ID_FIELDS}
     texts = {f: F.try_variant_get("_obj", f"$.{f}", "string") for f in TEXT_FIELDS}
+    # Parsing changes numbers such as 7.0 and 1e3, so their text comes from the message. No time is a number.
+    for f in set(TEXT_FIELDS) - set(TIME_FIELDS):
+        is_text = F.schema_of_variant(F.variant_get("_obj", f"$.{f}", "variant")) == "STRING"
+        number = F.regexp_extract(value, rf'"{f}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        texts[f] = F.when(is_text, texts[f]).otherwise(F.coalesce(F.nullif(number, F.lit("")), texts[f]))
     staged = staged.withColumns(
         {"_is_obj": F.schema_of_variant("_obj").startswith("OBJECT"), **kinds, **longs, **texts}
     )

@@ -20,57 +20,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of a call time text: whole seconds, a dot, one or more ASCII digits, optional Z.
-TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\.([0-9]+)Z?\z"
+# Shape of a call time text: whole seconds, a dot, ASCII digits, optional Z. More than 14
+# digits after leading zeros would count thousands of years of milliseconds and don't parse.
+TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.0*+[0-9]{0,14}+(?<=[0-9])Z?\z"
 
 FRACTIONS = ("millis", "decimal")
 
 
-#: End of the year 9999; a fraction that leads beyond it does not parse.
-LATEST_MILLIS = 253_402_300_799_999
-
-
-def _parts(text: Column) -> tuple[Column, Column]:
-    """Instant of the whole seconds (read as UTC) and the fraction digits.
+def _micros(text: Column | str, fraction: str) -> Column:
+    """Epoch microseconds of a call time text, or null when it does not parse.
 
     After the shape check the whole seconds sit at fixed positions, so they
-    are cut out with ``substring`` and given an explicit ``+0000`` offset (the
-    result does not depend on the session time zone); the strict formatter
-    rejects impossible dates and times. Both results are null when the text
-    does not parse.
+    are cut out with ``substring`` and given an explicit ``+00:00`` offset (the
+    result does not depend on the session time zone); the cast rejects
+    impossible dates and times and is several times faster than a pattern.
     """
-    shaped = text.rlike(TIME_TEXT)
-    seconds = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ"))
-    digits = F.regexp_replace(F.substring(text, 21, 1 << 20), "Z$", "")
-    return F.when(shaped, seconds), F.when(shaped, digits)
-
-
-def time_millis(text: Column | str, fraction: str = "millis") -> Column:
-    """Epoch milliseconds of a call time text, or null when it does not parse."""
     if isinstance(text, str):
         text = F.col(text)
     if fraction not in FRACTIONS:
         raise ValueError(f"fraction must be one of {FRACTIONS}")
-    seconds, digits = _parts(text)
+    seconds = F.unix_micros(F.concat(F.substring(text, 1, 19), F.lit("+00:00")).try_cast("timestamp"))
+    digits = F.rtrim(F.substring(text, 21, 1 << 20), F.lit("Z"))
     if fraction == "millis":
-        millis = F.try_add(F.unix_millis(seconds), digits.try_cast("bigint"))
-        return F.when(millis <= LATEST_MILLIS, millis)
-    # decimal: a fraction of a second, at most six digits; truncated to whole milliseconds
-    micros = F.when(F.length(digits) <= 6, F.rpad(digits, 6, "0").cast("bigint"))
-    return F.floor((F.unix_micros(seconds) + micros) / 1000).cast("bigint")
+        part = digits.cast("bigint") * 1000
+    else:
+        part = F.when(F.length(digits) <= 6, F.rpad(digits, 6, "0").cast("bigint"))
+    return F.when(text.rlike(TIME_TEXT), seconds + part)
+
+
+def time_millis(text: Column | str, fraction: str = "millis") -> Column:
+    """Epoch milliseconds of a call time text, or null when it does not parse; fractions are cut off."""
+    return F.unix_millis(F.timestamp_micros(_micros(text, fraction)))
 
 
 def time_instant(text: Column | str, fraction: str = "millis") -> Column:
     """TIMESTAMP of a call time text, or null when it does not parse."""
-    if isinstance(text, str):
-        text = F.col(text)
-    if fraction not in FRACTIONS:
-        raise ValueError(f"fraction must be one of {FRACTIONS}")
-    seconds, digits = _parts(text)
-    if fraction == "millis":
-        return F.timestamp_millis(time_millis(text, fraction))
-    micros = F.when(F.length(digits) <= 6, F.rpad(digits, 6, "0").cast("bigint"))
-    return F.timestamp_micros(F.unix_micros(seconds) + micros)
+    return F.timestamp_micros(_micros(text, fraction))
 
 
 def utc_day(epoch_ms: Column) -> Column:

@@ -43,20 +43,15 @@ def message_verdicts(
     valid), the 12 decoded call fields, any input columns in ``keep`` (for
     instance ``value`` or ``msg_key``) and any ``extra`` expressions over them."""
     raw_cols = [*POSITION, "kafka_ts", "value", *[c for c in keep if c not in (*POSITION, "kafka_ts", "value")]]
-    raw = select_topics(messages, topics).select(*raw_cols)
-    if dedupe:
-        # De-duplicate on the position before parsing: the JSON work then runs
-        # after this shuffle, spread over all post-shuffle tasks however few
-        # files the messages were landed in. Keying on the position alone (not
-        # on every column) also keeps filters on the verdict from being pushed
-        # below the shuffle, which would parse every message twice.
-        raw = raw.dropDuplicates(list(POSITION))
-    judged = with_verdict(raw, "value", fraction)
+    judged = with_verdict(select_topics(messages, topics).select(*raw_cols), "value", fraction)
     cols = [F.col(c) for c in POSITION] + [F.col("kafka_ts")]
     cols += [F.col(c) for c in keep if c not in POSITION and c != "kafka_ts"]
     cols += [expr.alias(name) for name, expr in (extra or {}).items()]
     cols += [F.col(name) for name in ("reason", *CALL_FIELDS)]
-    return judged.select(*cols)
+    parsed = judged.select(*cols)
+    # Copies of a position are alike, so the position alone is the key. Columns
+    # that the caller does not use are pruned below the shuffle.
+    return parsed.dropDuplicates(list(POSITION)) if dedupe else parsed
 
 
 def valid_calls(verdicts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from switchboard.functions.messages import CALL_FIELDS
 from switchboard.operators import decode, enrich
 from switchboard.operators.decode import DEFAULT_TOPICS, POSITION
 from switchboard.streaming import runner, sinks
-from switchboard.streaming.sources import kafka_messages, landed_messages
+from switchboard.streaming.sources import Kafka, kafka_messages, landed_messages
 
 #: How far behind the newest message another may arrive and still count. It bounds
 #: the state of de-duplication and windows; results don't wait for it. It must
@@ -27,11 +27,11 @@ def message_stream(
     spark: SparkSession,
     tables_dir: str | None,
     topics: Sequence[str] | None = DEFAULT_TOPICS,
-    bootstrap_servers: str | None = None,
+    bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame:
     """Raw messages from Kafka when servers are given, else from the landed table."""
     if bootstrap_servers:
-        return kafka_messages(spark, bootstrap_servers, topics or ())
+        return kafka_messages(spark, bootstrap_servers, topics)
     return landed_messages(spark, tables_dir, topics)
 
 
@@ -41,7 +41,7 @@ def verdict_stream(
     topics: Sequence[str] | None = DEFAULT_TOPICS,
     lateness: str = ARRIVAL_HORIZON,
     keep: Sequence[str] = (),
-    bootstrap_servers: str | None = None,
+    bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame:
     """One verdict per position. Copies of a position share their arrival time,
     so de-duplication state is keyed with it (keys only) and dropped once the
@@ -84,7 +84,7 @@ def start_decoded_landing(
     topics: Sequence[str] | None = DEFAULT_TOPICS,
     lateness: str = ARRIVAL_HORIZON,
     trigger: str | None = None,
-    bootstrap_servers: str | None = None,
+    bootstrap_servers: str | Kafka | None = None,
 ) -> StreamingQuery:
     """Decode each message once into ``out_dir/decoded``, partitioned by
     ``status``: ``valid`` calls (decoded fields) and ``rejected`` messages (the
@@ -108,9 +108,15 @@ def start_decoded_landing(
     )
 
 
-def decoded_stream(spark: SparkSession, out_dir: str, lateness: str = ARRIVAL_HORIZON, valid_only: bool = True) -> DataFrame:
-    """The decoded landing read back as a stream, watermarked on arrival time."""
+def decoded_stream(
+    spark: SparkSession, out_dir: str, lateness: str | None = ARRIVAL_HORIZON, valid_only: bool = True
+) -> DataFrame:
+    """The decoded landing read back as a stream, watermarked on arrival time unless ``lateness`` is None.
+
+    Valid calls are told by their null ``reason``, not by the partition column:
+    a stream that starts before the first file lands knows no partitions.
+    """
     stream = spark.readStream.schema(DECODED_SCHEMA).parquet(f"{out_dir}/decoded")
     if valid_only:
-        stream = stream.filter(F.col("status") == "valid")
-    return stream.withWatermark("kafka_ts", lateness)
+        stream = stream.filter(F.col("reason").isNull())
+    return stream if lateness is None else stream.withWatermark("kafka_ts", lateness)

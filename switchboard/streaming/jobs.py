@@ -2,11 +2,13 @@
 
 Each job takes ``(spark, tables_dir, **options)``. By default it replays the
 landed ``call_messages`` table as a stream, processes what is available, stops,
-and returns its output table. Pass ``bootstrap_servers`` to read the bus
-itself, ``trigger="10 seconds"`` to keep running (the job then returns as soon
-as its queries start; read the output folders while they run), and ``out_dir``
-to reuse a checkpoint: running a job again on the same ``out_dir`` resumes
-where it stopped.
+and returns its output table. Pass ``bootstrap_servers`` (a server list, or a
+:class:`~switchboard.streaming.sources.Kafka` with start position, rate limit
+and client options) to read the bus itself, ``trigger="10 seconds"`` to keep
+running (the job then returns a :class:`~switchboard.streaming.runner.Running`
+as soon as its queries start: its ``output()`` is the table as of now), and
+``out_dir`` to reuse a checkpoint: running a job again on the same ``out_dir``
+resumes where it stopped.
 
 Messages are validated as in :mod:`switchboard.functions.messages`; rejects go
 to a quarantine table and never stop a job. Windowed jobs, the repeat counter,
@@ -19,6 +21,7 @@ Windows are by arrival time on the bus, 60 s sliding by 10 s unless stated.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +41,12 @@ from switchboard.streaming.calls import (
     decoded_stream,
     enriched_stream,
     start_decoded_landing,
+    message_stream,
     verdict_stream,
     write_quarantine,
 )
+from switchboard.streaming.runner import Running
+from switchboard.streaming.sources import Kafka
 
 Topics = Sequence[str]
 
@@ -54,34 +60,26 @@ def read_published(spark: SparkSession, out_dir: str, topic: str) -> DataFrame:
     return sinks.read_epochs(spark, f"{_messages_dir(out_dir)}/{topic}").drop(sinks.EPOCH)
 
 
-def _finish(trigger, *queries) -> None:
-    if trigger is None:
-        runner.finish(*queries)
-
-
 # Landing and decoding.
 
 def call_message_landing(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
     """Land every message of the subscribed topics once per position, bytes as delivered."""
-    from switchboard.streaming.calls import message_stream
-
     out_dir = out_dir or job_dir(spark, "call_message_landing")
     msgs = message_stream(spark, tables_dir, topics, bootstrap_servers).withWatermark("kafka_ts", lateness)
     landed = msgs.dropDuplicates([*POSITION, "kafka_ts"]).select(
         *POSITION, "msg_key", "value", F.col("kafka_ts").alias("arrival_time")
     )
     q = runner.start(landed, f"{out_dir}/checkpoints/landing", sink_path=f"{out_dir}/table", trigger=trigger)
-    _finish(trigger, q)
-    return spark.read.parquet(f"{out_dir}/table")
+    return runner.result(trigger, [q], lambda: spark.read.schema(landed.schema).parquet(f"{out_dir}/table"))
 
 
 def call_decode_quarantine(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
     """Valid decoded calls to ``out_dir/calls`` and rejects with reasons to ``out_dir/quarantine``."""
     out_dir = out_dir or job_dir(spark, "call_decode_quarantine")
     verdicts = verdict_stream(spark, tables_dir, topics, lateness, keep=("value",), bootstrap_servers=bootstrap_servers)
@@ -94,8 +92,9 @@ def call_decode_quarantine(
         batch.unpersist()
 
     q = runner.start(verdicts, f"{out_dir}/checkpoints/decode", each_batch=each_batch, trigger=trigger)
-    _finish(trigger, q)
-    return sinks.read_epochs(spark, f"{out_dir}/calls").select(*CALL_FIELDS, "arrival_time")
+    return runner.result(
+        trigger, [q], lambda: sinks.read_epochs(spark, f"{out_dir}/calls").select(*CALL_FIELDS, "arrival_time")
+    )
 
 
 def _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
@@ -120,22 +119,23 @@ def _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, boots
 
 def enriched_call_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-    publish_servers: str | None = None,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    publish_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
     """Decode and enrich each call and publish it to ``call_enriched`` keyed by call id."""
     out_dir = out_dir or job_dir(spark, "enriched_call_stream")
     q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
                         publish_servers=publish_servers)
-    _finish(trigger, q)
-    table = sinks.read_epochs(spark, f"{out_dir}/enriched")
-    return table.select(F.col("call_id").cast("string").alias("key"), *enrich.ENRICHED_COLUMNS)
+    key = F.col("call_id").cast("string").alias("key")
+    return runner.result(
+        trigger, [q], lambda: sinks.read_epochs(spark, f"{out_dir}/enriched").select(key, *enrich.ENRICHED_COLUMNS)
+    )
 
 
 def enriched_call_upsert(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
     """One row per call id, the latest delivered message winning.
 
     Each micro-batch writes its own winner per call id; the table is their
@@ -153,16 +153,17 @@ def enriched_call_upsert(
 
     q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
                         transform=batch_winners, publish_topic=None, name="upserts")
-    _finish(trigger, q)
-    logged = sinks.read_epochs(spark, f"{out_dir}/upserts")
-    merged = logged.groupBy("call_id").agg(F.max_by(F.struct(*cols), F.struct("arrival_time", *POSITION)).alias("w"))
-    return merged.select(*[F.col(f"w.{c}").alias(c) for c in (*enrich.ENRICHED_COLUMNS, "arrival_time")])
+
+    def merged() -> DataFrame:
+        return batch_winners(sinks.read_epochs(spark, f"{out_dir}/upserts")).select(*enrich.ENRICHED_COLUMNS, "arrival_time")
+
+    return runner.result(trigger, [q], merged)
 
 
 def product_join_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
     """Enriched calls with product attributes from the product file (left join on the exact code).
 
     The product file is checked and reduced to one row per code before the
@@ -175,10 +176,8 @@ def product_join_stream(
     q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
                         transform=lambda calls: products.join_products(calls, latest),
                         publish_topic=None, name="joined")
-    _finish(trigger, q)
-    return sinks.read_epochs(spark, f"{out_dir}/joined").select(
-        *enrich.ENRICHED_COLUMNS, *products.PRODUCT_ATTRIBUTES
-    )
+    cols = (*enrich.ENRICHED_COLUMNS, *products.PRODUCT_ATTRIBUTES)
+    return runner.result(trigger, [q], lambda: sinks.read_epochs(spark, f"{out_dir}/joined").select(*cols))
 
 
 def _baseline_table(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -190,17 +189,18 @@ def _baseline_table(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
 
 def anomaly_flag_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     z: float = 3.0,
-) -> DataFrame:
+) -> DataFrame | Running:
     """Arriving calls flagged for an impossible timeline or an unusually long duration."""
     out_dir = out_dir or job_dir(spark, "anomaly_flag_stream")
     baseline = _baseline_table(spark, tables_dir, out_dir)
     q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
                         transform=lambda calls: anomalies.flag_anomalies(calls, baseline, z),
                         publish_topic=None, name="flagged")
-    _finish(trigger, q)
-    return sinks.read_epochs(spark, f"{out_dir}/flagged").select(*enrich.ENRICHED_COLUMNS)
+    return runner.result(
+        trigger, [q], lambda: sinks.read_epochs(spark, f"{out_dir}/flagged").select(*enrich.ENRICHED_COLUMNS)
+    )
 
 
 # Windowed aggregates of arriving calls.
@@ -208,68 +208,71 @@ def anomaly_flag_stream(
 def _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers):
     """Start the decoded landing; with the default trigger, run it to the end of input first."""
     landing = start_decoded_landing(spark, tables_dir, out_dir, topics, lateness, trigger, bootstrap_servers)
-    _finish(trigger, landing)
+    if trigger is None:
+        runner.finish(landing)
     return landing
 
 
 def _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, keys,
-                size_s=60, slide_s=10, derive=None, on_result=None, transform=None):
+                read, size_s=60, slide_s=10, derive=None, send=None, transform=None):
     """Decode once into the landing (valid calls and quarantine), then keep
-    windowed state over the landed valid calls."""
+    windowed state over the landed valid calls. ``read`` gives the job's table."""
     landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
     calls = enriched_stream(decoded_stream(spark, out_dir, lateness))
     if transform is not None:
         calls = transform(calls)
     state = windowed.windowed_state(calls, keys, windowed.call_sums(), size_s, slide_s)
-    window_q = windowed.run_windowed(spark, state, keys, out_dir, derive, on_result, trigger)
-    _finish(trigger, window_q)
-    return landing, window_q
+    window_q = windowed.run_windowed(spark, state, keys, out_dir, derive, send, trigger)
+    result = runner.result(trigger, [landing, window_q], read)
+    if trigger is None and send is not None:
+        windowed.send_unfinished(spark, out_dir, send)
+    return result
 
 
 def _publisher(encode, topic, out_dir, publish_servers):
-    return lambda rows, epoch_id: sinks.publish(encode(rows), topic, epoch_id, publish_servers, _messages_dir(out_dir))
+    return lambda rows, number: sinks.publish(encode(rows), topic, number, publish_servers, _messages_dir(out_dir))
 
 
 def window_metrics_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-    publish_servers: str | None = None, size_s: int = 60, slide_s: int = 10, min_calls: int = 5,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    publish_servers: str | Kafka | None = None, size_s: int = 60, slide_s: int = 10, min_calls: int = 5,
+) -> DataFrame | Running:
     """The seven metrics of every sliding window of arriving calls, published to ``call_metrics``."""
     out_dir = out_dir or job_dir(spark, f"window_metrics_stream_{size_s}s")
-    _window_job(
-        spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id"], size_s, slide_s,
+    return _window_job(
+        spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id"],
+        lambda: windowed.current_results(spark, out_dir).select(*PERIOD, *METRIC_COLUMNS), size_s, slide_s,
         derive=lambda cur: windowed.metrics_from_customers(cur, min_calls),
-        on_result=_publisher(messages.metrics_messages, OUTPUT_TOPICS[1], out_dir, publish_servers),
+        send=_publisher(messages.metrics_messages, OUTPUT_TOPICS[1], out_dir, publish_servers),
     )
-    return windowed.current_results(spark, out_dir).select(*PERIOD, *METRIC_COLUMNS)
 
 
-def ten_minute_metrics_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+def ten_minute_metrics_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame | Running:
     """Window metrics over 10-minute windows sliding by 10 s, the documented window length."""
     return window_metrics_stream(spark, tables_dir, size_s=600, slide_s=10, **options)
 
 
 def top_reason_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-    publish_servers: str | None = None, k: int = 5,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    publish_servers: str | Kafka | None = None, k: int = 5,
+) -> DataFrame | Running:
     """The k most frequent reasons of every sliding window, one message per ranked reason."""
     out_dir = out_dir or job_dir(spark, "top_reason_stream")
-    _window_job(
+    return _window_job(
         spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["call_reason"],
+        lambda: windowed.current_results(spark, out_dir).select(*PERIOD, "call_reason", "total_calls", "rank"),
         derive=lambda cur: windowed.top_from_reasons(cur, k),
-        on_result=_publisher(messages.top_reason_messages, OUTPUT_TOPICS[2], out_dir, publish_servers),
+        send=_publisher(messages.top_reason_messages, OUTPUT_TOPICS[2], out_dir, publish_servers),
     )
-    return windowed.current_results(spark, out_dir).select(*PERIOD, "call_reason", "total_calls", "rank")
 
 
 def dashboard_feed_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     k: int = 5, min_calls: int = 5,
-) -> DataFrame:
+) -> DataFrame | Running:
     """The dashboard table, per window and rank, kept current while the stream runs."""
     out_dir = out_dir or job_dir(spark, "dashboard_feed_stream")
 
@@ -279,42 +282,42 @@ def dashboard_feed_stream(
         m = windowed.averages(windowed.metrics_from_customers(cur, min_calls))
         return dashboard_rows(m, windowed.top_from_reasons(cur, k))
 
-    _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
-                ["customer_id", "call_reason"], derive=derive)
-    return windowed.current_results(spark, out_dir).select(*DASHBOARD_COLUMNS)
+    return _window_job(
+        spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id", "call_reason"],
+        lambda: windowed.current_results(spark, out_dir).select(*DASHBOARD_COLUMNS), derive=derive,
+    )
 
 
 def repeat_customers_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     min_calls: int = 5,
-) -> DataFrame:
+) -> DataFrame | Running:
     """Per sliding window and customer: totals, and whether the customer is a repeat caller."""
     out_dir = out_dir or job_dir(spark, "repeat_customers_stream")
-    _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id"])
-    cur = windowed.current_changes(spark, out_dir, ["customer_id"])
-    return cur.select(
-        *PERIOD, "customer_id", *SUMMED, "call_disconnected", "total_calls",
-        (F.col("total_calls") >= min_calls).cast("int").alias("indRepeatCustomers"),
-    )
+    cols = (*PERIOD, "customer_id", *SUMMED, "call_disconnected", "total_calls",
+            (F.col("total_calls") >= min_calls).cast("int").alias("indRepeatCustomers"))
+    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id"],
+                       lambda: windowed.current_changes(spark, out_dir, ["customer_id"]).select(*cols))
 
 
 def reason_counts_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
     """Calls per sliding window and exact call reason."""
     out_dir = out_dir or job_dir(spark, "reason_counts_stream")
-    _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["call_reason"])
-    return windowed.current_changes(spark, out_dir, ["call_reason"]).select(*PERIOD, "call_reason", "total_calls")
+    cols = (*PERIOD, "call_reason", "total_calls")
+    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["call_reason"],
+                       lambda: windowed.current_changes(spark, out_dir, ["call_reason"]).select(*cols))
 
 
 def window_averages_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-    publish_servers: str | None = None,
-) -> DataFrame:
-    """Mean call, queue and handling duration per sliding window, one message per changed window."""
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    publish_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
+    """Mean call, queue and handling duration per sliding window, one message per window."""
     out_dir = out_dir or job_dir(spark, "window_averages_stream")
     cols = (*PERIOD, "total_calls", "avg_call_duration", "avg_queue_duration", "avg_handling_duration")
 
@@ -322,64 +325,71 @@ def window_averages_stream(
         body = F.to_json(F.struct(*cols))
         return windowed.averages(rows).select(F.lit(None).cast("string").alias("key"), body.alias("value"))
 
-    _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, [],
-                on_result=_publisher(encode, "call_window_averages", out_dir, publish_servers))
-    return windowed.averages(windowed.current_changes(spark, out_dir, [])).select(*cols)
+    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, [],
+                       lambda: windowed.averages(windowed.current_changes(spark, out_dir, [])).select(*cols),
+                       send=_publisher(encode, "call_window_averages", out_dir, publish_servers))
 
 
 def window_anomaly_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     z: float = 3.0,
-) -> DataFrame:
+) -> DataFrame | Running:
     """Anomalous calls per sliding window, scored against a baseline built from history first."""
     out_dir = out_dir or job_dir(spark, "window_anomaly_stream")
     baseline = _baseline_table(spark, tables_dir, out_dir)
-    _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, [],
-                transform=lambda calls: anomalies.flag_anomalies(calls, baseline, z))
-    return windowed.current_changes(spark, out_dir, []).select(*PERIOD, "total_calls", "total_anamolus_calls")
+    cols = (*PERIOD, "total_calls", "total_anamolus_calls")
+    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, [],
+                       lambda: windowed.current_changes(spark, out_dir, []).select(*cols),
+                       transform=lambda calls: anomalies.flag_anomalies(calls, baseline, z))
 
 
 def reject_monitor_stream(
     spark: SparkSession, tables_dir: str, topics: Topics | None = None, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+) -> DataFrame | Running:
     """Rejected messages per topic, minute of arrival and reason, beside all messages of that minute."""
     out_dir = out_dir or job_dir(spark, "reject_monitor_stream")
-    _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
     verdicts = decoded_stream(spark, out_dir, lateness, valid_only=False)
     counts = [F.count(F.lit(1)).alias("messages")]
     counts += [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
     state = verdicts.groupBy(sliding_window(F.col("kafka_ts"), 60, 60).alias("window"), "topic").agg(*counts)
     q = windowed.run_windowed(spark, state, ["topic"], out_dir, trigger=trigger)
-    _finish(trigger, q)
-    cur = windowed.current_changes(spark, out_dir, ["topic"])
     per_reason = F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejects")) for r in REJECT_REASONS]))
-    rows = cur.select("topic", F.timestamp_millis("period_start_time").alias("minute_start"), "messages",
-                      per_reason.alias("r"))
-    return rows.filter(F.col("r.rejects") > 0).select(
-        "topic", "minute_start", F.col("r.reason").alias("reason"), F.col("r.rejects").alias("rejects"), "messages"
-    )
+
+    def read() -> DataFrame:
+        cur = windowed.current_changes(spark, out_dir, ["topic"])
+        rows = cur.select("topic", F.timestamp_millis("period_start_time").alias("minute_start"), "messages",
+                          per_reason.alias("r"))
+        return rows.filter(F.col("r.rejects") > 0).select(
+            "topic", "minute_start", F.col("r.reason").alias("reason"), F.col("r.rejects").alias("rejects"), "messages"
+        )
+
+    return runner.result(trigger, [landing, q], read)
 
 
 def event_time_metrics_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = "30 seconds", trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = "30 seconds", trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     min_calls: int = 5,
-) -> DataFrame:
+) -> DataFrame | Running:
     """Window metrics by call end time, each window emitted once when the watermark closes it.
 
     The watermark trails the latest call end by ``lateness``; a call arriving
     after its windows closed is left out of them (Spark reports it as dropped
     by the watermark). Windows still open when input ends are not emitted.
-    """
-    from switchboard.streaming.calls import message_stream
 
+    A call cannot end after its message arrives, but an odd time text can say
+    so. Such calls count in the windows that they name and don't move the
+    watermark, which would close windows that on-time calls still belong to.
+    """
     out_dir = out_dir or job_dir(spark, "event_time_metrics_stream")
-    msgs = message_stream(spark, tables_dir, topics, bootstrap_servers)
-    calls = enriched_stream(decode.message_verdicts(msgs, topics=None, dedupe=False))
-    calls = calls.withColumn("event_time", F.timestamp_millis("end_ms")).withWatermark("event_time", lateness)
-    calls = calls.dropDuplicates([*POSITION, "event_time"])
+    landing = _decode_first(spark, tables_dir, topics, out_dir, ARRIVAL_HORIZON, trigger, bootstrap_servers)
+    calls = enriched_stream(decoded_stream(spark, out_dir, lateness=None))
+    calls = calls.withColumn("event_time", F.timestamp_millis("end_ms"))
+    possible = F.col("event_time") <= F.col("arrival_time")
+    calls = calls.filter(possible).withWatermark("event_time", lateness).unionByName(calls.filter(~possible))
     per_customer = calls.groupBy(sliding_window(F.col("event_time"), 60, 10).alias("window"), "customer_id").agg(
         *windowed.call_sums()
     )
@@ -388,15 +398,16 @@ def event_time_metrics_stream(
     path = f"{out_dir}/windows"
     q = runner.start(per_window, f"{out_dir}/checkpoints/windows",
                      each_batch=lambda b, e: sinks.write_epoch(with_period_bounds(b), path, e), trigger=trigger)
-    _finish(trigger, q)
-    return sinks.read_epochs(spark, path).select(*PERIOD, *METRIC_COLUMNS)
+    return runner.result(
+        trigger, [landing, q], lambda: sinks.read_epochs(spark, path).select(*PERIOD, *METRIC_COLUMNS)
+    )
 
 
 def call_analytics_app(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
-    publish_servers: str | None = None, k: int = 5, min_calls: int = 5,
-) -> DataFrame:
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    publish_servers: str | Kafka | None = None, k: int = 5, min_calls: int = 5,
+) -> DataFrame | Running:
     """The whole application: one call stream feeding three topics.
 
     ``call_enriched`` gets each enriched call keyed by call id;
@@ -404,7 +415,7 @@ def call_analytics_app(
     reason of each window. Returns the messages published, with their topic.
     """
     out_dir = out_dir or job_dir(spark, "call_analytics_app")
-    _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
     enriched_path = f"{out_dir}/enriched"
 
     def publish_enriched(batch: DataFrame, epoch_id: int) -> None:
@@ -428,35 +439,39 @@ def call_analytics_app(
         packed_t = t.select(*PERIOD, F.lit(None).alias("metrics"), F.struct("call_reason", "total_calls", "rank").alias("top"))
         return packed_m.unionByName(packed_t)
 
-    def on_result(rows: DataFrame, epoch_id: int) -> None:
-        metrics_pub(rows.filter(F.col("metrics").isNotNull()).select(*PERIOD, "metrics.*"), epoch_id)
-        top_pub(rows.filter(F.col("top").isNotNull()).select(*PERIOD, "top.*"), epoch_id)
+    def send(rows: DataFrame, number: int) -> None:
+        metrics_pub(rows.filter(F.col("metrics").isNotNull()).select(*PERIOD, "metrics.*"), number)
+        top_pub(rows.filter(F.col("top").isNotNull()).select(*PERIOD, "top.*"), number)
+
+    window_q = windowed.run_windowed(spark, state, keys, out_dir, derive, send, trigger)
+    if trigger is None:
+        runner.finish(enriched_q, window_q)
+        windowed.send_unfinished(spark, out_dir, send)
+
+    def published() -> DataFrame:
+        if publish_servers:
+            return spark.createDataFrame([], "topic string, key string, value string")
+        parts = [read_published(spark, out_dir, t).select(F.lit(t).alias("topic"), "key", "value") for t in OUTPUT_TOPICS]
+        return reduce(DataFrame.unionByName, parts)
 
-    window_q = windowed.run_windowed(spark, state, keys, out_dir, derive, on_result, trigger)
-    _finish(trigger, enriched_q, window_q)
-    if publish_servers:
-        return spark.createDataFrame([], "topic string, key string, value string")
-    out = None
-    for topic in OUTPUT_TOPICS:
-        part = read_published(spark, out_dir, topic).select(F.lit(topic).alias("topic"), "key", "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return runner.result(trigger, [landing, enriched_q, window_q], published)
 
 
 def repeat_counter_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | None = None,
+    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     lookback_s: float = 60, retention_s: float = 48 * 3600,
-) -> DataFrame:
+) -> DataFrame | Running:
     """Each arriving call with the count of the customer's calls that ended in the
     preceding ``lookback_s`` seconds and had already arrived."""
     from switchboard.streaming.repeats import with_stream_repeat_counter
 
     out_dir = out_dir or job_dir(spark, "repeat_counter_stream")
-    _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
     counted = with_stream_repeat_counter(enriched_stream(decoded_stream(spark, out_dir, lateness)), lookback_s, retention_s)
     path = f"{out_dir}/counted"
     q = runner.start(counted, f"{out_dir}/checkpoints/counter",
                      each_batch=lambda b, e: sinks.write_epoch(b, path, e), trigger=trigger)
-    _finish(trigger, q)
-    return sinks.read_epochs(spark, path).select(*enrich.ENRICHED_COLUMNS)
+    return runner.result(
+        trigger, [landing, q], lambda: sinks.read_epochs(spark, path).select(*enrich.ENRICHED_COLUMNS)
+    )

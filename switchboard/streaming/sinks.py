@@ -16,14 +16,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from switchboard.streaming.sources import Kafka
+
 EPOCH = "epoch"
 
+#: Batch id of the empty micro-batch that gives a running job's tables their columns.
+BEFORE_FIRST = -1
+
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+    mode = "ignore" if epoch_id < 0 else "overwrite"
+    df.write.mode(mode).parquet(f"{path}/{EPOCH}={epoch_id}")
+
+
+def read_epoch(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
+    """Rows of one micro-batch, or None when it wrote none here."""
+    try:
+        return spark.read.parquet(f"{path}/{EPOCH}={epoch_id}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_epochs(spark: SparkSession, path: str) -> DataFrame:
@@ -40,15 +57,17 @@ def publish(
     messages: DataFrame,
     topic: str,
     epoch_id: int,
-    bootstrap_servers: str | None = None,
+    servers: str | Kafka | None = None,
     messages_dir: str | None = None,
 ) -> None:
     """Send ``key``/``value`` rows to ``topic`` (Kafka) or land them under ``messages_dir/topic``."""
-    if bootstrap_servers:
+    if servers:
+        kafka = Kafka.of(servers)
         (
             messages.select("key", "value")
             .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .options(**kafka.options)
+            .option("kafka.bootstrap.servers", kafka.servers)
             .option("topic", topic)
             .save()
         )

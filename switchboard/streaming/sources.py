@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,29 +14,44 @@ from switchboard.sources.tables import read_table, table_glob
 MESSAGE_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value")
 
 
-def kafka_messages(
-    spark: SparkSession,
-    bootstrap_servers: str,
-    topics: Sequence[str] = DEFAULT_TOPICS,
-    starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
-    options: dict[str, str] | None = None,
-) -> DataFrame:
-    """Subscribe to ``topics``; each record's value and key as text, with its position and timestamp.
+@dataclass(frozen=True)
+class Kafka:
+    """How a job connects to the bus.
 
     ``starting_offsets`` defaults to the earliest position so that a first run
     sees the messages already on the bus; ``"latest"`` sees only new ones.
+    ``max_offsets_per_trigger`` bounds a micro-batch, the first one included.
+    ``options`` go to Spark's Kafka source or sink as they are, client settings
+    with the prefix ``kafka.`` (for instance ``kafka.security.protocol``).
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting_offsets)
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
+
+    servers: str
+    starting_offsets: str = "earliest"
+    max_offsets_per_trigger: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, servers: str | Kafka) -> Kafka:
+        return servers if isinstance(servers, cls) else cls(servers)
+
+    def source_options(self, topics: Sequence[str] | None) -> dict[str, str]:
+        """Options of the source that subscribes to ``topics``; ``None`` subscribes to every topic."""
+        options = {
+            **self.options,
+            "kafka.bootstrap.servers": self.servers,
+            "startingOffsets": self.starting_offsets,
+            **({"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}),
+        }
+        if self.max_offsets_per_trigger:
+            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
+        return options
+
+
+def kafka_messages(
+    spark: SparkSession, servers: str | Kafka, topics: Sequence[str] | None = DEFAULT_TOPICS
+) -> DataFrame:
+    """Subscribe to ``topics``; each record's value and key as text, with its position and timestamp."""
+    reader = spark.readStream.format("kafka").options(**Kafka.of(servers).source_options(topics))
     return reader.load().select(
         "topic",
         F.col("partition").alias("kafka_partition"),

@@ -47,37 +47,74 @@ def run_windowed(
     keys: Sequence[str],
     out_dir: str,
     derive: Callable[[DataFrame], DataFrame] | None = None,
-    on_result: Callable[[DataFrame, int], None] | None = None,
+    send: Callable[[DataFrame, int], None] | None = None,
     trigger: str | None = None,
 ):
-    """Start the update-mode query over ``state``; returns the query."""
+    """Start the update-mode query over ``state``; returns the query.
+
+    ``send`` gets the rows of finished windows, see :func:`send_finished`.
+    """
     changes_path, results_path = f"{out_dir}/changes", f"{out_dir}/results"
     row_key = [*PERIOD, *keys]
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        changes = with_period_bounds(batch)
-        sinks.write_epoch(changes, changes_path, epoch_id)
-        if derive is None:
-            if on_result is not None:
-                on_result(spark.read.parquet(f"{changes_path}/{sinks.EPOCH}={epoch_id}"), epoch_id)
-            return
-        written = spark.read.parquet(f"{changes_path}/{sinks.EPOCH}={epoch_id}")
-        low = written.agg(F.min("period_start_time")).first()[0]
-        if low is None:
-            return
-        touched = written.select(*PERIOD).distinct()
-        logged = sinks.read_epochs(spark, changes_path).filter(F.col("period_start_time") >= low)
-        current = sinks.newest_per_key(logged, row_key).join(touched, list(PERIOD), "left_semi")
-        result = derive(current)
-        sinks.write_epoch(result, results_path, epoch_id)
-        if on_result is not None:
-            on_result(spark.read.parquet(f"{results_path}/{sinks.EPOCH}={epoch_id}"), epoch_id)
+        sinks.write_epoch(with_period_bounds(batch), changes_path, epoch_id)
+        rows = sinks.read_epoch(spark, changes_path, epoch_id)
+        if derive is not None:
+            low = rows.agg(F.min("period_start_time")).first()[0]
+            touched = rows.select(*PERIOD).distinct()
+            logged = sinks.read_epochs(spark, changes_path).filter(F.col("period_start_time") >= low)
+            current = sinks.newest_per_key(logged, row_key).join(touched, list(PERIOD), "left_semi")
+            sinks.write_epoch(derive(current), results_path, epoch_id)
+            rows = sinks.read_epoch(spark, results_path, epoch_id)
+        if send is not None:
+            send_finished(spark, rows, out_dir, epoch_id, send)
 
     return runner.start(
         state, f"{out_dir}/checkpoints/windows", each_batch=each_batch, output_mode="update", trigger=trigger
     )
 
 
+# Each window is sent once, when it is over. ``<out>/waiting`` holds, per
+# micro-batch, the newest rows of windows not sent before it, with the flag
+# ``over``; ``<out>/flushed`` names the micro-batches after which a bounded run
+# also sent the windows that were not over. Sends are numbered 2n for
+# micro-batch n and 2n + 1 for the flush after it.
+
+def send_finished(
+    spark: SparkSession, rows: DataFrame, out_dir: str, epoch_id: int, send: Callable[[DataFrame, int], None]
+) -> None:
+    """Send the windows that are over: a call has arrived after their end.
+
+    ``rows`` are the windows that the micro-batch changed. A late message
+    changes a window that was sent already, which is then sent again.
+    """
+    waiting, seen = rows, rows.select(*PERIOD)
+    before = sinks.read_epoch(spark, f"{out_dir}/waiting", epoch_id - 1)
+    if before is not None:
+        before = before.filter(~F.col("over")).drop("over")
+        seen = seen.union(before.select(*PERIOD))
+        if sinks.read_epoch(spark, f"{out_dir}/flushed", epoch_id - 1) is None:
+            unchanged = before.join(rows.select(*PERIOD).distinct(), list(PERIOD), "left_anti")
+            waiting = rows.unionByName(unchanged)
+    newest = seen.agg(F.max("period_start_time")).first()[0]
+    over = F.coalesce(F.col("period_end_time") <= F.lit(newest), F.lit(False))
+    sinks.write_epoch(waiting.withColumn("over", over), f"{out_dir}/waiting", epoch_id)
+    written = sinks.read_epoch(spark, f"{out_dir}/waiting", epoch_id)
+    send(written.filter("over").drop("over"), 2 * epoch_id)
+
+
+def send_unfinished(spark: SparkSession, out_dir: str, send: Callable[[DataFrame, int], None]) -> None:
+    """Send the windows that are not over when a bounded run has drained its input."""
+    waiting = sinks.read_epochs(spark, f"{out_dir}/waiting").filter(~F.col("over"))
+    last = waiting.agg(F.max(sinks.EPOCH)).first()[0]
+    if last is None or sinks.read_epoch(spark, f"{out_dir}/flushed", last) is not None:
+        return
+    rows = sinks.read_epoch(spark, f"{out_dir}/waiting", last).filter(~F.col("over")).drop("over")
+    send(rows, 2 * last + 1)
+    sinks.write_epoch(rows.select(*PERIOD), f"{out_dir}/flushed", last)
+
+
 def current_changes(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
     return sinks.newest_per_key(sinks.read_epochs(spark, f"{out_dir}/changes"), [*PERIOD, *keys])
 

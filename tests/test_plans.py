@@ -30,3 +30,11 @@ def test_plan_shape(spark, name, job):
     plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, (name, op)
+
+
+def test_raw_message_text_is_not_shuffled(spark):
+    """Only the parsed columns that a job uses cross the shuffle on the message position."""
+    plan = bus.arrival_windows(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    above_parse = plan[: plan.index("Generate inline")]
+    assert "Exchange hashpartitioning" in above_parse
+    assert "value#" not in above_parse

@@ -19,6 +19,10 @@ SAMPLE_FINDINGS = 20_000
 
 #: A whole run of key-like characters, at least 16 long and with a digit. Possessive steps keep the search linear.
 VALUE = r"(?<![A-Za-z0-9+/_.~-])(?=[A-Za-z+/_.~-]*+[0-9])[A-Za-z0-9+/_.~-]{16,}+={0,2}"
+#: Characters before a candidate that are looked at, the last two words and the start of a third, and the last field of ``a=1;b=2`` or minified JSON.
+NEAR_CHARS = 192
+LAST_WORDS = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){0,2}+[^\x20\x09-\x0D]*+$"
+LAST_FIELD = r"(?:[^,;&{}]|[,;&{}](?=[\x20\x09-\x0D]|[^\p{L}]*$))*+$"
 #: Names of values that are secret.
 SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
 #: Names of values that look like secrets but are public.
@@ -33,26 +37,26 @@ FINDINGS_TYPE = f"array<struct<value: string, near: string, {', '.join(f'{name}:
 def findings(text: Column) -> Column:
     """All candidates of a text as structs of ``value``, ``near`` and the features; empty for null.
 
-    ``near`` holds the two words before the candidate and what its own word has before it.
+    ``near`` is the text before the candidate: up to two words and what its own word
+    has before it. It begins after the previous candidate, unless nothing but marks
+    lie between them, and after the previous field of a line without spaces.
     """
-    words = F.split(text, r"[\x20\x09-\x0D]+")
-    word_at = lambda all_, i: F.coalesce(F.get(all_, i), F.lit(""))
+    parts = F.struct(F.regexp_extract_all(text, F.lit(VALUE), F.lit(0)).alias("values"), F.split(text, VALUE).alias("between"))
+    before = lambda all_, i: F.right(F.get(all_["between"], i), F.lit(NEAR_CHARS))
     placed = F.transform(
-        F.array(words),  # one evaluation of the split for all neighbours
-        lambda all_: F.filter(
-            F.transform(all_, lambda word, i: F.when(word.rlike(VALUE), F.struct(word.alias("word"), word_at(all_, i - 2).alias("second"), word_at(all_, i - 1).alias("first")))),
-            lambda x: x.isNotNull(),
+        F.array(parts),  # one evaluation of the search for all candidates
+        lambda all_: F.transform(
+            all_["values"],
+            lambda value, i: F.struct(
+                value.alias("value"),
+                F.when((i == 0) | before(all_, i).rlike(r"\p{L}"), before(all_, i))
+                .otherwise(F.concat(before(all_, i - 1), F.get(all_["values"], i - 1), before(all_, i))).alias("near"),
+            ),
         ),
     )[0]
-    split = F.transform(
-        placed,
-        lambda x: F.struct(
-            F.regexp_extract(x["word"], VALUE, 0).alias("value"),
-            F.concat_ws(" ", F.right(x["second"], F.lit(64)), F.right(x["first"], F.lit(64)), F.regexp_extract(x["word"], "(?s)^(.*?)" + VALUE, 1)).alias("near"),
-        ),
-    )
+    split = F.transform(placed, lambda x: F.struct(x["value"].alias("value"), F.regexp_extract(F.regexp_extract(x["near"], LAST_WORDS, 0), LAST_FIELD, 0).alias("near")))
     full = F.transform(split, lambda x: F.struct(x["value"].alias("value"), x["near"].alias("near"), *(v.cast("double").alias(k) for k, v in _features(x).items())))
-    # Most texts have no candidate and are not split into words.
+    # Most texts have no candidate and are not cut.
     return F.when(text.rlike(VALUE), full).otherwise(F.array().cast(FINDINGS_TYPE))
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled findings that the forest learns from at most.
+#: Labelled findings that the forest learns from at most, half of them secrets.
 SAMPLE_FINDINGS = 20_000
 
 #: A whole run of key-like characters, at least 16 long and with a digit. Possessive steps keep the search linear.
@@ -86,13 +86,16 @@ def label_findings(documents: DataFrame, text_column: str = "text", rows: int =
     A varied value assigned to a secret name is a secret (1). Values of digits and
     marks alone, values made of word parts, and values with public names are not
     (0). Findings between these are left for the forest to judge. Reviewed
-    findings of the same columns can take the place of this set.
+    findings of the same columns can take the place of this set. Each label has up
+    to half of ``rows``, so that secrets are learnt however rare they are.
     """
     found = documents.select(F.explode(findings(F.col(text_column))).alias("x")).select("x.*")
     varied = (F.col("distinct") > 0.3) & (F.col("digits") > 0.05) & (F.col("words") < 0.3)
     harmless = (F.col("capitals") + F.col("letters") == 0) | (F.col("words") > 0.5) | ((F.col("public_name") == 1) & (F.col("secret_name") == 0))
     label = F.when((F.col("secret_name") == 1) & (F.col("assigned") == 1) & varied, 1.0).when(harmless | (F.col("digits") == 0), 0.0)
-    return found.withColumn("label", label).where("label is not null").select(*FEATURES, "label", "value").distinct().orderBy(F.xxhash64("value"), "value", *FEATURES).limit(rows)
+    labelled = found.withColumn("label", label).where("label is not null").select(*FEATURES, "label", "value").distinct()
+    drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value"), "value", *FEATURES))
+    return labelled.withColumn("drawn", drawn).where(F.col("drawn") <= rows // 2).drop("drawn")
 
 
 def train_forest(labelled: DataFrame, trees: int = 15, depth: int = 5) -> RandomForestClassificationModel | float:

@@ -1,6 +1,7 @@
 """Find credentials in documents: candidates by pattern, false positives removed by a random forest.
 
-Any run of 16 or more key-like characters with a digit is a candidate. Most are harmless: numbers, identifiers, file names, long
+Any run of 16 or more key-like characters with a digit is a candidate, and so is any value of four or more
+characters that is assigned to a secret name, such as a password. Most are harmless: numbers, identifiers, file names, long
 words. A random forest learnt from labelled findings tells them apart by length,
 changes between kinds of characters, how much of the value is made of common word
 parts, path-like marks and the neighbouring words. The forest is written out as one
@@ -18,19 +19,30 @@ from pyspark.sql import functions as F
 SAMPLE_FINDINGS = 20_000
 
 #: A whole run of key-like characters, at least 16 long and with a digit. Possessive steps keep the search linear.
-VALUE = r"(?<![A-Za-z0-9+/_.~-])(?=[A-Za-z+/_.~-]*+[0-9])[A-Za-z0-9+/_.~-]{16,}+={0,2}"
+KEY = r"(?<![A-Za-z0-9+/_.~-])(?=[A-Za-z+/_.~-]*+[0-9])[A-Za-z0-9+/_.~-]{16,}+={0,2}"
+#: Names of values that are secret.
+SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
+#: What stands between a secret name and its value; the short first part rules out most places quickly.
+ASSIGNMENT = (
+    r"(?<=[=:>][\x20\x09]{0,3}\\?[\"'`]?)(?<=" + SECRET_NAMES.replace("(?i)(", "(?i:")
+    + r"[\w-]{0,24}\\?[\"'`\]]{0,2}[\x20\x09]{0,3}[=:]{1,2}>?[\x20\x09]{0,3}\\?[\"'`]?)"
+)
+#: A quoted value ends at a quote. Others also end at a separator, the next field of a query string, or closing marks.
+ASSIGNED = (
+    ASSIGNMENT + r"(?![=:>])(?:(?<=[\"'`])(?:[^\s\"'`\\]|\\(?![\"'`])){4,}+"
+    r"|(?<![\"'`])(?:[^\s\"'`,;&<>)}\].\\]|&(?![\w.-]{1,64}=)|[)}\].]++(?![\s\"'`,;&<>\\]|$)){4,}+)"
+)
+VALUE = f"(?:{ASSIGNED}|{KEY})"
 #: Characters before a candidate that are looked at, the last two words and the start of a third, and the last field of ``a=1;b=2`` or minified JSON.
 NEAR_CHARS = 192
 LAST_WORDS = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){0,2}+[^\x20\x09-\x0D]*+$"
 LAST_FIELD = r"(?:[^,;&{}]|[,;&{}](?=[\x20\x09-\x0D]|[^\p{L}]*$))*+$"
-#: Names of values that are secret.
-SECRET_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
 #: Names of values that look like secrets but are public.
 PUBLIC_NAMES = r"(?i)(sha\d*|md5|commit|checksum|digest|uuid|etag|version|revision|build|hash)"
 #: Common word parts of English, German, French and Spanish.
 WORD_PARTS = r"(?i)(tion|ing|the|and|ent|ment|ung|keit|lich|sch|eau|que|aux|ado|los|est|file|name|test|example|sample|dummy|your|xxx+|user|data|http|www)"
 
-FEATURES = ["length", "changes", "digits", "capitals", "letters", "distinct", "words", "path", "quoted", "assigned", "secret_name", "public_name"]
+FEATURES = ["length", "changes", "digits", "capitals", "letters", "distinct", "words", "path", "quoted", "assigned", "secret_name", "public_name", "code"]
 FINDINGS_TYPE = f"array<struct<value: string, near: string, {', '.join(f'{name}: double' for name in FEATURES)}>>"
 
 
@@ -77,6 +89,7 @@ def _features(x: Column) -> dict[str, Column]:
         "assigned": near.rlike("[=:][ \"'`]*$").cast("int"),
         "secret_name": near.rlike(SECRET_NAMES).cast("int"),
         "public_name": near.rlike(PUBLIC_NAMES).cast("int"),
+        "code": value.rlike(r"^[$%{\[(*]|[\w\]]\(").cast("int"),
     }
 
 
@@ -84,15 +97,15 @@ def label_findings(documents: DataFrame, text_column: str = "text", rows: int =
     """A starting set of labelled findings ``(features..., label)`` from clear cases of ``documents``.
 
     A varied value assigned to a secret name is a secret (1). Values of digits and
-    marks alone, values made of word parts, and values with public names are not
-    (0). Findings between these are left for the forest to judge. Reviewed
+    marks alone, values made of word parts, plain words, variables and calls, and
+    values with public names are not (0). Findings between these are left for the forest to judge. Reviewed
     findings of the same columns can take the place of this set. Each label has up
     to half of ``rows``, so that secrets are learnt however rare they are.
     """
     found = documents.select(F.explode(findings(F.col(text_column))).alias("x")).select("x.*")
-    varied = (F.col("distinct") > 0.3) & (F.col("digits") > 0.05) & (F.col("words") < 0.3)
-    harmless = (F.col("capitals") + F.col("letters") == 0) | (F.col("words") > 0.5) | ((F.col("public_name") == 1) & (F.col("secret_name") == 0))
-    label = F.when((F.col("secret_name") == 1) & (F.col("assigned") == 1) & varied, 1.0).when(harmless | (F.col("digits") == 0), 0.0)
+    varied = (F.col("distinct") > 0.3) & (F.col("digits") > 0.05) & (F.col("words") < 0.3) & (F.col("code") == 0)
+    harmless = (F.col("capitals") + F.col("letters") == 0) | (F.col("words") > 0.5) | (F.col("code") == 1) | ((F.col("public_name") == 1) & (F.col("secret_name") == 0))
+    label = F.when((F.col("secret_name") == 1) & (F.col("assigned") == 1) & varied, 1.0).when(harmless | (F.col("letters") + F.col("capitals") == 1), 0.0)
     labelled = found.withColumn("label", label).where("label is not null").select(*FEATURES, "label", "value").distinct()
     drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value"), "value", *FEATURES))
     return labelled.withColumn("drawn", drawn).where(F.col("drawn") <= rows // 2).drop("drawn")
@@ -138,6 +151,12 @@ def secrets(documents: DataFrame, model: RandomForestClassificationModel | float
 
 
 def redact(documents: DataFrame, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Replace the values listed in ``secrets`` by ``mask`` in the text and drop the list."""
-    clean = F.aggregate("secrets", F.col(text_column), lambda text, x: F.replace(text, x["value"], F.lit(mask)))
-    return documents.withColumn(text_column, clean).drop("secrets")
+    """Replace the values listed in ``secrets`` by ``mask`` in the text and drop the list.
+
+    A value is masked wherever it stands by itself, not inside a longer word or number.
+    """
+    longest_first = F.array_sort(F.array_distinct("secrets.value"), lambda a, b: F.length(b) - F.length(a))
+    quoted = F.transform(longest_first, lambda v: F.concat(F.lit(r"\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    pattern = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), F.array_join(quoted, "|"), F.lit(")(?![A-Za-z0-9])"))
+    clean = F.regexp_replace(F.col(text_column), pattern, F.lit(mask.replace("\\", r"\\").replace("$", r"\$")))
+    return documents.withColumn(text_column, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text_column))).drop("secrets")

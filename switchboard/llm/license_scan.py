@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 SHINGLE = 2
 BANDS = 24
 MIN_CONTAINMENT = 0.8
+#: Notices that share this part of their shingles are told apart by the others.
+SIMILAR = 0.6
 
 #: Usual wording of license notices, by SPDX identifier.
 NOTICES = [
@@ -76,6 +78,13 @@ def _anchors(templates: list[list[str]], min_containment: float) -> list[str]:
     return chosen
 
 
+def _telling(grams: list[int], license: str, known: list) -> list[int]:
+    """The shingles that tell a notice from similar notices of other licenses, such as another version's."""
+    own = set(grams)
+    others = [set(row["grams"]) for row in known if row["license"] != license]
+    return sorted({gram for other in others if len(own & other) >= SIMILAR * len(own) for gram in own - other})
+
+
 def license_notices(
     documents: DataFrame, notices: list[tuple[str, str]] | None = None, min_containment: float = MIN_CONTAINMENT,
     id_column: str = "doc_id", text_column: str = "text",
@@ -83,8 +92,8 @@ def license_notices(
     """Return ``id_column, license, word, containment`` for the license notices in each document.
 
     One row per document and license, for its best window, which begins at
-    ``word`` (0 is the first). Among licenses whose notices match the same
-    window, only the best and its ties are kept. Null and empty texts hold none;
+    ``word`` (0 is the first). A window can hold notices of several licenses; one
+    that resembles another license's notice must have all words that tell them apart. Null and empty texts hold none;
     repeated rows give repeated results. Whole texts are searched.
     """
     spark = documents.sparkSession
@@ -111,19 +120,18 @@ def license_notices(
         ).where(F.arrays_overlap("window.words", F.array(*map(F.lit, anchors))))
         windows = windows.select("id", "row", F.col("window.at").alias("word"), _shingles(F.col("window.words")).alias("grams")).where("size(grams) > 0")
         windows = windows.withColumn("bands", _bands(F.col("grams")))
+        windows = windows.where(F.arrays_overlap(F.lit(sorted({band for row in own for band in row["bands"]})), F.col("bands")))
+        has_all = lambda telling: F.forall(F.lit(telling), lambda gram: F.array_contains("grams", gram)) if telling else F.lit(True)
         held = F.array(
             *(
                 F.when(
-                    F.arrays_overlap(F.lit(r["bands"]), F.col("bands")),
+                    F.arrays_overlap(F.lit(r["bands"]), F.col("bands")) & has_all(_telling(r["grams"], r["license"], known)),
                     F.struct((F.size(F.array_intersect(F.lit(r["grams"]), F.col("grams"))) / len(r["grams"])).alias("containment"), F.lit(r["license"]).alias("license")),
                 )
                 for r in own
             )
         )
-        # Of similar notices in one window, the best is meant.
-        matched = windows.select("id", "row", "word", F.array_compact(held).alias("held")).where("size(held) > 0").select(
-            "id", "row", "word", F.array_max("held.containment").alias("best"), F.explode("held").alias("t")
-        ).where("t.containment = best").select("id", "row", "word", "t.license", "t.containment")
+        matched = windows.select("id", "row", "word", F.explode(F.array_compact(held)).alias("t")).select("id", "row", "word", "t.license", "t.containment")
         found = matched if found is None else found.union(matched)
     best = found.where(F.col("containment") >= min_containment).groupBy("id", "row", "license").agg(
         F.max_by(F.struct("containment", "word"), F.struct("containment", -F.col("word"))).alias("best")

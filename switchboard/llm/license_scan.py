@@ -4,16 +4,17 @@ Known notices are templates of a few words to a paragraph. A document is cut int
 half-overlapping windows about twice as long as the templates of a length class,
 so that each occurrence lies whole in one window. A window retrieves a template if
 they share the least shingle under one of ``BANDS`` hash orders. At a similarity
-of 0.3 or more, which a whole occurrence has, all orders miss with a probability
-under one in 5,000. Retrieved pairs are verified by the exact share of the
-template's shingles that the window holds.
+of 0.25 or more, which a whole occurrence has, all orders miss with a probability
+of about one in 1,000. Retrieved pairs are verified by the exact share of the
+template's shingles that the window holds. ``SPDX-License-Identifier`` lines are
+too short for this and are read exactly.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 2
@@ -22,6 +23,17 @@ MIN_CONTAINMENT = 0.8
 #: Notices that share this part of their shingles are told apart by the others.
 SIMILAR = 0.6
 
+#: Stands for a BSD license whose clauses are not in the text.
+BSD = "BSD"
+GNU = [
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+]
+
+#: A line that declares licenses, and the expression after its name.
+SPDX = r"(?i)SPDX-License-Identifier(?=[\x20\x09]*:)"
+SPDX_IDS = r"(?i)^[\x20\x09]*:[\x20\x09(]*([a-z0-9][a-z0-9.+-]*+(?:[\x20\x09()]+(?:and|or|with)[\x20\x09()]+[a-z0-9][a-z0-9.+-]*+)*+)"
+
 #: Usual wording of license notices, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -30,12 +42,34 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    (BSD, "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    # Only without a third clause does the disclaimer follow the second one.
+    ("BSD-2-Clause", "and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *(
+        (f"CC-BY-{mark}-4.0", f"This work is licensed under a Creative Commons Attribution-{name} 4.0 International License.")
+        for mark, name in [("SA", "ShareAlike"), ("NC", "NonCommercial"), ("ND", "NoDerivatives"), ("NC-SA", "NonCommercial-ShareAlike"), ("NC-ND", "NonCommercial-NoDerivatives")]
+    ),
+    *(
+        (license, f"under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License")
+        for license, name, version in GNU
+    ),
+    *((license, f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation") for license, name, version in GNU),
+    *((license, f"GNU {name} {mark}{version}") for license, name, version in GNU for mark in ("v", "version ")),
+    *((license, f"GNU {name} {mark}{version}.0") for license, name, version in GNU if "." not in version for mark in ("v", "version ")),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]
 
@@ -85,6 +119,21 @@ def _telling(grams: list[int], license: str, known: list) -> list[int]:
     return sorted({gram for other in others if len(own & other) >= SIMILAR * len(own) for gram in own - other})
 
 
+def _declared(documents: DataFrame) -> DataFrame:
+    """``id, row, word, license, containment`` for the licenses named in SPDX lines, whichever they are.
+
+    Exceptions after WITH are left out, and ``-only``, ``-or-later`` and ``+`` after a version.
+    """
+    parts = documents.where(F.col("text").rlike(SPDX)).select("id", "row", F.posexplode(F.split("text", SPDX)).alias("at", "part"))
+    # A line's name is one word, and all words of the parts before it come first.
+    before = F.sum(F.size(license_words(F.col("part"))) + 1).over(Window.partitionBy("row").orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
+    ids = F.regexp_replace(F.regexp_extract("part", SPDX_IDS, 1), r"(?i)[\x20\x09()]+with[\x20\x09()]+[^\x20\x09()]+", "")
+    named = parts.select("id", "row", "at", (before - 1).cast("int").alias("word"), F.explode(F.split(ids, r"(?i)[\x20\x09()]+(?:and|or)[\x20\x09()]+")).alias("name"))
+    name = F.regexp_replace("name", r"(?i)(-only|-or-later|\+)$", "")
+    usual = F.create_map(*(F.lit(x) for license in sorted({license for license, _ in NOTICES}) for x in (license.lower(), license)))
+    return named.where("at > 0 and name != ''").select("id", "row", "word", F.coalesce(F.try_element_at(usual, F.lower(name)), name).alias("license"), F.lit(1.0).alias("containment"))
+
+
 def license_notices(
     documents: DataFrame, notices: list[tuple[str, str]] | None = None, min_containment: float = MIN_CONTAINMENT,
     id_column: str = "doc_id", text_column: str = "text",
@@ -110,9 +159,9 @@ def license_notices(
     possible = F.lit(False)
     for word in anchors:
         possible = possible | F.contains(text, F.lit(word))
-    cut = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row")).where(possible)
-    cut = cut.select("id", "row", license_words(F.col("text")).alias("words"))
-    found = None
+    cut = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row"))
+    found = _declared(cut)
+    cut = cut.where(possible).select("id", "row", license_words(F.col("text")).alias("words"))
     for step in sorted({_step(row["size"]) for row in known}):
         own = [row for row in known if _step(row["size"]) == step]
         windows = cut.select(
@@ -132,10 +181,13 @@ def license_notices(
             )
         )
         matched = windows.select("id", "row", "word", F.explode(F.array_compact(held)).alias("t")).select("id", "row", "word", "t.license", "t.containment")
-        found = matched if found is None else found.union(matched)
+        found = found.union(matched)
     best = found.where(F.col("containment") >= min_containment).groupBy("id", "row", "license").agg(
         F.max_by(F.struct("containment", "word"), F.struct("containment", -F.col("word"))).alias("best")
     )
+    # The common opening of BSD licenses says nothing more where their clauses are found.
+    exact = F.max(F.col("license").startswith("BSD-")).over(Window.partitionBy("id", "row"))
+    best = best.withColumn("exact", exact).where((F.col("license") != BSD) | ~F.col("exact"))
     return best.select(F.col("id").alias(id_column), "license", F.col("best.word").alias("word"), F.col("best.containment").alias("containment"))
 
 

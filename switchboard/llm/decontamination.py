@@ -22,6 +22,12 @@ from switchboard.llm.shipping import ship
 #: Benchmark text compared in one pass over the documents.
 BLOCK_CHARS = 1 << 25
 
+#: Coverage asked of items of up to ``SHORT_ITEM`` words, which share most of their words with common phrases. It
+#: falls to the usual coverage at ``USUAL_ITEM`` words.
+SHORT_COVERAGE, SHORT_ITEM, USUAL_ITEM = 0.9, 10, 15
+#: Matches of this many words or more are no common phrases and count towards ``min_words``.
+LONG_MATCH = 10
+
 SCHEMA = (
     "id long, item long, coverage double, covered_words long, item_words long,"
     " tiles array<struct<start: long, item_start: long, length: long>>"
@@ -83,12 +89,21 @@ def tile(text_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tuple[int,
     return sorted(tiles)
 
 
+def needed_words(item_words: np.ndarray, min_coverage: float) -> np.ndarray:
+    """How many words of each item a document must hold; nearly all for short items."""
+    usual = np.clip((item_words - SHORT_ITEM) / (USUAL_ITEM - SHORT_ITEM), 0, 1)
+    return item_words * np.maximum(min_coverage, SHORT_COVERAGE + usual * (min_coverage - SHORT_COVERAGE))
+
+
 def benchmark_leaks(
-    documents: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5,
+    documents: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5, min_words: int = 50,
     id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text",
 ) -> DataFrame:
     """Return a row for each document and benchmark item of which it holds at least ``min_coverage``.
 
+    Items under ``USUAL_ITEM`` words need more, up to ``SHORT_COVERAGE``. Of long
+    items, ``min_words`` words in matches of ``LONG_MATCH`` or more are enough.
+
     Columns: ``id_column``, ``item_column``, ``coverage``, ``covered_words``,
     ``item_words`` and the ``tiles`` in words. Whole texts are searched, without regard to case. Null
     and empty texts match nothing, nor do items of under ``min_match`` words.
@@ -106,14 +121,15 @@ def benchmark_leaks(
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         if rows:
             shared = spark.sparkContext.broadcast(([r.item for r in rows], [r.text for r in rows]))
-            found = found.union(source.mapInArrow(_search(shared, min_match, min_coverage), SCHEMA))
+            found = found.union(source.mapInArrow(_search(shared, min_match, min_coverage, min_words), SCHEMA))
     return found.withColumnsRenamed({"id": id_column, "item": item_column})
 
 
-def _search(shared, size: int, min_coverage: float):
+def _search(shared, size: int, min_coverage: float, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = Seeds(*shared.value, size)
         item_words = np.diff(seeds.first)
+        needed = needed_words(item_words, min_coverage)
         for batch in W.chunks(batches):
             words = W.cut(batch.column("text"))
             text, gram = W.grams(words.hashes(), words.first, size)
@@ -126,13 +142,13 @@ def _search(shared, size: int, min_coverage: float):
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 some = order[a:b]
                 row, item = divmod(int(pair[some[0]]), len(item_words))
-                need = min_coverage * item_words[item]
+                need = needed[item]
                 at = seeds.position[seed[some]]
-                if len(np.unique(at)) * size < need:
+                if len(np.unique(at)) * size < min(need, min_words):
                     continue
                 tiles = tile(hit[some] - opens[row], at, size)
                 covered = sum(t[2] for t in tiles)
-                if covered >= need:
+                if covered >= need or sum(t[2] for t in tiles if t[2] >= LONG_MATCH) >= min_words:
                     rows.append(
                         {
                             "id": batch.column("id")[row].as_py(), "item": seeds.names[item], "coverage": covered / item_words[item],

@@ -39,7 +39,7 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that hold at least half of a benchmark item, with the matching parts."""
+    """Documents that hold a benchmark item or a large part of one, with the matching parts."""
     return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 

@@ -30,6 +30,8 @@ END = 1
 TRAIN_TOKENS, SCORE_TOKENS = 1 << 20, 1 << 22
 #: Training runs over parts of this many tokens, which keeps steps with few texts rare. Scores run over whole texts.
 PART_TOKENS = 512
+#: Tokens on each side of a part that are run through with it, but counted in the neighbouring parts.
+OVERLAP_TOKENS = 8
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,19 +52,34 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Group:
-    """Texts of similar length, one row each, stepped through together from longest to shortest."""
-
-    def __init__(self, first: np.ndarray, classes: np.ndarray):
-        self.sizes = np.diff(first)
+    """Texts or parts of them, one row each, stepped through together from longest to shortest."""
+
+    def __init__(self, first: np.ndarray, classes: np.ndarray, part_tokens: int | None = None):
+        start, end = first[:-1], first[1:]
+        own_start, own_end = start, end
+        if part_tokens:
+            pieces = -(-np.diff(first) // part_tokens)
+            within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start, end = np.repeat(start, pieces), np.repeat(end, pieces)
+            own_start = start + within * part_tokens
+            own_end = np.minimum(own_start + part_tokens, end)
+            opens = own_start == start
+            start, end = np.maximum(own_start - OVERLAP_TOKENS, start), np.minimum(own_end + OVERLAP_TOKENS, end)
+        else:
+            opens = np.ones(len(start), bool)
+        self.sizes = end - start
         self.order = np.argsort(-self.sizes, kind="stable")
-        self.first, self.classes = first[:-1][self.order], classes
+        self.first, self.classes, self.opens = start[self.order], classes, opens[self.order]
+        # Steps of each row that are counted.
+        self.own = (own_start - start)[self.order], (own_end - start)[self.order]
         # Texts that still have a token at each step.
         self.active = len(self.sizes) - np.searchsorted(np.sort(self.sizes), np.arange(self.sizes.max() if len(self.sizes) else 0), "right")
 
     def forward(self, model: dict, keep: bool = False):
         """Natural-log likelihood of each text in input order, and the scaled forward variables if kept."""
         total = np.zeros(len(self.sizes))
-        state, steps = model["start"][None, :].repeat(len(self.sizes), 0), []
+        # A part from the middle of a text can begin in any state.
+        state, steps = np.where(self.opens[:, None], model["start"], 1 / len(model["start"])), []
         for t, n in enumerate(self.active.tolist()):
             state = state[:n] if t == 0 else state[:n] @ model["move"]
             state = state * model["emit"][self.classes[self.first[:n] + t]]
@@ -85,13 +102,15 @@ class Group:
             back = np.ones_like(state)
             back[: len(later)] = later
             at = self.first[: len(state)] + t
-            emitted[at] = state * back
             weighted = model["emit"][self.classes[at]] * back / scale
+            own = (self.own[0][: len(state)] <= t) & (t < self.own[1][: len(state)])
+            own = slice(None) if own.all() else own
+            emitted[at[own]] = (state * back)[own]
             if t:
-                counts["move"] += model["move"] * (steps[t - 1][0][: len(state)].T @ weighted)
+                counts["move"] += model["move"] * (steps[t - 1][0][: len(state)][own].T @ weighted[own])
             later = weighted @ model["move"].T
             steps[t] = None
-        counts["start"] += emitted[self.first].sum(0)
+        counts["start"] += emitted[self.first[self.opens]].sum(0)
         for s in range(len(model["start"])):
             counts["emit"][:, s] += np.bincount(self.classes, emitted[:, s], len(counts["emit"]))
 
@@ -117,11 +136,7 @@ def _group(parts: list[pa.RecordBatch], part_tokens: int | None) -> tuple[pa.Arr
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     first = np.asarray(lists.offsets, np.int64)
     first = first - first[0]
-    if part_tokens:
-        pieces = -(-np.diff(first) // part_tokens)
-        within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first = np.append(np.repeat(first[:-1], pieces) + within * part_tokens, first[-1])
-    return table.column("row"), Group(first, np.asarray(lists.flatten(), np.int32))
+    return table.column("row"), Group(first, np.asarray(lists.flatten(), np.int32), part_tokens)
 
 
 def train(sequences: DataFrame, class_counts: np.ndarray, states: int = STATES, passes: int = PASSES) -> dict:

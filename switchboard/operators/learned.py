@@ -3,14 +3,15 @@
 The model is learned from call history: for each segment (department, call
 reason, UTC hour of day of the call's end) it keeps the median and a robust
 spread (interquartile range / 1.349) of the signed log of each duration (call,
-queue, handling). A call is scored by its robust z-score per duration against
-the most specific segment with at least ``min_support`` calls, falling back to
-(department, hour) and then (department). The anomaly score is the largest
+queue, handling), and the same for (department, hour), (department) and all
+calls. Each level is blended with the one above it by its number of calls, so
+small segments lean on their parents and every call gets a score. A call is
+scored by its robust z-score per duration. The anomaly score is the largest
 absolute z; a call is flagged when it exceeds ``threshold`` or its timeline is
 impossible.
 
-Learning is three grouped ``percentile_approx`` aggregations (partial per task,
-fixed memory per group); scoring is three left joins against model tables
+Learning is four ``percentile_approx`` aggregations (partial per task,
+fixed memory per group); scoring is four left joins against model tables
 whose size is bounded by departments x reasons x 24, not by the calls.
 """
 
@@ -31,6 +32,7 @@ LEVELS = (
     ("segment", ("department", "call_reason", "hour")),
     ("department_hour", ("department", "hour")),
     ("department", ("department",)),
+    ("all", ()),
 )
 
 _MIN_SCALE = 0.05
@@ -72,16 +74,23 @@ def fit(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def score(calls: DataFrame, model: DataFrame, min_support: int = 30, threshold: float = 4.0) -> DataFrame:
-    """Add ``model_level``, ``z_<name>``, ``anomaly_score`` and ``is_anomalous``."""
+    """Add ``model_level``, ``z_<name>``, ``anomaly_score`` and ``is_anomalous``.
+
+    A level with ``min_support`` calls counts as much as the levels above it
+    together. ``model_level`` is the most specific level with any calls.
+    """
     feats = with_features(calls)
     stats = [f"{p}_{k}" for k in FEATURES for p in ("median", "scale")]
     scored = feats
     for level, keys in LEVELS:
-        part = model.filter((F.col("level") == level) & (F.col("support") >= min_support)).select(
-            *keys, *[F.col(s).alias(f"{level}__{s}") for s in stats], F.lit(level).alias(f"{level}__level")
+        part = model.filter((F.col("level") == level) & (F.col("support") > 0)).select(
+            *keys, *[F.col(s).alias(f"{level}__{s}") for s in ("support", *stats)], F.lit(level).alias(f"{level}__level")
         )
-        scored = scored.join(part, list(keys), "left")
-    chosen = {s: F.coalesce(*[F.col(f"{level}__{s}") for level, _ in LEVELS]) for s in stats}
+        scored = scored.join(part, list(keys) or F.lit(True), "left")
+    chosen = {s: F.col(f"{LEVELS[-1][0]}__{s}") for s in stats}
+    for level, _ in reversed(LEVELS[:-1]):
+        weight = F.col(f"{level}__support") / (F.col(f"{level}__support") + min_support)
+        chosen = {s: F.coalesce(parent + weight * (F.col(f"{level}__{s}") - parent), parent) for s, parent in chosen.items()}
     level = F.coalesce(*[F.col(f"{lv}__level") for lv, _ in LEVELS])
     z = {k: (F.col(f"x_{k}") - chosen[f"median_{k}"]) / chosen[f"scale_{k}"] for k in FEATURES}
     out = scored.withColumns({"model_level": level, **{f"z_{k}": z[k] for k in FEATURES}})

@@ -46,20 +46,20 @@ def brute_force(history: pd.DataFrame, calls: pd.DataFrame, min_support: int) ->
     h, c = feats(history), feats(calls)
     scores = []
     for _, row in c.iterrows():
-        for _, keys in learned.LEVELS:
-            seg = h
-            for k in keys:
-                seg = seg[seg[k] == row[k]]
-            if len(seg) >= min_support:
-                break
-        else:
-            scores.append(None)
-            continue
         worst = 0.0
         for k in learned.FEATURES:
-            x = seg[f"x_{k}"].to_numpy()
-            scale = max((q(x, 0.75) - q(x, 0.25)) / 1.349, 0.05)
-            worst = max(worst, abs(row[f"x_{k}"] - q(x, 0.5)) / scale)
+            median = scale = 0.0
+            for keys in ((), ("department",), ("department", "hour"), ("department", "call_reason", "hour")):
+                seg = h
+                for key in keys:
+                    seg = seg[seg[key] == row[key]]
+                if not len(seg):
+                    break
+                x = seg[f"x_{k}"].to_numpy()
+                weight = len(seg) / (len(seg) + min_support) if keys else 1.0
+                median += weight * (q(x, 0.5) - median)
+                scale += weight * (max((q(x, 0.75) - q(x, 0.25)) / 1.349, 0.05) - scale)
+            worst = max(worst, abs(row[f"x_{k}"] - median) / scale)
         scores.append(worst)
     return scores
 
@@ -75,6 +75,17 @@ def test_scores_match_brute_force(spark):
         assert math.isclose(got[call_id], expected, rel_tol=1e-9, abs_tol=1e-9), (call_id, got[call_id], expected)
 
 
+def test_calls_of_small_and_new_departments_are_scored(spark):
+    # Invented calls: a department with five calls in the history, and one with none.
+    history, calls = made_up_calls(600, 5), made_up_calls(40, 6)
+    history.loc[:4, "department"] = "small"
+    calls["department"] = ["small", "new"] * 20
+    calls.loc[20:, "total_handling_duration"] *= 1000
+    scored = learned.score(spark.createDataFrame(calls), learned.fit(spark.createDataFrame(history))).toPandas().set_index("call_id")
+    assert len(scored) == 40 and scored["anomaly_score"].notna().all()
+    assert scored[scored.index >= 20]["is_anomalous"].all()
+
+
 def test_planted_anomalies_are_found(spark):
     history = made_up_calls(2000, 3)
     held_out = made_up_calls(200, 4)

@@ -32,6 +32,8 @@ CLASSES = 32
 PARTS = 4
 #: Words whose tokens a Python worker remembers.
 KNOWN_WORDS = 1_000_000
+_PLAIN = np.zeros(256, bool)
+_PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = True
 
 
 class WordTokens:
@@ -60,10 +62,11 @@ class WordTokens:
         """``(first, ids)``: ids ``first[i]`` to ``first[i + 1] - 1`` are those of text ``i``."""
         if len(self.slots) > KNOWN_WORDS:
             self.clear()
-        words = W.cut(texts)
+        # Special tokens are told by their case, so the tokenizer gets texts as they are.
+        words = W.cut(texts, lower=False)
         data, before = words.data, np.maximum(words.end - 2, words.start)
         last = data[words.end - 1]
-        plain = (data[before] < 128) & (data[before] >= 48) & ((data[before] < 58) | (data[before] >= 97)) & (data[before] < 123)
+        plain = _PLAIN[data[before]]
         marked = ((last == 46) | (last == 44)) & plain & (words.end - words.start > 1)
         words.end = words.end - marked
         distinct, sample, word = np.unique(words.hashes(), return_index=True, return_inverse=True)

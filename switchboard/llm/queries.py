@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.llm import decontamination, hidden_markov, license_scan, near_duplicates, packing, quality_neighbours, quality_rules, secret_scan, toxicity, url_filter
+from switchboard.llm import (
+    best_fit, decontamination, hidden_markov, license_scan, near_duplicates, packing, quality_neighbours, quality_rules, secret_scan, source_divergence, toxicity, url_filter,
+)
 from switchboard.sources.tables import read_table
 
 #: Verdicts agreed for parts of the web; the longest that fits a URL decides.
@@ -91,3 +93,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices found in documents."""
     return license_scan.license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def source_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and the terms each source prefers."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def best_fit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences of up to 4,096 tokens as possible."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = best_fit.best_fit_sequences(read_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; working arrays take about 60 times this.
 CHUNK_BYTES = 1 << 20
 
+_SPACES = [bytes([c]) for c in (32, 9, 10, 11, 12, 13)]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -130,6 +131,31 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
                 yield batch.slice(a, b - a)
 
 
+def parts(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Cut a column of texts into arrays of at most about ``size`` bytes: ``(texts, row of each)``.
+
+    Only a text longer than ``size`` is cut, at white space, so that its words
+    in a row are those of its parts in a row. A longer run without white space
+    stays whole.
+    """
+    lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
+    start = 0
+    for row in np.flatnonzero(lengths > size).tolist():
+        if start < row:
+            yield texts.slice(start, row - start), np.arange(start, row)
+        raw, at = texts[row].as_py().encode(), 0
+        while at < len(raw):
+            end = len(raw)
+            if end - at > size:
+                end = max(raw.rfind(c, at, at + size) for c in _SPACES) + 1
+                end = end or min((x for c in _SPACES if (x := raw.find(c, at + size)) >= 0), default=len(raw) - 1) + 1
+            yield pa.array([raw[at:end].decode()], pa.large_string()), np.array([row])
+            at = end
+        start = row + 1
+    if start < len(texts):
+        yield texts.slice(start), np.arange(start, len(texts))
+
+
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``size``-word shingles of each text: ``(first, hashes)``.
 

@@ -22,6 +22,14 @@ def _whole(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), "text")
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number each, in a column that no other is named like."""
+    name = "_row"
+    while name in (c.lower() for c in docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
     return quality_rules.judge(_whole(docs)).where("kept").select("_doc.*")
@@ -29,17 +37,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and those without any."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicates.near_duplicate_groups(numbered, id_column="_row")
-    extra = groups.where("_row != component_id").select("_row")
-    return numbered.join(extra, "_row", "left_anti").drop("_row")
+    numbered, row = _numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(numbered, id_column=row)
+    extra = groups.where(F.col(row) != F.col("component_id")).select(row)
+    return numbered.join(extra, row, "left_anti").drop(row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    leaks = decontamination.benchmark_leaks(numbered, read_table(spark, tables_dir, "benchmark"), id_column="_row")
-    return numbered.join(leaks.select("_row").distinct(), "_row", "left_anti").drop("_row")
+    numbered, row = _numbered(docs)
+    leaks = decontamination.benchmark_leaks(numbered, read_table(spark, tables_dir, "benchmark"), id_column=row)
+    return numbered.join(leaks.select(row).distinct(), row, "left_anti").drop(row)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

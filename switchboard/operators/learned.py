@@ -86,7 +86,12 @@ def score(calls: DataFrame, model: DataFrame, min_support: int = 30, threshold:
         part = model.filter((F.col("level") == level) & (F.col("support") > 0)).select(
             *keys, *[F.col(s).alias(f"{level}__{s}") for s in ("support", *stats)], F.lit(level).alias(f"{level}__level")
         )
-        scored = scored.join(part, list(keys) or F.lit(True), "left")
+        if keys:
+            scored = scored.join(part, list(keys), "left")
+        else:
+            # One row at most, so its values need no join.
+            row = part.first()
+            scored = scored.withColumns({f.name: F.lit(row and row[f.name]).cast(f.dataType) for f in part.schema})
     chosen = {s: F.col(f"{LEVELS[-1][0]}__{s}") for s in stats}
     for level, _ in reversed(LEVELS[:-1]):
         weight = F.col(f"{level}__support") / (F.col(f"{level}__support") + min_support)

@@ -109,3 +109,12 @@ SELECT topic, kafka_partition, kafka_offset, call_id,
   (floor(epoch_ms(kafka_ts) / 10000)::BIGINT - r.i) * 10000 AS period_start_time,
   (floor(epoch_ms(kafka_ts) / 10000)::BIGINT - r.i) * 10000 + 60000 AS period_end_time
 FROM v CROSS JOIN range(6) AS r(i) WHERE reason IS NULL"""
+
+CALL_HISTORY_MERGE_SQL = f"""
+WITH {VERDICTS_CTE},
+records AS (
+  SELECT {", ".join(_FIELDS)}, arrival_time FROM call_archive
+  UNION ALL
+  SELECT {", ".join(_FIELDS)}, kafka_ts FROM v WHERE reason IS NULL
+)
+SELECT {", ".join(_FIELDS)}, min(arrival_time) AS arrival_time FROM records GROUP BY ALL"""

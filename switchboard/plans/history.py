@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from switchboard.functions.messages import CALL_FIELDS
 from switchboard.functions.times import time_millis, utc_day
-from switchboard.operators import enrich, messages, metrics, reasons, windows
+from switchboard.operators import enrich, load, messages, metrics, panes, reasons, recovery, windows
 from switchboard.operators.repeats import with_repeat_counter
 from switchboard.session import job_dir
 from switchboard.sources.tables import read_table
@@ -86,8 +87,8 @@ def window_metrics(spark: SparkSession, tables_dir: str, min_calls: int = 5) ->
 
 def ten_minute_window_metrics(spark: SparkSession, tables_dir: str, min_calls: int = 5) -> DataFrame:
     """The seven metrics over 10-minute windows sliding by 10 s, the documented window length."""
-    out = _window_metrics(windowed_history(spark, tables_dir, 600, 10), min_calls)
-    return out.select(*windows.period_bounds(), *metrics.METRIC_COLUMNS)
+    calls = enriched_history(spark, tables_dir).withColumn(panes.PANE, panes.pane_start(F.col("end_ms")))
+    return panes.window_metrics(metrics.call_totals(calls, [panes.PANE, "customer_id"]), min_calls, 600, 10)
 
 
 def window_metrics_by_department(spark: SparkSession, tables_dir: str, min_calls: int = 5) -> DataFrame:
@@ -363,3 +364,19 @@ def approx_frequent_reasons(spark: SparkSession, tables_dir: str, min_share: flo
     with_day = counts.withColumn("calls", F.sum("approx_count").over(Window.partitionBy("day")))
     frequent = with_day.filter(F.col("approx_count") >= F.lit(min_share) * F.col("calls"))
     return frequent.select("day", "call_reason", F.col("calls").cast("bigint"), "approx_count")
+
+
+def _distinct_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable calls with their instants; rows equal in all call fields are one call."""
+    return enrich.usable_calls(read_table(spark, tables_dir, "call_archive").select(*CALL_FIELDS).distinct())
+
+
+def dropped_call_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each disconnected call with the time until an agent next served its customer."""
+    found = recovery.served_after(_distinct_calls(spark, tables_dir))
+    return found.select("call_id", "customer_id", "department", "call_end_time", "served_after_ms")
+
+
+def department_load(spark: SparkSession, tables_dir: str, slot_s: int = 600) -> DataFrame:
+    """Most calls waiting and handled at once, and the time spent so, per department and slot."""
+    return load.department_load(_distinct_calls(spark, tables_dir), slot_s)

@@ -358,3 +358,43 @@ SELECT CAST(NULL AS VARCHAR) AS key,
   to_json({{'period_start_time': period_start_time, 'period_end_time': period_end_time,
     'call_reason': call_reason, 'total_calls': total_calls, 'rank': rank}})::VARCHAR AS value
 FROM ({TOP_CALL_REASONS_SQL}) t"""
+
+# Usable calls with all instants, equal rows once.
+_DISTINCT_CALLS_CTE = USABLE_CALLS_CTE.replace(
+    "FROM call_archive", "FROM (SELECT DISTINCT * EXCLUDE (arrival_time) FROM call_archive)"
+).replace("department, end_ms,", "department, end_ms, queue_start_ms, queue_end_ms, handling_start_ms, handling_end_ms,")
+
+DROPPED_CALL_RECOVERY_SQL = f"""
+WITH {_DISTINCT_CALLS_CTE}
+SELECT d.call_id, d.customer_id, d.department, d.call_end_time, min(s.handling_start_ms) - any_value(d.end_ms) AS served_after_ms
+FROM (SELECT *, row_number() OVER () AS n FROM usable WHERE call_disconnected = 1) d
+LEFT JOIN usable s ON s.customer_id = d.customer_id AND s.call_disconnected = 0 AND s.handling_start_ms >= d.end_ms
+GROUP BY d.n, d.call_id, d.customer_id, d.department, d.call_end_time"""
+
+DEPARTMENT_LOAD_SQL = f"""
+WITH {_DISTINCT_CALLS_CTE},
+spans AS (
+  SELECT department, 'w' AS kind, queue_start_ms AS s, queue_end_ms AS e FROM usable WHERE queue_end_ms > queue_start_ms
+  UNION ALL
+  SELECT department, 'h', handling_start_ms, handling_end_ms FROM usable WHERE handling_end_ms > handling_start_ms
+),
+cut AS (
+  SELECT *, 600000 * unnest(range(s // 600000, (e - 1) // 600000 + 1)) AS slot_start FROM spans
+),
+levels AS (
+  SELECT a.department, a.kind, a.slot_start, greatest(a.s, a.slot_start) AS at, count(*) AS n
+  FROM (SELECT DISTINCT department, kind, slot_start, greatest(s, slot_start) AS s FROM cut) a
+  JOIN spans b ON a.department = b.department AND a.kind = b.kind AND b.s <= greatest(a.s, a.slot_start) AND b.e > greatest(a.s, a.slot_start)
+  GROUP BY ALL
+),
+peaks AS (
+  SELECT department, slot_start, coalesce(max(n) FILTER (kind = 'w'), 0) AS peak_waiting, coalesce(max(n) FILTER (kind = 'h'), 0) AS peak_handling
+  FROM levels GROUP BY ALL
+),
+times AS (
+  SELECT department, slot_start,
+    coalesce(sum(least(e, slot_start + 600000) - greatest(s, slot_start)) FILTER (kind = 'w'), 0)::BIGINT AS waiting_ms,
+    coalesce(sum(least(e, slot_start + 600000) - greatest(s, slot_start)) FILTER (kind = 'h'), 0)::BIGINT AS handling_ms
+  FROM cut GROUP BY ALL
+)
+SELECT * FROM peaks JOIN times USING (department, slot_start)"""

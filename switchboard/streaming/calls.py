@@ -11,14 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from switchboard.functions.messages import CALL_FIELDS
 from switchboard.operators import decode, enrich
 from switchboard.operators.decode import DEFAULT_TOPICS, POSITION
-from switchboard.streaming import runner, sinks
+from switchboard.streaming import sinks
+from switchboard.streaming.seen import first_deliveries
 from switchboard.streaming.sources import Kafka, kafka_messages, landed_messages
 
-#: How far behind the newest message another may arrive and still count. It bounds
-#: the state of de-duplication and windows; results don't wait for it. It must
-#: exceed the longest outage of a site or a lagging partition of the bus.
-ARRIVAL_HORIZON = "30 days"
-
 # Output topics of the application: enriched calls, window metrics, ranked reasons.
 OUTPUT_TOPICS = ("call_enriched", "call_metrics", "top_5_call_reason")
 
@@ -39,17 +35,13 @@ def verdict_stream(
     spark: SparkSession,
     tables_dir: str | None,
     topics: Sequence[str] | None = DEFAULT_TOPICS,
-    lateness: str = ARRIVAL_HORIZON,
     keep: Sequence[str] = (),
     bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame:
-    """One verdict per position. Copies of a position share their arrival time,
-    so de-duplication state is keyed with it (keys only) and dropped once the
-    watermark (arrival time minus ``lateness``) passes. Messages are
+    """One verdict per position, however late it arrives. Messages are
     de-duplicated before parsing, so the JSON work runs after that shuffle on
     all its tasks."""
-    msgs = message_stream(spark, tables_dir, topics, bootstrap_servers).withWatermark("kafka_ts", lateness)
-    unique = msgs.dropDuplicates([*POSITION, "kafka_ts"])
+    unique = first_deliveries(message_stream(spark, tables_dir, topics, bootstrap_servers))
     return decode.message_verdicts(unique, topics=None, keep=keep, dedupe=False)
 
 
@@ -82,7 +74,6 @@ def start_decoded_landing(
     tables_dir: str | None,
     out_dir: str,
     topics: Sequence[str] | None = DEFAULT_TOPICS,
-    lateness: str = ARRIVAL_HORIZON,
     trigger: str | None = None,
     bootstrap_servers: str | Kafka | None = None,
 ) -> StreamingQuery:
@@ -91,7 +82,7 @@ def start_decoded_landing(
     quarantine: reason and raw text). Spark's file sink commits each
     micro-batch exactly once, and downstream streams read only committed files.
     """
-    verdicts = verdict_stream(spark, tables_dir, topics, lateness, keep=("value",), bootstrap_servers=bootstrap_servers)
+    verdicts = verdict_stream(spark, tables_dir, topics, keep=("value",), bootstrap_servers=bootstrap_servers)
     rejected = F.col("reason").isNotNull()
     landed = verdicts.select(
         *POSITION, "kafka_ts", "reason", *CALL_FIELDS,
@@ -108,15 +99,11 @@ def start_decoded_landing(
     )
 
 
-def decoded_stream(
-    spark: SparkSession, out_dir: str, lateness: str | None = ARRIVAL_HORIZON, valid_only: bool = True
-) -> DataFrame:
-    """The decoded landing read back as a stream, watermarked on arrival time unless ``lateness`` is None.
+def decoded_stream(spark: SparkSession, out_dir: str, valid_only: bool = True) -> DataFrame:
+    """The decoded landing read back as a stream.
 
     Valid calls are told by their null ``reason``, not by the partition column:
     a stream that starts before the first file lands knows no partitions.
     """
     stream = spark.readStream.schema(DECODED_SCHEMA).parquet(f"{out_dir}/decoded")
-    if valid_only:
-        stream = stream.filter(F.col("reason").isNull())
-    return stream if lateness is None else stream.withWatermark("kafka_ts", lateness)
+    return stream.filter(F.col("reason").isNull()) if valid_only else stream

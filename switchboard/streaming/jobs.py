@@ -20,23 +20,23 @@ Windows are by arrival time on the bus, 60 s sliding by 10 s unless stated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.messages import CALL_FIELDS, REJECT_REASONS
-from switchboard.operators import anomalies, decode, enrich, messages, products
+from switchboard.operators import anomalies, decode, enrich, messages, panes, products
 from switchboard.operators.decode import DEFAULT_TOPICS, POSITION
 from switchboard.operators.metrics import METRIC_COLUMNS, SUMMED
-from switchboard.operators.serving import DASHBOARD_COLUMNS
+from switchboard.operators.serving import DASHBOARD_COLUMNS, dashboard_rows
 from switchboard.operators.windows import PERIOD, sliding_window, with_period_bounds
 from switchboard.session import job_dir
+from switchboard.sources.keyed import KeyedTable
 from switchboard.sources.tables import read_table
-from switchboard.streaming import runner, sinks, windowed
+from switchboard.streaming import repeats, runner, sinks, windowed
 from switchboard.streaming.calls import (
-    ARRIVAL_HORIZON,
     OUTPUT_TOPICS,
     decoded_stream,
     enriched_stream,
@@ -46,6 +46,7 @@ from switchboard.streaming.calls import (
     write_quarantine,
 )
 from switchboard.streaming.runner import Running
+from switchboard.streaming.seen import first_deliveries
 from switchboard.streaming.sources import Kafka
 
 Topics = Sequence[str]
@@ -64,12 +65,11 @@ def read_published(spark: SparkSession, out_dir: str, topic: str) -> DataFrame:
 
 def call_message_landing(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """Land every message of the subscribed topics once per position, bytes as delivered."""
     out_dir = out_dir or job_dir(spark, "call_message_landing")
-    msgs = message_stream(spark, tables_dir, topics, bootstrap_servers).withWatermark("kafka_ts", lateness)
-    landed = msgs.dropDuplicates([*POSITION, "kafka_ts"]).select(
+    landed = first_deliveries(message_stream(spark, tables_dir, topics, bootstrap_servers)).select(
         *POSITION, "msg_key", "value", F.col("kafka_ts").alias("arrival_time")
     )
     q = runner.start(landed, f"{out_dir}/checkpoints/landing", sink_path=f"{out_dir}/table", trigger=trigger)
@@ -78,11 +78,11 @@ def call_message_landing(
 
 def call_decode_quarantine(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """Valid decoded calls to ``out_dir/calls`` and rejects with reasons to ``out_dir/quarantine``."""
     out_dir = out_dir or job_dir(spark, "call_decode_quarantine")
-    verdicts = verdict_stream(spark, tables_dir, topics, lateness, keep=("value",), bootstrap_servers=bootstrap_servers)
+    verdicts = verdict_stream(spark, tables_dir, topics, keep=("value",), bootstrap_servers=bootstrap_servers)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
@@ -97,16 +97,19 @@ def call_decode_quarantine(
     )
 
 
-def _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
-                    transform=None, publish_topic: str | None = OUTPUT_TOPICS[0], publish_servers=None, name="enriched"):
-    verdicts = verdict_stream(spark, tables_dir, topics, lateness, keep=("value",), bootstrap_servers=bootstrap_servers)
+def _enriched_query(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, transform=None,
+                    publish_topic: str | None = OUTPUT_TOPICS[0], publish_servers=None, name="enriched", write=None):
+    verdicts = verdict_stream(spark, tables_dir, topics, keep=("value",), bootstrap_servers=bootstrap_servers)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         calls = enriched_stream(batch)
         if transform is not None:
             calls = transform(calls)
-        sinks.write_epoch(calls, f"{out_dir}/{name}", epoch_id)
+        if write is not None:
+            write(calls, epoch_id)
+        else:
+            sinks.write_epoch(calls, f"{out_dir}/{name}", epoch_id)
         if publish_topic:
             written = spark.read.parquet(f"{out_dir}/{name}/{sinks.EPOCH}={epoch_id}")
             sinks.publish(messages.enriched_messages(written), publish_topic, epoch_id,
@@ -119,12 +122,12 @@ def _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, boots
 
 def enriched_call_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     publish_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """Decode and enrich each call and publish it to ``call_enriched`` keyed by call id."""
     out_dir = out_dir or job_dir(spark, "enriched_call_stream")
-    q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
+    q = _enriched_query(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers,
                         publish_servers=publish_servers)
     key = F.col("call_id").cast("string").alias("key")
     return runner.result(
@@ -132,37 +135,41 @@ def enriched_call_stream(
     )
 
 
+#: Call ids in one part of the table of calls. Ids are issued in a row, so new calls touch few parts.
+CALLS_PER_PART = 100_000
+
+
 def enriched_call_upsert(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """One row per call id, the latest delivered message winning.
 
-    Each micro-batch writes its own winner per call id; the table is their
-    merge: per call id the row with the greatest (arrival time, topic,
-    partition, offset) across batches, so a late batch holding an older
-    message never overrides a newer one.
+    Each micro-batch is merged into the table ``out_dir/calls`` by call id. The row
+    with the greatest (arrival time, topic, partition, offset) stays, so an older
+    message that comes late never replaces a newer one.
     """
     out_dir = out_dir or job_dir(spark, "enriched_call_upsert")
+    table = KeyedTable(spark, f"{out_dir}/calls", F.floor(F.col("call_id") / CALLS_PER_PART))
     order = F.struct("arrival_time", *POSITION)
     cols = [*enrich.ENRICHED_COLUMNS, "arrival_time", *POSITION]
 
-    def batch_winners(calls: DataFrame) -> DataFrame:
-        best = calls.groupBy("call_id").agg(F.max_by(F.struct(*cols), order).alias("w"))
-        return best.select("w.*")
+    def newest(calls: DataFrame) -> DataFrame:
+        return calls.groupBy("call_id").agg(F.max_by(F.struct(*cols), order).alias("w")).select("w.*")
 
-    q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
-                        transform=batch_winners, publish_topic=None, name="upserts")
+    def merge(calls: DataFrame, epoch_id: int) -> None:
+        if epoch_id == sinks.BEFORE_FIRST:
+            table.create(calls.select(*cols))
+        else:
+            table.change(calls.select(*cols), lambda old, new: newest(old.unionByName(new)), epoch_id)
 
-    def merged() -> DataFrame:
-        return batch_winners(sinks.read_epochs(spark, f"{out_dir}/upserts")).select(*enrich.ENRICHED_COLUMNS, "arrival_time")
-
-    return runner.result(trigger, [q], merged)
+    q = _enriched_query(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, publish_topic=None, write=merge)
+    return runner.result(trigger, [q], lambda: table.read().select(*enrich.ENRICHED_COLUMNS, "arrival_time"))
 
 
 def product_join_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """Enriched calls with product attributes from the product file (left join on the exact code).
 
@@ -171,31 +178,39 @@ def product_join_stream(
     table. A restart on the same ``out_dir`` uses the same table.
     """
     out_dir = out_dir or job_dir(spark, "product_join_stream")
-    products.latest_products(read_table(spark, tables_dir, "products")).write.mode("ignore").parquet(f"{out_dir}/products")
-    latest = spark.read.parquet(f"{out_dir}/products")
-    q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
+    latest = _table_of_first_start(spark, f"{out_dir}/products", lambda: products.latest_products(read_table(spark, tables_dir, "products")))
+    q = _enriched_query(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers,
                         transform=lambda calls: products.join_products(calls, latest),
                         publish_topic=None, name="joined")
     cols = (*enrich.ENRICHED_COLUMNS, *products.PRODUCT_ATTRIBUTES)
     return runner.result(trigger, [q], lambda: sinks.read_epochs(spark, f"{out_dir}/joined").select(*cols))
 
 
+def _table_of_first_start(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """A table made when a stream first starts and reused by restarts, unless the first start didn't finish it."""
+    table = KeyedTable(spark, path, F.lit(0))
+    if table.version() is None:
+        made = make().persist()
+        table.change(made, lambda old, new: new)
+        made.unpersist()
+    return table.read()
+
+
 def _baseline_table(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """The department baseline, built from the call history when the stream first starts and reused by restarts."""
-    history = enrich.enrich_calls(enrich.usable_calls(read_table(spark, tables_dir, "call_archive")), carry=())
-    anomalies.department_baseline(history).write.mode("ignore").parquet(f"{out_dir}/baseline")
-    return spark.read.parquet(f"{out_dir}/baseline")
+    """The department baseline of the call history, built when the stream first starts."""
+    history = lambda: enrich.enrich_calls(enrich.usable_calls(read_table(spark, tables_dir, "call_archive")), carry=())
+    return _table_of_first_start(spark, f"{out_dir}/baseline", lambda: anomalies.department_baseline(history()))
 
 
 def anomaly_flag_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     z: float = 3.0,
 ) -> DataFrame | Running:
     """Arriving calls flagged for an impossible timeline or an unusually long duration."""
     out_dir = out_dir or job_dir(spark, "anomaly_flag_stream")
     baseline = _baseline_table(spark, tables_dir, out_dir)
-    q = _enriched_query(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers,
+    q = _enriched_query(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers,
                         transform=lambda calls: anomalies.flag_anomalies(calls, baseline, z),
                         publish_topic=None, name="flagged")
     return runner.result(
@@ -205,25 +220,24 @@ def anomaly_flag_stream(
 
 # Windowed aggregates of arriving calls.
 
-def _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers):
+def _decode_first(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers):
     """Start the decoded landing; with the default trigger, run it to the end of input first."""
-    landing = start_decoded_landing(spark, tables_dir, out_dir, topics, lateness, trigger, bootstrap_servers)
+    landing = start_decoded_landing(spark, tables_dir, out_dir, topics, trigger, bootstrap_servers)
     if trigger is None:
         runner.finish(landing)
     return landing
 
 
-def _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, keys,
-                read, size_s=60, slide_s=10, derive=None, send=None, transform=None):
-    """Decode once into the landing (valid calls and quarantine), then keep
-    windowed state over the landed valid calls. ``read`` gives the job's table."""
-    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
-    calls = enriched_stream(decoded_stream(spark, out_dir, lateness))
+def _window_job(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, keys, derive, columns,
+                size_s=60, slide_s=10, send=None, transform=None):
+    """Decode once into the landing (valid calls and quarantine), then keep the
+    results of windows over the landed valid calls. ``columns`` are those of the job's table."""
+    landing = _decode_first(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers)
+    calls = enriched_stream(decoded_stream(spark, out_dir))
     if transform is not None:
         calls = transform(calls)
-    state = windowed.windowed_state(calls, keys, windowed.call_sums(), size_s, slide_s)
-    window_q = windowed.run_windowed(spark, state, keys, out_dir, derive, send, trigger)
-    result = runner.result(trigger, [landing, window_q], read)
+    window_q = windowed.run_windowed(spark, calls, keys, windowed.call_sums(), derive, out_dir, size_s, slide_s, send, trigger)
+    result = runner.result(trigger, [landing, window_q], lambda: windowed.results(spark, out_dir).read().select(*columns))
     if trigger is None and send is not None:
         windowed.send_unfinished(spark, out_dir, send)
     return result
@@ -235,15 +249,14 @@ def _publisher(encode, topic, out_dir, publish_servers):
 
 def window_metrics_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     publish_servers: str | Kafka | None = None, size_s: int = 60, slide_s: int = 10, min_calls: int = 5,
 ) -> DataFrame | Running:
     """The seven metrics of every sliding window of arriving calls, published to ``call_metrics``."""
     out_dir = out_dir or job_dir(spark, f"window_metrics_stream_{size_s}s")
     return _window_job(
-        spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id"],
-        lambda: windowed.current_results(spark, out_dir).select(*PERIOD, *METRIC_COLUMNS), size_s, slide_s,
-        derive=lambda cur: windowed.metrics_from_customers(cur, min_calls),
+        spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, ["customer_id"],
+        lambda sums: panes.window_metrics(sums, min_calls, size_s, slide_s), (*PERIOD, *METRIC_COLUMNS), size_s, slide_s,
         send=_publisher(messages.metrics_messages, OUTPUT_TOPICS[1], out_dir, publish_servers),
     )
 
@@ -255,66 +268,68 @@ def ten_minute_metrics_stream(spark: SparkSession, tables_dir: str, **options) -
 
 def top_reason_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     publish_servers: str | Kafka | None = None, k: int = 5,
 ) -> DataFrame | Running:
     """The k most frequent reasons of every sliding window, one message per ranked reason."""
     out_dir = out_dir or job_dir(spark, "top_reason_stream")
     return _window_job(
-        spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["call_reason"],
-        lambda: windowed.current_results(spark, out_dir).select(*PERIOD, "call_reason", "total_calls", "rank"),
-        derive=lambda cur: windowed.top_from_reasons(cur, k),
+        spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, ["call_reason"],
+        lambda sums: windowed.top_from_reasons(panes.window_totals(sums, ["call_reason"]), k), (*PERIOD, "call_reason", "total_calls", "rank"),
         send=_publisher(messages.top_reason_messages, OUTPUT_TOPICS[2], out_dir, publish_servers),
     )
 
 
 def dashboard_feed_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     k: int = 5, min_calls: int = 5,
 ) -> DataFrame | Running:
-    """The dashboard table, per window and rank, kept current while the stream runs."""
+    """The dashboard table, per window and rank, kept current while the stream runs.
+
+    :func:`read_dashboard` reads it from any session.
+    """
     out_dir = out_dir or job_dir(spark, "dashboard_feed_stream")
 
-    def derive(cur: DataFrame) -> DataFrame:
-        from switchboard.operators.serving import dashboard_rows
+    def derive(sums: DataFrame) -> DataFrame:
+        ranked = windowed.top_from_reasons(panes.window_totals(sums, ["call_reason"]), k)
+        return dashboard_rows(windowed.averages(panes.window_metrics(sums, min_calls)), ranked)
 
-        m = windowed.averages(windowed.metrics_from_customers(cur, min_calls))
-        return dashboard_rows(m, windowed.top_from_reasons(cur, k))
+    return _window_job(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, ["customer_id", "call_reason"], derive, DASHBOARD_COLUMNS)
 
-    return _window_job(
-        spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id", "call_reason"],
-        lambda: windowed.current_results(spark, out_dir).select(*DASHBOARD_COLUMNS), derive=derive,
-    )
+
+def read_dashboard(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current rows of the dashboard table under ``out_dir``, also while a stream writes it."""
+    return windowed.results(spark, out_dir).read().select(*DASHBOARD_COLUMNS)
 
 
 def repeat_customers_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     min_calls: int = 5,
 ) -> DataFrame | Running:
     """Per sliding window and customer: totals, and whether the customer is a repeat caller."""
     out_dir = out_dir or job_dir(spark, "repeat_customers_stream")
     cols = (*PERIOD, "customer_id", *SUMMED, "call_disconnected", "total_calls",
             (F.col("total_calls") >= min_calls).cast("int").alias("indRepeatCustomers"))
-    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["customer_id"],
-                       lambda: windowed.current_changes(spark, out_dir, ["customer_id"]).select(*cols))
+    return _window_job(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, ["customer_id"],
+                       lambda sums: panes.window_totals(sums, ["customer_id"]), cols)
 
 
 def reason_counts_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """Calls per sliding window and exact call reason."""
     out_dir = out_dir or job_dir(spark, "reason_counts_stream")
     cols = (*PERIOD, "call_reason", "total_calls")
-    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, ["call_reason"],
-                       lambda: windowed.current_changes(spark, out_dir, ["call_reason"]).select(*cols))
+    return _window_job(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, ["call_reason"],
+                       lambda sums: panes.window_totals(sums, ["call_reason"]), cols)
 
 
 def window_averages_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     publish_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """Mean call, queue and handling duration per sliding window, one message per window."""
@@ -323,44 +338,43 @@ def window_averages_stream(
 
     def encode(rows: DataFrame) -> DataFrame:
         body = F.to_json(F.struct(*cols))
-        return windowed.averages(rows).select(F.lit(None).cast("string").alias("key"), body.alias("value"))
+        return rows.select(F.lit(None).cast("string").alias("key"), body.alias("value"))
 
-    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, [],
-                       lambda: windowed.averages(windowed.current_changes(spark, out_dir, [])).select(*cols),
+    return _window_job(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, [],
+                       lambda sums: windowed.averages(panes.window_totals(sums)), cols,
                        send=_publisher(encode, "call_window_averages", out_dir, publish_servers))
 
 
 def window_anomaly_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     z: float = 3.0,
 ) -> DataFrame | Running:
     """Anomalous calls per sliding window, scored against a baseline built from history first."""
     out_dir = out_dir or job_dir(spark, "window_anomaly_stream")
     baseline = _baseline_table(spark, tables_dir, out_dir)
     cols = (*PERIOD, "total_calls", "total_anamolus_calls")
-    return _window_job(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers, [],
-                       lambda: windowed.current_changes(spark, out_dir, []).select(*cols),
+    return _window_job(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers, [],
+                       panes.window_totals, cols,
                        transform=lambda calls: anomalies.flag_anomalies(calls, baseline, z))
 
 
 def reject_monitor_stream(
     spark: SparkSession, tables_dir: str, topics: Topics | None = None, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
 ) -> DataFrame | Running:
     """Rejected messages per topic, minute of arrival and reason, beside all messages of that minute."""
     out_dir = out_dir or job_dir(spark, "reject_monitor_stream")
-    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
-    verdicts = decoded_stream(spark, out_dir, lateness, valid_only=False)
+    landing = _decode_first(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers)
+    verdicts = decoded_stream(spark, out_dir, valid_only=False)
     counts = [F.count(F.lit(1)).alias("messages")]
     counts += [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
-    state = verdicts.groupBy(sliding_window(F.col("kafka_ts"), 60, 60).alias("window"), "topic").agg(*counts)
-    q = windowed.run_windowed(spark, state, ["topic"], out_dir, trigger=trigger)
+    q = windowed.run_windowed(spark, verdicts, ["topic"], counts, lambda sums: panes.window_totals(sums, ["topic"], 60, 60),
+                              out_dir, 60, 60, trigger=trigger, time_col="kafka_ts")
     per_reason = F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejects")) for r in REJECT_REASONS]))
 
     def read() -> DataFrame:
-        cur = windowed.current_changes(spark, out_dir, ["topic"])
-        rows = cur.select("topic", F.timestamp_millis("period_start_time").alias("minute_start"), "messages",
+        rows = windowed.results(spark, out_dir).read().select("topic", F.timestamp_millis("period_start_time").alias("minute_start"), "messages",
                           per_reason.alias("r"))
         return rows.filter(F.col("r.rejects") > 0).select(
             "topic", "minute_start", F.col("r.reason").alias("reason"), F.col("r.rejects").alias("rejects"), "messages"
@@ -385,8 +399,8 @@ def event_time_metrics_stream(
     watermark, which would close windows that on-time calls still belong to.
     """
     out_dir = out_dir or job_dir(spark, "event_time_metrics_stream")
-    landing = _decode_first(spark, tables_dir, topics, out_dir, ARRIVAL_HORIZON, trigger, bootstrap_servers)
-    calls = enriched_stream(decoded_stream(spark, out_dir, lateness=None))
+    landing = _decode_first(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers)
+    calls = enriched_stream(decoded_stream(spark, out_dir))
     calls = calls.withColumn("event_time", F.timestamp_millis("end_ms"))
     possible = F.col("event_time") <= F.col("arrival_time")
     calls = calls.filter(possible).withWatermark("event_time", lateness).unionByName(calls.filter(~possible))
@@ -405,7 +419,7 @@ def event_time_metrics_stream(
 
 def call_analytics_app(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
     publish_servers: str | Kafka | None = None, k: int = 5, min_calls: int = 5,
 ) -> DataFrame | Running:
     """The whole application: one call stream feeding three topics.
@@ -415,7 +429,7 @@ def call_analytics_app(
     reason of each window. Returns the messages published, with their topic.
     """
     out_dir = out_dir or job_dir(spark, "call_analytics_app")
-    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
+    landing = _decode_first(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers)
     enriched_path = f"{out_dir}/enriched"
 
     def publish_enriched(batch: DataFrame, epoch_id: int) -> None:
@@ -424,17 +438,15 @@ def call_analytics_app(
         sinks.publish(messages.enriched_messages(written), OUTPUT_TOPICS[0], epoch_id,
                       publish_servers, _messages_dir(out_dir))
 
-    enriched_q = runner.start(enriched_stream(decoded_stream(spark, out_dir, lateness)),
+    enriched_q = runner.start(enriched_stream(decoded_stream(spark, out_dir)),
                               f"{out_dir}/checkpoints/enriched", each_batch=publish_enriched, trigger=trigger)
     keys = ["customer_id", "call_reason"]
-    state = windowed.windowed_state(enriched_stream(decoded_stream(spark, out_dir, lateness)), keys,
-                                    windowed.call_sums(), 60, 10)
     metrics_pub = _publisher(messages.metrics_messages, OUTPUT_TOPICS[1], out_dir, publish_servers)
     top_pub = _publisher(messages.top_reason_messages, OUTPUT_TOPICS[2], out_dir, publish_servers)
 
-    def derive(cur: DataFrame) -> DataFrame:
-        m = windowed.metrics_from_customers(cur, min_calls)
-        t = windowed.top_from_reasons(cur, k)
+    def derive(sums: DataFrame) -> DataFrame:
+        m = panes.window_metrics(sums, min_calls)
+        t = windowed.top_from_reasons(panes.window_totals(sums, ["call_reason"]), k)
         packed_m = m.select(*PERIOD, F.struct(*METRIC_COLUMNS).alias("metrics"), F.lit(None).alias("top"))
         packed_t = t.select(*PERIOD, F.lit(None).alias("metrics"), F.struct("call_reason", "total_calls", "rank").alias("top"))
         return packed_m.unionByName(packed_t)
@@ -443,7 +455,8 @@ def call_analytics_app(
         metrics_pub(rows.filter(F.col("metrics").isNotNull()).select(*PERIOD, "metrics.*"), number)
         top_pub(rows.filter(F.col("top").isNotNull()).select(*PERIOD, "top.*"), number)
 
-    window_q = windowed.run_windowed(spark, state, keys, out_dir, derive, send, trigger)
+    window_q = windowed.run_windowed(spark, enriched_stream(decoded_stream(spark, out_dir)), keys, windowed.call_sums(), derive, out_dir,
+                                     send=send, trigger=trigger)
     if trigger is None:
         runner.finish(enriched_q, window_q)
         windowed.send_unfinished(spark, out_dir, send)
@@ -459,19 +472,26 @@ def call_analytics_app(
 
 def repeat_counter_stream(
     spark: SparkSession, tables_dir: str, topics: Topics = DEFAULT_TOPICS, out_dir: str | None = None,
-    lateness: str = ARRIVAL_HORIZON, trigger: str | None = None, bootstrap_servers: str | Kafka | None = None,
-    lookback_s: float = 60, retention_s: float = 48 * 3600,
+    trigger: str | None = None, bootstrap_servers: str | Kafka | None = None, lookback_s: float = 60,
 ) -> DataFrame | Running:
     """Each arriving call with the count of the customer's calls that ended in the
     preceding ``lookback_s`` seconds and had already arrived."""
-    from switchboard.streaming.repeats import with_stream_repeat_counter
-
     out_dir = out_dir or job_dir(spark, "repeat_counter_stream")
-    landing = _decode_first(spark, tables_dir, topics, out_dir, lateness, trigger, bootstrap_servers)
-    counted = with_stream_repeat_counter(enriched_stream(decoded_stream(spark, out_dir, lateness)), lookback_s, retention_s)
-    path = f"{out_dir}/counted"
-    q = runner.start(counted, f"{out_dir}/checkpoints/counter",
-                     each_batch=lambda b, e: sinks.write_epoch(b, path, e), trigger=trigger)
+    lookback_ms, path = round(lookback_s * 1000), f"{out_dir}/counted"
+    ends = repeats.ends_table(spark, f"{out_dir}/ends", lookback_ms)
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        calls = batch.withColumn("arrival_us", F.unix_micros("arrival_time")).persist()
+        new = calls.select(*repeats.SOURCE)
+        ends.create(new)
+        buckets = {b + shift for (b,) in new.select(ends.part).distinct().collect() for shift in (-1, 0)}
+        sinks.write_epoch(repeats.with_repeat_counter(calls, ends.read_before(epoch_id, buckets), lookback_ms), path, epoch_id)
+        if epoch_id != sinks.BEFORE_FIRST:
+            ends.change(new, DataFrame.unionByName, epoch_id)
+        calls.unpersist()
+
+    landing = _decode_first(spark, tables_dir, topics, out_dir, trigger, bootstrap_servers)
+    q = runner.start(enriched_stream(decoded_stream(spark, out_dir)), f"{out_dir}/checkpoints/counter", each_batch=each_batch, trigger=trigger)
     return runner.result(
         trigger, [landing, q], lambda: sinks.read_epochs(spark, path).select(*enrich.ENRICHED_COLUMNS)
     )

@@ -1,4 +1,4 @@
-"""Repeat-call counter on a stream, with state kept across micro-batches.
+"""Repeat-call counter for calls that arrive in micro-batches.
 
 For a call ending at t, count the same customer's calls ending in
 [t - lookback, t) that arrived before it: an earlier arrival time, or the same
@@ -6,161 +6,82 @@ arrival time and an earlier (topic, partition, offset). A call is counted once,
 when it is processed; its count covers the calls processed before it or in the
 same micro-batch.
 
-Time is cut into buckets at least one lookback long (``bucket_s``). A call in
-bucket b can only be preceded, within the lookback, by calls in buckets b - 1
-and b, so each call is stored in its own bucket and, as a source only, in the
-next one. State is keyed
-by (bucket, customer salt): the customers are spread over ``salts`` hash
-groups, which keeps the number of groups (and so the per-group cost of the
-Python state function) low, while the busiest customer is still split by time.
-Inside a group the counting is vectorised: sources are sorted by (customer, end
-time) and each call looks up its customer's lookback range by binary search.
-
-A bucket's state is dropped once the watermark on arrival time passes the
-bucket's end plus ``retention``; a call arriving later than that after it ended
-is counted against what is still kept.
+The ends of all calls are kept in a table, in parts by end time, so a call finds its
+predecessors however late it arrives. Time is cut into buckets, and customers are
+spread over as many groups as the cluster has cores; the busiest customer is split by
+time. In a group, calls are sorted once and all counts are taken together.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from switchboard.operators.decode import POSITION
 from switchboard.operators.enrich import ENRICHED_COLUMNS
+from switchboard.sources.keyed import KeyedTable
 
-STATE_SCHEMA = (
-    "customers array<string>, ends array<bigint>, arrivals array<bigint>, "
-    "topics array<string>, parts array<int>, offsets array<bigint>"
-)
-
-OUTPUT_SCHEMA = (
-    "call_id int, call_end_time string, call_reason string, customer_id string, product string, "
-    "department string, total_call_duration bigint, total_queue_duration bigint, "
-    "total_handling_duration bigint, call_disconnected int, repeat_call_counter int, Anomalous_call int"
-)
-
-_SOURCE_COLUMNS = ("customer_id", "end_ms", "_arrival_us", "topic", "kafka_partition", "kafka_offset")
-
-
-def count_preceding(sources: pd.DataFrame, targets: pd.DataFrame, lookback_ms: int) -> np.ndarray:
-    """For each target: sources of its customer ending in [end - lookback, end)
-    whose (arrival, topic, partition, offset) sorts before the target's."""
-    if len(targets) == 0:
-        return np.zeros(0, dtype=np.int32)
-    both = pd.concat([sources[list(_SOURCE_COLUMNS)], targets[list(_SOURCE_COLUMNS)]], ignore_index=True)
-    order = both.sort_values(["_arrival_us", "topic", "kafka_partition", "kafka_offset"], kind="stable").index
-    rank = np.empty(len(both), dtype=np.int64)
-    rank[order.to_numpy()] = np.arange(len(both))
-    codes, _ = pd.factorize(both["customer_id"])
-    ends = both["end_ms"].to_numpy(np.int64)
-    base = ends.min() - lookback_ms
-    span = ends.max() - base + 1
-    key = codes.astype(np.int64) * span + (ends - base)
-
-    n_src = len(sources)
-    src_key, src_rank = key[:n_src], rank[:n_src]
-    by_key = np.argsort(src_key, kind="stable")
-    sorted_key, sorted_rank = src_key[by_key], src_rank[by_key]
-    t_key, t_rank = key[n_src:], rank[n_src:]
-    lo = np.searchsorted(sorted_key, t_key - lookback_ms, side="left")
-    hi = np.searchsorted(sorted_key, t_key, side="left")
-    out = np.empty(len(targets), dtype=np.int32)
-    for i in range(len(targets)):
-        out[i] = np.count_nonzero(sorted_rank[lo[i]:hi[i]] < t_rank[i]) if hi[i] > lo[i] else 0
+#: Length of a bucket of end times, unless the lookback is longer.
+BUCKET_MS = 600_000
+SOURCE = ("customer_id", "end_ms", "arrival_us", *POSITION)
+
+
+def ends_table(spark, path: str, lookback_ms: int) -> KeyedTable:
+    return KeyedTable(spark, path, F.floor(F.col("end_ms") / max(BUCKET_MS, lookback_ms)))
+
+
+def count_below(values: np.ndarray, stop: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """For each query, how many of ``values[:stop]`` are less than ``limit``.
+
+    Values are split by one bit after the other, from the highest down, and all
+    queries follow at once.
+    """
+    out, low, high = np.zeros(len(stop), np.int64), np.zeros(len(stop), np.int64), np.asarray(stop, np.int64)
+    for bit in range(int(max(values.max(initial=0), limit.max(initial=0))).bit_length() - 1, -1, -1):
+        one = (values >> bit & 1).astype(bool)
+        zeros = np.concatenate([[0], np.cumsum(~one)])
+        up = (limit >> bit & 1).astype(bool)
+        low_zeros, high_zeros = zeros[low], zeros[high]
+        out += np.where(up, high_zeros - low_zeros, 0)
+        low = np.where(up, zeros[-1] + low - low_zeros, low_zeros)
+        high = np.where(up, zeros[-1] + high - high_zeros, high_zeros)
+        values = np.concatenate([values[~one], values[one]])
     return out
 
 
-def _counter(lookback_ms: int, bucket_ms: int, retention_ms: int):
-    def count(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        batch = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            customers, ends, arrivals, topics, parts, offsets = state.get
-            kept = pd.DataFrame(
-                {
-                    "customer_id": pd.Series(customers, dtype=object),
-                    "end_ms": pd.Series(ends, dtype=np.int64),
-                    "_arrival_us": pd.Series(arrivals, dtype=np.int64),
-                    "topic": pd.Series(topics, dtype=object),
-                    "kafka_partition": pd.Series(parts, dtype=np.int64),
-                    "kafka_offset": pd.Series(offsets, dtype=np.int64),
-                }
-            )
-        else:
-            kept = pd.DataFrame({c: pd.Series(dtype=object) for c in _SOURCE_COLUMNS})
-        fresh = batch[list(_SOURCE_COLUMNS)]
-        sources = pd.concat([kept, fresh], ignore_index=True)
-        targets = batch[batch["_counted"].astype(bool)].copy()
-        targets["repeat_call_counter"] = count_preceding(sources, targets, lookback_ms)
-
-        state.update(
-            (
-                sources["customer_id"].tolist(),
-                sources["end_ms"].astype(np.int64).tolist(),
-                sources["_arrival_us"].astype(np.int64).tolist(),
-                sources["topic"].tolist(),
-                sources["kafka_partition"].astype(np.int64).tolist(),
-                sources["kafka_offset"].astype(np.int64).tolist(),
-            )
-        )
-        bucket = int(key[0])
-        expire = (bucket + 1) * bucket_ms + retention_ms
-        state.setTimeoutTimestamp(max(expire, state.getCurrentWatermarkMs() + 1))
-        if len(targets):
-            yield targets[list(ENRICHED_COLUMNS)]
-
-    return count
-
-
-def ship_with_job() -> None:
-    """Send this module's functions to Python workers by value, so workers need
-    no installed copy of the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def count_preceding(calls: pd.DataFrame, lookback_ms: int) -> np.ndarray:
+    """For each call, those of its customer ending in [end - lookback, end) that arrived before it."""
+    place = np.empty(len(calls), np.int64)
+    place[calls[["arrival_us", *POSITION]].reset_index(drop=True).sort_values(["arrival_us", *POSITION]).index] = np.arange(len(calls))
+    ends = calls["end_ms"].to_numpy(np.int64)
+    ends = ends - ends.min() + lookback_ms
+    # Customers lie further apart than a lookback reaches.
+    key = pd.factorize(calls["customer_id"])[0].astype(np.int64) * (ends.max() + lookback_ms + 1) + ends
+    order = np.argsort(key, kind="stable")
+    first, last = (np.searchsorted(key[order], k) for k in (key - lookback_ms, key))
+    return count_below(place[order], last, place) - count_below(place[order], first, place)
 
 
-def with_stream_repeat_counter(
-    calls: DataFrame,
-    lookback_s: float = 60,
-    retention_s: float = 48 * 3600,
-    salts: int = 8,
-    bucket_s: float = 600,
-) -> DataFrame:
-    """``calls``: enriched stream with end_ms, arrival_time (watermarked) and position columns."""
-    ship_with_job()
-    lookback_ms = int(round(lookback_s * 1000))
-    bucket_ms = max(lookback_ms, int(round(bucket_s * 1000)))
-    bucket = F.floor(F.col("end_ms") / F.lit(bucket_ms)).cast("bigint")
-    roles = F.explode(
-        F.array(
-            F.struct(bucket.alias("b"), F.lit(True).alias("c")),
-            F.struct((bucket + 1).alias("b"), F.lit(False).alias("c")),
-        )
-    )
-    spread = calls.withColumn("_role", roles).select(
-        F.col("_role.b").alias("_bucket"),
-        F.pmod(F.xxhash64("customer_id"), F.lit(salts)).alias("_salt"),
-        F.col("_role.c").alias("_counted"),
-        "end_ms",
-        F.unix_micros("arrival_time").alias("_arrival_us"),
-        "arrival_time",
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        *ENRICHED_COLUMNS,
-    )
-    return spread.groupBy("_bucket", "_salt").applyInPandasWithState(
-        _counter(lookback_ms, bucket_ms, int(retention_s * 1000)),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+def with_repeat_counter(calls: DataFrame, earlier: DataFrame, lookback_ms: int) -> DataFrame:
+    """``calls`` of a micro-batch with their counts; ``earlier`` holds the ends of calls processed before."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    bucket = F.floor(F.col("end_ms") / max(BUCKET_MS, lookback_ms))
+    old = earlier.select(*SOURCE, *[F.lit(None).cast(calls.schema[c].dataType).alias(c) for c in ENRICHED_COLUMNS if c != "customer_id"], F.lit(False).alias("new"))
+    new = calls.select(*SOURCE, *[c for c in ENRICHED_COLUMNS if c != "customer_id"], F.lit(True).alias("new"))
+    # A call is counted in its own bucket and also precedes calls of the next one.
+    role = F.explode(F.array(F.struct(bucket.alias("bucket"), F.col("new").alias("counted")), F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("counted"))))
+    salts = calls.sparkSession.sparkContext.defaultParallelism
+    rows = old.unionByName(new).withColumn("role", role).select("*", "role.*", F.pmod(F.xxhash64("customer_id"), F.lit(salts)).alias("salt"))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        counted = group["counted"].to_numpy(bool)
+        if counted.any():
+            group["repeat_call_counter"] = count_preceding(group, lookback_ms)
+        return group.loc[counted, list(ENRICHED_COLUMNS)]
+
+    return rows.groupBy("bucket", "salt").applyInPandas(count, calls.select(*ENRICHED_COLUMNS).schema)

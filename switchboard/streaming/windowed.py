@@ -1,15 +1,11 @@
-"""Windowed aggregates of arriving calls, kept in Spark's state store.
-
-Calls are grouped per sliding window of their arrival time (and any extra keys)
-in update mode with a watermark on arrival time, so each window's state is
-dropped ``lateness`` after the window ends. Each micro-batch's changed rows are
-logged under ``<out>/changes`` (epoch folders). Results that need a second
-aggregation over a window's rows (repeat customers per window, ranked reasons)
-are re-derived per micro-batch for the windows that batch touched, from the
-newest logged row of each key, and logged under ``<out>/results``. Both logs
-resolve to the current table by keeping each key's newest epoch, so the table
-is complete once input ends, last windows included, and readable while the
-stream runs.
+"""Windowed aggregates of arriving calls, kept in tables.
+
+Each micro-batch adds its calls to a table of sums per pane (see
+:mod:`switchboard.operators.panes`) and extra keys. The results of the windows over
+the touched panes are then worked out again and replace those windows in the table
+of results. Both tables change by parts of some minutes, so a micro-batch reads and
+writes only the time that its calls arrived in, however old that is, and the table
+of results always has the current rows, last windows included.
 """
 
 from __future__ import annotations
@@ -19,10 +15,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchboard.operators.metrics import METRIC_COLUMNS, SUMMED
-from switchboard.operators.windows import PERIOD, sliding_window, with_period_bounds
+from switchboard.operators.metrics import SUMMED
+from switchboard.operators.panes import PANE, pane_totals, window_starts
+from switchboard.operators.windows import PERIOD
+from switchboard.sources.keyed import KeyedTable
 from switchboard.streaming import runner, sinks
 
+#: Length of a part of the tables.
+PART_MS = 600_000
+
+
+def _table(spark: SparkSession, path: str, time: str) -> KeyedTable:
+    return KeyedTable(spark, path, F.floor(F.col(time) / PART_MS))
+
+
+def results(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table of results: each window's current rows."""
+    return _table(spark, f"{out_dir}/results", PERIOD[0])
+
 
 def call_sums() -> list[Column]:
     """Aggregates of enriched calls kept per window and key."""
@@ -34,45 +44,50 @@ def call_sums() -> list[Column]:
     ]
 
 
-def windowed_state(
-    rows: DataFrame, keys: Sequence[str], aggs: Sequence[Column], size_s: int, slide_s: int, time_col: str = "arrival_time"
-) -> DataFrame:
-    window = sliding_window(F.col(time_col), size_s, slide_s).alias("window")
-    return rows.groupBy(window, *keys).agg(*aggs)
-
-
 def run_windowed(
     spark: SparkSession,
-    state: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    sums: Sequence[Column],
+    derive: Callable[[DataFrame], DataFrame],
     out_dir: str,
-    derive: Callable[[DataFrame], DataFrame] | None = None,
+    size_s: int = 60,
+    slide_s: int = 10,
     send: Callable[[DataFrame, int], None] | None = None,
     trigger: str | None = None,
+    time_col: str = "arrival_time",
 ):
-    """Start the update-mode query over ``state``; returns the query.
+    """Start the query that keeps the results of windows over ``rows``; returns the query.
 
-    ``send`` gets the rows of finished windows, see :func:`send_finished`.
+    ``derive`` gets sums per pane and ``keys`` and returns rows with the window's
+    bounds. ``send`` gets the rows of finished windows, see :func:`send_finished`.
     """
-    changes_path, results_path = f"{out_dir}/changes", f"{out_dir}/results"
-    row_key = [*PERIOD, *keys]
+    panes, windows = _table(spark, f"{out_dir}/panes", PANE), results(spark, out_dir)
+    reach = (size_s - slide_s) * 1000
+
+    def add(old: DataFrame, new: DataFrame) -> DataFrame:
+        both = old.unionByName(new)
+        return both.groupBy(PANE, *keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in both.columns if c != PANE and c not in keys])
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        sinks.write_epoch(with_period_bounds(batch), changes_path, epoch_id)
-        rows = sinks.read_epoch(spark, changes_path, epoch_id)
-        if derive is not None:
-            low = rows.agg(F.min("period_start_time")).first()[0]
-            touched = rows.select(*PERIOD).distinct()
-            logged = sinks.read_epochs(spark, changes_path).filter(F.col("period_start_time") >= low)
-            current = sinks.newest_per_key(logged, row_key).join(touched, list(PERIOD), "left_semi")
-            sinks.write_epoch(derive(current), results_path, epoch_id)
-            rows = sinks.read_epoch(spark, results_path, epoch_id)
+        changes = pane_totals(batch, F.unix_millis(time_col), keys, sums, slide_s).persist()
+        touched = changes.select(F.explode(window_starts(size_s, slide_s)).alias(PERIOD[0])).distinct().persist()
+        if epoch_id == sinks.BEFORE_FIRST:
+            panes.create(changes)
+            current = derive(changes)
+            windows.create(current)
+        else:
+            panes.change(changes, add, epoch_id)
+            part = lambda shift: F.floor((F.col(PANE) + shift) / PART_MS)
+            near = changes.select(F.explode(F.sequence(part(-reach), part(reach)))).distinct().collect()
+            current = derive(panes.read(epoch_id, (r[0] for r in near))).join(touched, PERIOD[0], "left_semi").persist()
+            windows.change(current, lambda old, new: old.join(touched, PERIOD[0], "left_anti").unionByName(new), epoch_id)
         if send is not None:
-            send_finished(spark, rows, out_dir, epoch_id, send)
+            send_finished(spark, current, out_dir, epoch_id, send)
+        for kept in (current, touched, changes):
+            kept.unpersist()
 
-    return runner.start(
-        state, f"{out_dir}/checkpoints/windows", each_batch=each_batch, output_mode="update", trigger=trigger
-    )
+    return runner.start(rows, f"{out_dir}/checkpoints/windows", each_batch=each_batch, trigger=trigger)
 
 
 # Each window is sent once, when it is over. ``<out>/waiting`` holds, per
@@ -115,28 +130,8 @@ def send_unfinished(spark: SparkSession, out_dir: str, send: Callable[[DataFrame
     sinks.write_epoch(rows.select(*PERIOD), f"{out_dir}/flushed", last)
 
 
-def current_changes(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
-    return sinks.newest_per_key(sinks.read_epochs(spark, f"{out_dir}/changes"), [*PERIOD, *keys])
-
-
-def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.newest_per_key(sinks.read_epochs(spark, f"{out_dir}/results"), list(PERIOD))
-
-
-# Second-stage derivations over the newest per-key rows of touched windows.
-
-def metrics_from_customers(current: DataFrame, min_calls: int = 5) -> DataFrame:
-    """Window metrics from per (window, customer[, reason]) sums."""
-    per_customer = current.groupBy(*PERIOD, "customer_id").agg(
-        *[F.sum(c).alias(c) for c in (*SUMMED, "call_disconnected", "total_calls", "total_anamolus_calls")]
-    )
-    flagged = per_customer.withColumn("indRepeatCustomers", (F.col("total_calls") >= min_calls).cast("int"))
-    return flagged.groupBy(*PERIOD).agg(*[F.sum(c).cast("bigint").alias(c) for c in METRIC_COLUMNS])
-
-
-def top_from_reasons(current: DataFrame, k: int = 5) -> DataFrame:
-    """Ranked reasons from per (window, reason[, customer]) counts."""
-    counts = current.groupBy(*PERIOD, "call_reason").agg(F.sum("total_calls").cast("bigint").alias("total_calls"))
+def top_from_reasons(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent reasons per window, from counts per window and reason."""
     order = Window.partitionBy(*PERIOD).orderBy(F.col("total_calls").desc(), F.col("call_reason").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select(*PERIOD, "call_reason", "total_calls", F.col("rank").cast("int"))

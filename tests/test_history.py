@@ -38,6 +38,8 @@ CASES = [
     ("top_reason_messages", history.top_reason_messages, history_sql.TOP_REASON_MESSAGES_SQL),
     ("join_products", products.join_products, history_sql.JOIN_PRODUCTS_SQL),
     ("product_file_check", products.product_file_check, history_sql.PRODUCT_FILE_CHECK_SQL),
+    ("dropped_call_recovery", history.dropped_call_recovery, history_sql.DROPPED_CALL_RECOVERY_SQL),
+    ("department_load", history.department_load, history_sql.DEPARTMENT_LOAD_SQL),
     ("product_disconnect_rates", products.product_disconnect_rates, history_sql.PRODUCT_DISCONNECT_RATES_SQL),
 ]
 

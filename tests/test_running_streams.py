@@ -60,6 +60,38 @@ def test_running_job_shows_new_calls(spark, bus, tmp_path, job):
         running.stop()
 
 
+@pytest.mark.parametrize("job,rows", [
+    (jobs.call_message_landing, 1), (jobs.enriched_call_upsert, 1), (jobs.repeat_counter_stream, 1), (jobs.window_metrics_stream, 6),
+    (jobs.dashboard_feed_stream, 6),
+])
+def test_calls_months_late_count_once(spark, bus, tmp_path, job, rows):
+    tables, land = bus
+    out, messages = str(tmp_path / "out"), f"{tables}/call_messages.parquet"
+    assert job(spark, tables, out_dir=out).count() == rows
+    land((-60 * 86400, "0"))
+    assert job(spark, tables, out_dir=out).count() == 2 * rows
+    # Everything is delivered again.
+    spark.createDataFrame(spark.read.parquet(messages).collect(), SCHEMA).write.mode("append").parquet(messages)
+    assert job(spark, tables, out_dir=out).count() == 2 * rows
+
+
+def test_dashboard_can_be_read_while_it_changes(spark, bus, tmp_path):
+    tables, land = bus
+    out = str(tmp_path / "out")
+    running = jobs.dashboard_feed_stream(spark, tables, out_dir=out, trigger="0 seconds")
+    try:
+        for second in (2, 4, 64):
+            running.catch_up()
+            rows = jobs.read_dashboard(spark, out).collect()
+            assert len({(r.period_start_time, r.rank) for r in rows}) == len(rows) > 0
+            land((second, "0"))
+        running.catch_up()
+        newest = {r.period_start_time: r.total_calls for r in jobs.read_dashboard(spark, out).collect()}
+    finally:
+        running.stop()
+    assert newest[int(START.timestamp()) * 1000] == 3
+
+
 @pytest.mark.parametrize("bounded", [True, False])
 def test_each_window_is_sent_once(spark, bus, tmp_path, bounded):
     tables, land = bus

@@ -218,7 +218,9 @@ def source_divergence(documents: DataFrame, min_docs: int = 3, top: int = 200) -
     per_term = kept.groupBy("lang", "term").agg(F.count_if(F.col("term").isNull()).alias("sources"))
     languages = per_term.groupBy("lang").agg(F.count("term").alias("terms"), F.sum("sources").alias("sources"))
     blocks = F.ceil(F.greatest(F.col("terms") * F.col("sources") / BLOCK_CELLS, F.lit(1)))
-    languages = languages.select("lang", "terms", blocks.cast("int").alias("blocks"))
+    # Written first, so that Spark knows its size and need not deal all counts by language to join it.
+    languages.select("lang", "terms", blocks.cast("int").alias("blocks")).write.parquet(f"{folder}/languages")
+    languages = spark.read.parquet(f"{folder}/languages")
     heads = groups.join(languages, "lang").select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", F.lit(None).cast("string").alias("term"), "c", "terms")
     body = kept.where("term is not null").join(languages, "lang").select("lang", F.pmod(F.xxhash64("term"), F.col("blocks")).cast("int").alias("block"), "source", "term", "c", "terms")
     priced = heads.unionByName(body).groupBy("lang", "block").applyInArrow(lambda block: _price(block, top), "lang string, source string, part string, item string, value long")

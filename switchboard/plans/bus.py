@@ -141,3 +141,26 @@ def learned_call_anomalies(
         "total_queue_duration", "total_handling_duration", "model_level",
         "z_call", "z_queue", "z_handling", "anomaly_score", "is_anomalous",
     )
+
+
+def reason_surges(
+    spark: SparkSession, tables_dir: str, topics: Sequence[str] = DEFAULT_TOPICS, min_score: float = 3.0
+) -> DataFrame:
+    """Call reasons per UTC hour of arrival, beside the calls that their share of the history leads one to expect.
+
+    ``surge_score`` is the difference in units of the square root of the expected
+    calls, at least 1; above ``min_score`` the reason surges. Reasons compare exactly.
+    """
+    arrived = F.unix_millis("kafka_ts")
+    calls = verdicts(spark, tables_dir, topics).filter(F.col("reason").isNull()).groupBy(
+        (arrived - F.pmod(arrived, F.lit(3_600_000))).alias("hour_start"), "call_reason"
+    ).agg(F.count(F.lit(1)).alias("calls"))
+    hours = calls.groupBy("hour_start").agg(F.sum("calls").alias("hour_calls"))
+    history = enrich.usable_calls(read_table(spark, tables_dir, "call_archive")).groupBy("call_reason").agg(F.count(F.lit(1)).alias("past"))
+    all_past = history.agg(F.sum("past")).first()[0] or 1
+    expected = F.col("hour_calls") * F.coalesce("past", F.lit(0)) / F.lit(all_past)
+    joined = calls.join(hours, "hour_start").join(history, "call_reason", "left").withColumn("expected_calls", expected)
+    score = (F.col("calls") - F.col("expected_calls")) / F.sqrt(F.greatest("expected_calls", F.lit(1.0)))
+    return joined.withColumn("surge_score", score).select(
+        "hour_start", "call_reason", "calls", "expected_calls", "surge_score", (F.col("surge_score") > min_score).cast("int").alias("is_surge")
+    )

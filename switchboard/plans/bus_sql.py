@@ -4,7 +4,7 @@ Each constant reads a view named ``call_messages`` and computes what the job of
 the same name returns, with DuckDB's own JSON functions; tests compare rows.
 """
 
-from switchboard.plans.history_sql import _TIME_RE, _ms
+from switchboard.plans.history_sql import USABLE_CALLS_CTE, _TIME_RE, _ms
 
 _FIELDS = (
     "call_id", "call_group_id", "call_start_time", "call_queue_start_time", "call_queue_end_time",
@@ -118,3 +118,17 @@ records AS (
   SELECT {", ".join(_FIELDS)}, kafka_ts FROM v WHERE reason IS NULL
 )
 SELECT {", ".join(_FIELDS)}, min(arrival_time) AS arrival_time FROM records GROUP BY ALL"""
+
+REASON_SURGES_SQL = f"""
+WITH {VERDICTS_CTE}, {USABLE_CALLS_CTE},
+live AS (
+  SELECT epoch_ms(kafka_ts) // 3600000 * 3600000 AS hour_start, call_reason, count(*) AS calls FROM v WHERE reason IS NULL GROUP BY ALL
+),
+shares AS (SELECT call_reason, count(*) / sum(count(*)) OVER () AS share FROM usable GROUP BY ALL),
+e AS (
+  SELECT hour_start, call_reason, calls, (sum(calls) OVER (PARTITION BY hour_start) * coalesce(share, 0))::DOUBLE AS expected_calls
+  FROM live LEFT JOIN shares USING (call_reason)
+)
+SELECT *, (calls - expected_calls) / sqrt(greatest(expected_calls, 1)) AS surge_score,
+  CAST((calls - expected_calls) / sqrt(greatest(expected_calls, 1)) > 3 AS INT) AS is_surge
+FROM e"""

@@ -380,3 +380,20 @@ def dropped_call_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 def department_load(spark: SparkSession, tables_dir: str, slot_s: int = 600) -> DataFrame:
     """Most calls waiting and handled at once, and the time spent so, per department and slot."""
     return load.department_load(_distinct_calls(spark, tables_dir), slot_s)
+
+
+def call_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group of transferred calls as one journey: its departments in order, and its times.
+
+    Legs are ordered by their start, then call id, then department. A group is one
+    caller's journey, so its legs are few and are put in order as one array.
+    """
+    leg = F.struct("start_ms", "call_id", "department")
+    path = F.transform(F.sort_array(F.collect_list(leg)), lambda x: x["department"])
+    handling = F.col("handling_end_ms") - F.col("handling_start_ms")
+    return _distinct_calls(spark, tables_dir).groupBy("call_group_id").agg(
+        F.count(F.lit(1)).alias("legs"), F.array_join(path, ">").alias("department_path"),
+        (F.max("end_ms") - F.min("start_ms")).alias("journey_ms"),
+        F.sum(F.col("queue_end_ms") - F.col("queue_start_ms")).alias("queue_ms"), F.sum(handling).alias("handling_ms"),
+        F.count_if(handling <= 0).alias("disconnected_legs"),
+    )

@@ -362,7 +362,7 @@ FROM ({TOP_CALL_REASONS_SQL}) t"""
 # Usable calls with all instants, equal rows once.
 _DISTINCT_CALLS_CTE = USABLE_CALLS_CTE.replace(
     "FROM call_archive", "FROM (SELECT DISTINCT * EXCLUDE (arrival_time) FROM call_archive)"
-).replace("department, end_ms,", "department, end_ms, queue_start_ms, queue_end_ms, handling_start_ms, handling_end_ms,")
+).replace("department, end_ms,", "department, end_ms, start_ms, call_group_id, queue_start_ms, queue_end_ms, handling_start_ms, handling_end_ms,")
 
 DROPPED_CALL_RECOVERY_SQL = f"""
 WITH {_DISTINCT_CALLS_CTE}
@@ -398,3 +398,10 @@ times AS (
   FROM cut GROUP BY ALL
 )
 SELECT * FROM peaks JOIN times USING (department, slot_start)"""
+
+CALL_JOURNEYS_SQL = f"""
+WITH {_DISTINCT_CALLS_CTE}
+SELECT call_group_id, count(*) AS legs, string_agg(department, '>' ORDER BY start_ms, call_id, department) AS department_path,
+  max(end_ms) - min(start_ms) AS journey_ms, sum(total_queue_duration)::BIGINT AS queue_ms,
+  sum(total_handling_duration)::BIGINT AS handling_ms, sum(call_disconnected)::BIGINT AS disconnected_legs
+FROM usable GROUP BY call_group_id"""

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.messages import CALL_FIELDS, REJECT_REASONS
@@ -261,6 +261,18 @@ def window_metrics_stream(
     )
 
 
+def published_window_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every version of each window that :func:`window_metrics_stream` published under ``out_dir``.
+
+    Version 1 is the first; calls that came in late, for instance after an outage of
+    their site, made the next ones.
+    """
+    schema = f"period_start_time bigint, period_end_time bigint, metrics struct<{', '.join(f'{c}: bigint' for c in METRIC_COLUMNS)}>"
+    sent = sinks.read_epochs(spark, f"{_messages_dir(out_dir)}/{OUTPUT_TOPICS[1]}").select(sinks.EPOCH, F.from_json("value", schema).alias("m"))
+    version = F.row_number().over(Window.partitionBy(PERIOD[0]).orderBy(sinks.EPOCH)).alias("version")
+    return sent.select(sinks.EPOCH, "m.*").select(PERIOD[0], version, PERIOD[1], "metrics.*")
+
+
 def ten_minute_metrics_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame | Running:
     """Window metrics over 10-minute windows sliding by 10 s, the documented window length."""
     return window_metrics_stream(spark, tables_dir, size_s=600, slide_s=10, **options)

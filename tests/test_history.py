@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from switchboard.plans import history, history_sql, products
+from switchboard.plans import bus, bus_sql, history, history_sql, products
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -39,6 +39,8 @@ CASES = [
     ("join_products", products.join_products, history_sql.JOIN_PRODUCTS_SQL),
     ("product_file_check", products.product_file_check, history_sql.PRODUCT_FILE_CHECK_SQL),
     ("dropped_call_recovery", history.dropped_call_recovery, history_sql.DROPPED_CALL_RECOVERY_SQL),
+    ("call_journeys", history.call_journeys, history_sql.CALL_JOURNEYS_SQL),
+    ("reason_surges", bus.reason_surges, bus_sql.REASON_SURGES_SQL),
     ("department_load", history.department_load, history_sql.DEPARTMENT_LOAD_SQL),
     ("product_disconnect_rates", products.product_disconnect_rates, history_sql.PRODUCT_DISCONNECT_RATES_SQL),
 ]

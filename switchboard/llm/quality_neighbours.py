@@ -81,15 +81,17 @@ def fit(sample: DataFrame) -> dict | None:
 
 
 def vote(counts: np.ndarray, model: dict) -> np.ndarray:
-    """Similarity-weighted mean label of each document's nearest labelled vectors."""
+    """Similarity-weighted mean label of each document's nearest labelled vectors, with all that are as near as the last."""
     k = min(NEIGHBOURS, len(model["labels"]))
     out = np.empty(len(counts))
     for start in range(0, len(counts), BLOCK):
         part = _unit(_weighted(counts[start : start + BLOCK], model["weight"]) @ model["directions"])
         cosine = part @ model["vectors"].T
-        near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        weight = np.maximum(np.take_along_axis(cosine, near, 1), 1e-6) ** 4
-        out[start : start + BLOCK] = (weight * model["labels"][near]).sum(1) / weight.sum(1)
+        last = np.partition(cosine, -k, axis=1)[:, -k, None]
+        weight = np.maximum(cosine, 1e-6) * (cosine >= last - 1e-6)
+        weight *= weight
+        weight *= weight
+        out[start : start + BLOCK] = weight @ model["labels"] / weight.sum(1)
     return np.clip(out, 0, 1)
 
 
@@ -98,8 +100,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learn: Column, label
 
     ``labels(doc_id, <label>)`` marks documents with 0 or 1; rows for which
     ``learn`` holds are learnt from, at most ``sample_rows`` of them. Null and
-    empty texts have no terms and get the vote of neighbours at no distance in
-    particular. Without any labelled row every score is 0.5.
+    empty texts have no terms, so all labelled documents are equally near, and get
+    the share of 1 among these. Without any labelled row every score is 0.5.
     """
     spark = documents.sparkSession
     ship(spark)

@@ -127,7 +127,9 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column, labe
     folder = job_dir(spark, "toxicity")
     labelled_sample(documents, labels, label, learn, sample_rows).write.parquet(f"{folder}/sample")
     sample = spark.read.parquet(f"{folder}/sample")
-    lexicon = spark.sparkContext.broadcast(learn_lexicon(sample))
+    part = lambda name: F.pmod(F.xxhash64(name, F.lit("calibration")), F.lit(3))
+    # Documents kept back for calibration teach neither the trees nor the lexicon behind their features.
+    lexicon = spark.sparkContext.broadcast(learn_lexicon(sample.where(part("id") != 0)))
     schema = ", ".join(["doc_id long", *(f"{name} double" for name in FEATURES)])
     measure = lambda rows: VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.mapInArrow(_features(lexicon), schema))
     named = sample.select(F.col("id").alias("doc_id"), "text")
@@ -135,14 +137,13 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, learn: Column, labe
     measure(named).join(classes, "doc_id").select("doc_id", "features", F.col("label").cast("double").alias("label")).write.parquet(f"{folder}/features")
     known = spark.read.parquet(f"{folder}/features").coalesce(1)
     scored = measure(documents.select(F.col("doc_id").cast("long"), "text"))
-    part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3))
-    share = known.groupBy((part == 0).alias("held")).agg(F.min("label"), F.max("label")).collect()
+    share = known.groupBy((part("doc_id") == 0).alias("held")).agg(F.min("label"), F.max("label")).collect()
     if len(share) < 2 or any(low == high for _, low, high in share):
         mean = known.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
         scored = scored.select("doc_id", F.lit(float(mean)).alias("score"))
     else:
-        trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=5).fit(known.where(part != 0))
+        trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=5).fit(known.where(part("doc_id") != 0))
         chance = lambda rows: trees.transform(rows).withColumn("chance", vector_to_array("probability")[1])
-        calibrated = IsotonicRegression(featuresCol="chance").fit(chance(known.where(part == 0)).select("chance", "label"))
+        calibrated = IsotonicRegression(featuresCol="chance").fit(chance(known.where(part("doc_id") == 0)).select("chance", "label"))
         scored = calibrated.transform(chance(scored).select("doc_id", "chance")).select("doc_id", F.col("prediction").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

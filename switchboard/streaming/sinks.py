@@ -3,9 +3,7 @@
 ``write_epoch`` puts one micro-batch's rows under ``<path>/epoch=<batch id>``,
 replacing that folder if the batch runs again after a failure: the output of a
 batch is written exactly once however often it is retried. Readers see the
-table as the union of epochs and resolve it with ``newest_per_key`` (changed
-rows of a stateful aggregation: the newest version of each key wins) or their
-own rule.
+table as the union of epochs.
 
 ``publish`` sends (key, value) messages to a Kafka topic when servers are
 given, and otherwise lands them in a message table per topic, with the same
@@ -14,11 +12,8 @@ once-per-batch folders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.streaming.sources import Kafka
 
@@ -47,12 +42,6 @@ def read_epochs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/{EPOCH}=*")
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows from the newest epoch that wrote each key (all of that epoch's rows for the key)."""
-    newest = F.max(EPOCH).over(Window.partitionBy(*keys))
-    return rows.withColumn("_newest", newest).filter(F.col(EPOCH) == F.col("_newest")).drop("_newest", EPOCH)
-
-
 def publish(
     messages: DataFrame,
     topic: str,

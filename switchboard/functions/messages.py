@@ -55,9 +55,21 @@ _MARKER_JSON = '"\\u0000end-of-message"'
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis") -> DataFrame:
+def clear_text(value: Column) -> Column:
+    """Message text with double quotes where it has only single ones, and out of an array around it.
+
+    An array of several objects, or of none, is then still no single object.
+    """
+    quoted = F.when(value.contains('"'), value).otherwise(F.translate(value, "'", '"'))
+    return F.regexp_replace(quoted, r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*\z", "$1")
+
+
+def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis", lenient: bool = False) -> DataFrame:
     """Add ``reason`` (null for a valid call) and the 12 decoded call fields.
 
+    With ``lenient``, ids may be texts of digits, and times may have a ``T`` before the
+    hour or end with their seconds; their fields then hold the usual form.
+
     Work is staged in separate projections (parse, then field kinds, then
     times, then the verdict) and each stage's results are referenced as
     columns, so the JSON text is parsed once per message rather than once per
@@ -86,6 +98,10 @@ def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis")
     staged = staged.withColumns(
         {"_is_obj": F.schema_of_variant("_obj").startswith("OBJECT"), **kinds, **longs, **texts}
     )
+    if lenient:
+        digits = {f: F.try_variant_get("_obj", f"$.{f}", "string").rlike(r"^[0-9]+\z") & F.col(f"_l_{f}").isNotNull() for f in ID_FIELDS}
+        usual = {f"_k_{f}": F.when(digits[f] & (F.col(f"_k_{f}") == "STRING"), "BIGINT").otherwise(F.col(f"_k_{f}")) for f in ID_FIELDS}
+        staged = staged.withColumns(usual | {f: _usual_time(F.col(f)) for f in TIME_FIELDS})
     staged = staged.withColumns({f"_ms_{f}": time_millis(F.col(f), fraction) for f in TIME_FIELDS})
 
     def kind(f: str) -> Column:
@@ -118,6 +134,11 @@ def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis")
     return staged.select(*df.columns, F.inline(F.array(outputs)))
 
 
+def _usual_time(text: Column) -> Column:
+    spaced = F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T(?=[0-9]{2}:)", "$1 ")
+    return F.regexp_replace(spaced, r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z", "$1.0")
+
+
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

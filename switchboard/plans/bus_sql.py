@@ -132,3 +132,30 @@ e AS (
 SELECT *, (calls - expected_calls) / sqrt(greatest(expected_calls, 1)) AS surge_score,
   CAST((calls - expected_calls) / sqrt(greatest(expected_calls, 1)) > 3 AS INT) AS is_surge
 FROM e"""
+
+# Repairs made in the text of the message, then judged as any other message.
+QUARANTINE_REPAIR_SQL = f"""
+WITH {VERDICTS_CTE},
+quotes AS (
+  SELECT * REPLACE (CASE WHEN contains(value, '"') THEN value ELSE replace(value, chr(39), '"') END AS value) FROM v WHERE reason IS NOT NULL
+),
+objects AS (
+  SELECT * REPLACE (CASE WHEN json_valid(value) AND json_type(value) = 'ARRAY' AND json_array_length(value) = 1
+    AND json_type(value, '$[0]') = 'OBJECT' THEN regexp_extract(value, '^\\s*\\[(.*)\\]\\s*$', 1, 's') ELSE value END AS value) FROM quotes
+),
+ids AS (
+  SELECT * REPLACE (regexp_replace(value, '"(call_id|call_group_id)"(\\s*:\\s*)"0*([0-9]+)"', '"\\1"\\2\\3', 'g') AS value) FROM objects
+),
+spaces AS (
+  SELECT * REPLACE (regexp_replace(value, '"(call_\\w*time)"(\\s*:\\s*)"(\\d+-\\d+-\\d+)T', '"\\1"\\2"\\3 ', 'g') AS value) FROM ids
+),
+clear AS (
+  SELECT * REPLACE (regexp_replace(value, '"(call_\\w*time)"(\\s*:\\s*)"(\\d+-\\d+-\\d+ \\d+:\\d+:\\d+)"', '"\\1"\\2"\\3.0"', 'g') AS value) FROM spaces
+),
+again AS (WITH {_verdicts("").replace("FROM call_messages", "FROM clear")}, {_ENRICHED} SELECT * FROM e)
+SELECT topic, kafka_partition, kafka_offset, clear.reason, CAST(again.topic IS NOT NULL AS INT) AS repaired,
+  again.call_id, again.call_end_time, again.call_reason, again.customer_id, again.product, again.department,
+  total_call_duration, total_queue_duration, total_handling_duration,
+  CAST(total_handling_duration <= 0 AS INT) AS call_disconnected,
+  CASE WHEN again.topic IS NOT NULL THEN 0 END AS repeat_call_counter, CASE WHEN again.topic IS NOT NULL THEN 0 END AS Anomalous_call
+FROM clear LEFT JOIN again USING (topic, kafka_partition, kafka_offset)"""

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.messages import CALL_FIELDS
 from switchboard.functions.times import time_millis, utc_day
-from switchboard.operators import enrich, load, messages, metrics, panes, reasons, recovery, windows
+from switchboard.operators import enrich, load, messages, metrics, panes, reasons, recovery, resolution, staffing, windows
 from switchboard.operators.repeats import with_repeat_counter
 from switchboard.session import job_dir
 from switchboard.sources.tables import read_table
 
+#: Customer id that stands for all callers who were not identified.
+UNIDENTIFIED = "CU0000000000"
+
 WINDOW_METRIC_COLUMNS = (*windows.PERIOD, *metrics.METRIC_COLUMNS)
 
 
@@ -397,3 +400,24 @@ def call_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("queue_end_ms") - F.col("queue_start_ms")).alias("queue_ms"), F.sum(handling).alias("handling_ms"),
         F.count_if(handling <= 0).alias("disconnected_legs"),
     )
+
+
+def first_contact_resolution(spark: SparkSession, tables_dir: str, within_days: int = 7) -> DataFrame:
+    """Per department and reason: how often one served call settles the matter.
+
+    A call settles it if the customer doesn't call for the same reason within
+    ``within_days`` of its end. Calls too new to tell, and callers who were not
+    identified, are left out.
+    """
+    known = F.col("customer_id") != UNIDENTIFIED
+    latest = enrich.usable_calls(read_table(spark, tables_dir, "call_archive")).where(known).agg(F.max("start_ms")).first()[0]
+    judged = resolution.judged_calls(_distinct_calls(spark, tables_dir).where(known), within_days * 86_400_000, latest)
+    counts = judged.groupBy("department", "call_reason").agg(
+        F.count("*").alias("judged_calls"), F.count_if("resolved").alias("resolved_calls")
+    )
+    return counts.withColumn("resolution_rate", F.col("resolved_calls") / F.col("judged_calls"))
+
+
+def staffing_plan(spark: SparkSession, tables_dir: str, share: float = 0.8, within_s: int = 20) -> DataFrame:
+    """Agents that each department needs in every half-hour of the day to answer ``share`` of its calls within ``within_s``."""
+    return staffing.staffing_plan(_distinct_calls(spark, tables_dir), share, within_s * 1000)

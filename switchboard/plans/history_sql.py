@@ -405,3 +405,45 @@ SELECT call_group_id, count(*) AS legs, string_agg(department, '>' ORDER BY star
   max(end_ms) - min(start_ms) AS journey_ms, sum(total_queue_duration)::BIGINT AS queue_ms,
   sum(total_handling_duration)::BIGINT AS handling_ms, sum(call_disconnected)::BIGINT AS disconnected_legs
 FROM usable GROUP BY call_group_id"""
+
+FIRST_CONTACT_RESOLUTION_SQL = f"""
+WITH {_DISTINCT_CALLS_CTE},
+known AS (SELECT *, row_number() OVER () AS n FROM usable WHERE customer_id <> 'CU0000000000'),
+judged AS (
+  SELECT * FROM known WHERE total_handling_duration > 0 AND end_ms + 604800000 <= (SELECT max(start_ms) FROM known)
+),
+again AS (
+  SELECT DISTINCT j.n FROM judged j JOIN known o USING (customer_id, call_reason)
+  WHERE o.n <> j.n AND o.start_ms BETWEEN j.end_ms AND j.end_ms + 604800000
+)
+SELECT department, call_reason, count(*) AS judged_calls, count(*) - count(a.n) AS resolved_calls,
+  (count(*) - count(a.n)) / count(*) AS resolution_rate
+FROM judged LEFT JOIN again a USING (n) GROUP BY department, call_reason"""
+
+# Waiting by the Erlang C formula as it is usually written, with every term times exp(-a).
+STAFFING_PLAN_SQL = f"""
+WITH {_DISTINCT_CALLS_CTE},
+loads AS (
+  SELECT department, CAST(queue_start_ms % 86400000 // 1800000 AS INT) AS slot,
+    count(*) / (SELECT count(DISTINCT queue_start_ms // 86400000) FROM usable) AS calls_per_day
+  FROM usable GROUP BY ALL
+),
+means AS (
+  SELECT department, avg(total_handling_duration) FILTER (total_handling_duration > 0) AS mean_handling_ms
+  FROM usable GROUP BY ALL
+),
+plan AS (SELECT *, calls_per_day * mean_handling_ms / 1800000 AS a FROM loads JOIN means USING (department)),
+sizes AS (
+  SELECT department, slot, a, mean_handling_ms AS h, unnest(range(floor(a)::BIGINT + 1, (a + mean_handling_ms / 10000)::BIGINT + 3)) AS n
+  FROM plan
+),
+waits AS (
+  SELECT *, exp(n * ln(a) - lgamma(n + 1) - a) * n / (n - a) AS p,
+    list_sum(list_transform(range(n), lambda k: exp(k * ln(a) - lgamma(k + 1) - a))) AS s
+  FROM sizes
+),
+enough AS (
+  SELECT department, slot, min(n) AS agents_needed FROM waits
+  WHERE 1 - p / (p + s) * exp(-(n - a) * 20000 / h) >= 0.8 GROUP BY ALL
+)
+SELECT department, slot, calls_per_day, mean_handling_ms, agents_needed FROM plan LEFT JOIN enough USING (department, slot)"""

@@ -12,6 +12,8 @@ once-per-batch folders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,9 @@ EPOCH = "epoch"
 #: Batch id of the empty micro-batch that gives a running job's tables their columns.
 BEFORE_FIRST = -1
 
+#: Folder number of calls that were recovered from rejected messages after their micro-batch.
+REPAIRED = -2
+
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     mode = "ignore" if epoch_id < 0 else "overwrite"
@@ -42,6 +47,14 @@ def read_epochs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(f"{path}/{EPOCH}=*")
 
 
+def add_repaired(calls: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add rows to the table at ``path`` outside any micro-batch; those added before are left out."""
+    before = read_epoch(calls.sparkSession, path, REPAIRED)
+    if before is not None:
+        calls = calls.join(before.select(*key), list(key), "left_anti").select(*before.columns)
+    calls.write.mode("append").parquet(f"{path}/{EPOCH}={REPAIRED}")
+
+
 def publish(
     messages: DataFrame,
     topic: str,

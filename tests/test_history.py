@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from switchboard.plans import bus, bus_sql, history, history_sql, products
+from switchboard.plans import bus, bus_sql, history, history_sql, products, repair
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -41,6 +41,9 @@ CASES = [
     ("dropped_call_recovery", history.dropped_call_recovery, history_sql.DROPPED_CALL_RECOVERY_SQL),
     ("call_journeys", history.call_journeys, history_sql.CALL_JOURNEYS_SQL),
     ("reason_surges", bus.reason_surges, bus_sql.REASON_SURGES_SQL),
+    ("first_contact_resolution", history.first_contact_resolution, history_sql.FIRST_CONTACT_RESOLUTION_SQL),
+    ("staffing_plan", history.staffing_plan, history_sql.STAFFING_PLAN_SQL),
+    ("quarantine_repair", repair.quarantine_repair, bus_sql.QUARANTINE_REPAIR_SQL),
     ("department_load", history.department_load, history_sql.DEPARTMENT_LOAD_SQL),
     ("product_disconnect_rates", products.product_disconnect_rates, history_sql.PRODUCT_DISCONNECT_RATES_SQL),
 ]

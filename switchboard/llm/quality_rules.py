@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of the sample on which rules are timed.
-SAMPLE_ROWS = 2000
+#: Rows of the sample on which rules are timed, and how often at most.
+SAMPLE_ROWS, MAX_ROUNDS = 1000, 10
 
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SPACES = r"[\x20\x09-\x0D]+"
@@ -87,27 +87,37 @@ def standard_rules(text_column: str = "text") -> list[Rule]:
     ]
 
 
-def cascade_order(documents: DataFrame, rules: list[Rule], text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Order rules by the share of rows they reject per second, measured on the first ``sample_rows`` rows."""
-    texts = [(row[0],) for row in documents.select(text_column).take(sample_rows)]
-    sample = text_metrics(documents.sparkSession.createDataFrame(texts, f"`{text_column}` string"), text_column).persist()
+def cascade_order(
+    documents: DataFrame, rules: list[Rule], reached: Column | None = None, text_column: str = "text", sample_rows: int = SAMPLE_ROWS
+) -> list[Rule]:
+    """Order rules by the rows that they reject per second.
+
+    Both are measured on about ``sample_rows`` rows drawn from the whole table, without
+    those that never get as far as the rules (``reached`` is false). Each rule's
+    shortest time counts; timing goes on until another round leaves the order as it is.
+    """
+    share = min(1.0, sample_rows / max(documents.count(), 1))
+    sample = text_metrics(documents.select(text_column).sample(share, seed=7), text_column)
+    sample = (sample if reached is None else sample.where(reached)).persist()
     try:
-        rows = max(sample.count(), 1)
-
-        def measure(reject: Column) -> tuple[float, int]:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(reject)).first()[0]
-            return time.perf_counter() - began, rejected
-
-        measure(F.lit(False))
-        idle = measure(F.lit(False))[0]
-        gain = {}
-        for rule in rules:
-            seconds, rejected = measure(rule.reject)
-            gain[rule.name] = rejected / rows / max(seconds - idle, 1e-3)
+        counts = sample.agg(F.count("*"), *(F.count_if(rule.reject) for rule in rules)).first()
+        rejected = {rule.name: n for rule, n in zip(rules, counts[1:])}
+        # A rule that rejects nothing comes last whatever it costs.
+        useful = [rule for rule in rules if rejected[rule.name]]
+        tests = {None: F.lit(False), **{rule.name: rule.reject for rule in useful}}
+        seconds = dict.fromkeys(tests, float("inf"))
+        order: list[Rule] = []
+        for turn in range(MAX_ROUNDS if len(useful) > 1 else 0):
+            for name, reject in tests.items():
+                began = time.perf_counter()
+                sample.agg(F.count_if(reject)).first()
+                seconds[name] = min(seconds[name], time.perf_counter() - began)
+            before, order = order, sorted(useful, key=lambda rule: max(seconds[rule.name] - seconds[None], 1e-3) / rejected[rule.name])
+            if turn >= 2 and order == before:
+                break
     finally:
         sample.unpersist()
-    return sorted(rules, key=lambda rule: -gain[rule.name])
+    return (order or useful) + [rule for rule in rules if not rejected[rule.name]]
 
 
 def passes(rules: list[Rule]) -> Column:
@@ -129,5 +139,5 @@ def judge(documents: DataFrame, text_column: str = "text", rules: list[Rule] | N
     measured = text_metrics(documents, text_column)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
-    kept = passes(cascade_order(documents, rules, text_column)) if rules else F.lit(True)
+    kept = passes(cascade_order(documents, rules, ~failed, text_column)) if rules else F.lit(True)
     return measured.withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(kept))

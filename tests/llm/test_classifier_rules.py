@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from switchboard.llm import quality_neighbours, toxicity
+from switchboard.llm import quality_neighbours, quality_rules, toxicity
 
 TEXTS = ["Plain words stand here.", "plain words stand here", "## $$ || ##", "And other words, too."]
 
@@ -41,3 +41,18 @@ def test_rows_kept_for_calibration_do_not_teach_the_lexicon(spark, monkeypatch):
     toxicity.toxicity_scores(documents, labels, F.lit(True))
     kept_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
     assert {r.doc_id for r in documents.where(~kept_back).collect()} == set(taught)
+
+
+def test_cheap_rules_that_reject_much_come_first(spark):
+    """Rejections count on rows that reach the rules, and a rule without any comes last."""
+    texts = [("word! " * 60 if i % 2 else "few") for i in range(3000)]
+    documents = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    slow = F.aggregate(F.sequence(F.lit(1), F.lit(3000)), F.lit(0).cast("bigint"), lambda a, i: F.pmod(F.xxhash64(a, i, "text"), F.lit(97))) >= 0
+    rules = [
+        quality_rules.Rule("never", F.col("n_words") < 0), quality_rules.Rule("short", F.col("n_words") < 2),
+        quality_rules.Rule("slow", slow), quality_rules.Rule("fast", F.col("text").contains("!")),
+    ]
+    for _ in range(3):
+        order = [rule.name for rule in quality_rules.cascade_order(documents, rules, F.col("n_words") > 2)]
+        assert order == ["fast", "slow", "never", "short"]
+    assert quality_rules.cascade_order(documents.where("false"), rules) == rules

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from switchboard.llm import words as W
 from switchboard.llm.shipping import ship
 
-#: Benchmark text compared in one pass over the documents.
-BLOCK_CHARS = 1 << 25
+#: Benchmark text compared in one pass over the documents. Its index takes about 80 bytes a character.
+BLOCK_CHARS = 1 << 22
 
 #: Coverage asked of items of up to ``SHORT_ITEM`` words, which share most of their words with common phrases. It
 #: falls to the usual coverage at ``USUAL_ITEM`` words.
@@ -120,14 +120,18 @@ def benchmark_leaks(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         if rows:
-            shared = spark.sparkContext.broadcast(([r.item for r in rows], [r.text for r in rows]))
+            shared = spark.sparkContext.broadcast({"names": [r.item for r in rows], "texts": [r.text for r in rows]})
             found = found.union(source.mapInArrow(_search(shared, min_match, min_coverage, min_words), SCHEMA))
     return found.withColumnsRenamed({"id": id_column, "item": item_column})
 
 
 def _search(shared, size: int, min_coverage: float, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = Seeds(*shared.value, size)
+        # Tasks of one worker process share its copy of the broadcast, and so the index.
+        block = shared.value
+        if "seeds" not in block:
+            block["seeds"] = Seeds(block["names"], block.pop("texts"), size)
+        seeds = block["seeds"]
         item_words = np.diff(seeds.first)
         needed = needed_words(item_words, min_coverage)
         for batch in W.chunks(batches):

@@ -86,8 +86,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule."""
-    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES, UNWANTED_HOSTS)
+    """Whether each page's URL is allowed or blocked, and by which rule; hosts of unwanted trades are listed."""
+    pages = read_table(spark, tables_dir, "pages")
+    hosts = pages.select(url_filter.url_parts(F.col("url"))[0].alias("host"))
+    return url_filter.judge_urls(pages, URL_RULES, hosts.where(F.col("host").rlike(UNWANTED_HOSTS)))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

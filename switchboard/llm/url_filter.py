@@ -22,7 +22,7 @@ from switchboard.session import job_dir
 
 #: Bits per key and hashes per key: about one host in fifty passes by chance.
 BITS_PER_KEY, HASHES = 8, 5
-#: Listed hosts up to which their filters (about 2 bytes a host) are broadcast.
+#: Listed hosts whose filters (about 2 bytes a host) are broadcast at once.
 MAX_LISTED = 50_000_000
 
 
@@ -94,14 +94,14 @@ def _hit(places: pa.Array, bitmap: bytes) -> np.ndarray:
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[UrlRule], blocked_host: str, id_column: str = "page_id", url_column: str = "url", max_listed: int = MAX_LISTED
+    pages: DataFrame, rules: list[UrlRule], listed: DataFrame, id_column: str = "page_id", url_column: str = "url", max_listed: int = MAX_LISTED
 ) -> DataFrame:
     """Return ``id_column, host, path, rule, verdict`` for every row of ``pages``.
 
-    The longest rule that fits decides. Other URLs are blocked if their host is
-    listed: the list holds the corpus's hosts that match the regular expression
-    ``blocked_host``. URLs without a host are allowed unless a rule blocks them.
-    Above ``max_listed`` listed hosts a join takes the place of the filters.
+    The longest rule that fits decides. Other URLs are blocked if ``listed`` has their
+    ``host``, in lower case; hosts without pages, repeated and null ones don't matter
+    there. URLs without a host are allowed unless a rule blocks them. If more than about
+    ``max_listed`` listed hosts have pages, hosts are dealt into parts with a cascade each.
     """
     spark = pages.sparkSession
     ship(spark)
@@ -114,24 +114,31 @@ def judge_urls(
         rule, verdict = F.when(fits, one.host + one.path).otherwise(rule), F.when(fits, one.verdict).otherwise(verdict)
     urls.select("host").where("host != ''").distinct().write.parquet(f"{folder}/hosts")
     universe = spark.read.parquet(f"{folder}/hosts")
-    listed = universe.where(F.col("host").rlike(blocked_host))
-    if listed.count() > max_listed:
-        marked = urls.join(listed.withColumn("listed", F.lit(True)), "host", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
-    else:
-        levels = build_cascade(listed, universe, folder)
-        shared = spark.sparkContext.broadcast(levels)
-        places = F.array(*(_places(k, bits) for k, (bits, _) in enumerate(levels))) if levels else F.array().cast("array<array<long>>")
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(_members(batch.column("places"), shared.value))], ["id", "host", "path", "listed"])
-
-        kind = dict(urls.dtypes)["id"]
-        marked = urls.withColumn("places", places).mapInArrow(run, f"id {kind}, host string, path string, listed boolean")
+    universe.join(listed.select("host"), "host", "left_semi").write.parquet(f"{folder}/listed")
+    known = spark.read.parquet(f"{folder}/listed")
+    parts = max(1, -(-known.count() // max_listed))
+    marked = None
+    for part in range(parts):
+        own = F.pmod(F.xxhash64("host"), F.lit(parts)) == part
+        levels = build_cascade(known.where(own), universe.where(own), f"{folder}/part={part}")
+        judged = _marked(urls.where(own), levels)
+        marked = judged if marked is None else marked.union(judged)
     otherwise = F.when(F.col("listed") & (F.col("host") != ""), "block").otherwise("allow")
     return marked.select(F.col("id").alias(id_column), "host", "path", rule.alias("rule"), F.coalesce(verdict, otherwise).alias("verdict"))
 
 
+def _marked(urls: DataFrame, levels: list[tuple[int, bytes]]) -> DataFrame:
+    """``urls`` with ``listed``: whether the filters tell their host as a listed one."""
+    shared = urls.sparkSession.sparkContext.broadcast(levels)
+    places = F.array(*(_places(k, bits) for k, (bits, _) in enumerate(levels))) if levels else F.array().cast("array<array<long>>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(_members(batch.column("places"), shared.value))], ["id", "host", "path", "listed"])
+
+    return urls.withColumn("places", places).mapInArrow(run, f"id {dict(urls.dtypes)['id']}, host string, path string, listed boolean")
+
+
 def _members(places: pa.Array, levels: list[tuple[int, bytes]]) -> np.ndarray:
     """A host is listed if the first filter that it does not pass is at an odd position, counted from 0."""
     if not levels:

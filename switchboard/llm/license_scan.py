@@ -6,8 +6,8 @@ so that each occurrence lies whole in one window. A window retrieves a template
 they share the least shingle under one of ``BANDS`` hash orders. At a similarity
 of 0.25 or more, which a whole occurrence has, all orders miss with a probability
 of about one in 1,000. Retrieved pairs are verified by the exact share of the
-template's shingles that the window holds. ``SPDX-License-Identifier`` lines are
-too short for this and are read exactly.
+template's shingles that the window holds. ``SPDX-License-Identifier`` lines and
+short names such as ``CC BY-SA 3.0`` are too short for this and are read exactly.
 """
 
 from __future__ import annotations
@@ -34,6 +34,13 @@ GNU = [
 SPDX = r"(?i)SPDX-License-Identifier(?=[\x20\x09]*:)"
 SPDX_IDS = r"(?i)^[\x20\x09]*:[\x20\x09(]*([a-z0-9][a-z0-9.+-]*+(?:[\x20\x09()]+(?:and|or|with)[\x20\x09()]+[a-z0-9][a-z0-9.+-]*+)*+)"
 
+#: Short names of licenses in running text.
+SHORT_NAME = (
+    r"(?i)(?:apache\s+license,?\s+(?:v|version\s+)?2\.0|mit[\s-]licensed?"
+    r"|(?:cc|commons)[\s-]by(?:-nc)?(?:-sa|-nd)?[\s-][1-4]\.[05]"
+    r"|attribution(?:-noncommercial)?(?:-sharealike|-noderiv(?:ative)?s)?\s+[1-4]\.[05])(?![\p{L}\p{N}])"
+)
+
 #: Usual wording of license notices, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -134,6 +141,20 @@ def _declared(documents: DataFrame) -> DataFrame:
     return named.where("at > 0 and name != ''").select("id", "row", "word", F.coalesce(F.try_element_at(usual, F.lower(name)), name).alias("license"), F.lit(1.0).alias("containment"))
 
 
+def _named(documents: DataFrame) -> DataFrame:
+    """``id, row, word, license, containment`` for licenses that a text names in short."""
+    parts = documents.where(F.col("text").rlike(SHORT_NAME)).select(
+        "id", "row", F.posexplode(F.split("text", r"(?<![\p{L}\p{N}.-])(?=" + SHORT_NAME + ")")).alias("at", "part")
+    )
+    before = F.sum(F.size(license_words(F.col("part")))).over(Window.partitionBy("row").orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
+    name = F.lower(F.regexp_extract("part", "^" + SHORT_NAME, 0))
+    named = parts.select("id", "row", F.coalesce(before, F.lit(0)).cast("int").alias("word"), name.alias("name")).where("name != ''")
+    terms = [F.when(F.col("name").rlike(f"-({mark})"), short).otherwise("") for mark, short in (("nc|noncom", "-NC"), ("sa|share", "-SA"), ("nd|noder", "-ND"))]
+    creative = F.concat(F.lit("CC-BY"), *terms, F.lit("-"), F.right("name", F.lit(3)))
+    license = F.when(F.col("name").startswith("apache"), "Apache-2.0").when(F.col("name").startswith("mit"), "MIT").otherwise(creative)
+    return named.select("id", "row", "word", license.alias("license"), F.lit(1.0).alias("containment"))
+
+
 def license_notices(
     documents: DataFrame, notices: list[tuple[str, str]] | None = None, min_containment: float = MIN_CONTAINMENT,
     id_column: str = "doc_id", text_column: str = "text",
@@ -160,7 +181,7 @@ def license_notices(
     for word in anchors:
         possible = possible | F.contains(text, F.lit(word))
     cut = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.monotonically_increasing_id().alias("row"))
-    found = _declared(cut)
+    found = _declared(cut).union(_named(cut))
     cut = cut.where(possible).select("id", "row", license_words(F.col("text")).alias("words"))
     for step in sorted({_step(row["size"]) for row in known}):
         own = [row for row in known if _step(row["size"]) == step]

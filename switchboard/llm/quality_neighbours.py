@@ -67,13 +67,13 @@ def fit(sample: DataFrame) -> dict | None:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.chunks(batches):
-            rows = [x.astype("<u2").tobytes() for x in np.minimum(term_counts(batch.column("text")), 65535)]
+            rows = [x.astype("<u4").tobytes() for x in term_counts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(rows, pa.binary())], ["id", "label", "terms"])
 
     rows = sample.mapInArrow(count, "id long, label int, terms binary").toPandas().sort_values(["id", "label", "terms"])
     if not len(rows):
         return None
-    counts = np.frombuffer(b"".join(rows["terms"]), "<u2").reshape(len(rows), -1)
+    counts = np.frombuffer(b"".join(rows["terms"]), "<u4").reshape(len(rows), -1)
     weight = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 0.1
     x = _weighted(counts, weight)
     directions = np.linalg.eigh(x.T @ x)[1][:, ::-1][:, :DIMENSIONS]

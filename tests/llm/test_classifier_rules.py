@@ -56,3 +56,12 @@ def test_cheap_rules_that_reject_much_come_first(spark):
         order = [rule.name for rule in quality_rules.cascade_order(documents, rules, F.col("n_words") > 2)]
         assert order == ["fast", "slow", "never", "short"]
     assert quality_rules.cascade_order(documents.where("false"), rules) == rules
+
+
+def test_labelled_texts_keep_large_counts(spark):
+    """A labelled text that repeats a word 200,000 times is its own nearest neighbour."""
+    texts = ["a " * 200_000 + "Bb, " * 70_000, "a " * 70_000 + "Bb, " * 70_000]
+    model = quality_neighbours.fit(spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "id long, text string, label int"))
+    counts = quality_neighbours.term_counts(pa.array(texts))
+    own = quality_neighbours._unit(quality_neighbours._weighted(counts, model["weight"]) @ model["directions"])
+    assert np.allclose(own, model["vectors"], atol=1e-5) and not np.allclose(own[0], own[1], atol=1e-3)

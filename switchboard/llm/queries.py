@@ -36,8 +36,8 @@ def _fold(parts: int) -> Column:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in documents: ``doc_id, value, near, score``, one row per finding."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = secret_scan.train_forest(secret_scan.label_findings(documents))
-    return secret_scan.secrets(documents, model).select("doc_id", F.explode("secrets").alias("x")).select("doc_id", "x.*")
+    forest, dictionary = secret_scan.learn(documents)
+    return secret_scan.secrets(documents, forest, dictionary=dictionary).select("doc_id", F.explode("secrets").alias("x")).select("doc_id", "x.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in texts by a mark; every document stays."""
-    model = secret_scan.train_forest(secret_scan.label_findings(docs))
-    masked = secret_scan.redact(secret_scan.secrets(_whole(docs), model))
+    forest, dictionary = secret_scan.learn(docs)
+    masked = secret_scan.redact(secret_scan.secrets(_whole(docs), forest, dictionary=dictionary))
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return masked.select(*(fresh.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns))
 

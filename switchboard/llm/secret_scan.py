@@ -15,11 +15,15 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.session import job_dir
+
 #: Labelled findings that the forest learns from at most, half of them secrets.
 SAMPLE_FINDINGS = 20_000
+#: Hashes of labelled findings lie from 0 up to this.
+HASH_RANGE = 10**12
 #: Documents whose words stand around and in made-up values.
 PLACES = 400
 #: Words for documents that have too few.
@@ -201,9 +205,17 @@ def label_findings(documents: DataFrame, text_column: str = "text", rows: int =
     harmless = (F.col("capitals") + F.col("letters") == 0) | (F.col("words") > 0.5) | (F.col("code") == 1) | ((F.col("public_name") == 1) & (F.col("secret_name") == 0))
     doubtful = (F.col("login") == 1) | ((F.col("secret_name") == 1) & (F.col("code") == 0) & (F.col("length") >= 12))
     label = F.when((F.col("secret_name") == 1) & (F.col("assigned") == 1) & varied, 1.0).when(~doubtful & (harmless | (F.col("letters") + F.col("capitals") == 1)), 0.0)
-    labelled = found.withColumn("label", label).where("label is not null").select(*FEATURES, "label", "value").distinct()
-    drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value"), "value", *FEATURES))
-    return labelled.withColumn("drawn", drawn).where(F.col("drawn") <= rows // 2).drop("drawn")
+    place = F.pmod(F.xxhash64("value", *FEATURES), F.lit(HASH_RANGE)).alias("place")
+    folder = job_dir(documents.sparkSession, "secret_labels")
+    found.withColumn("label", label).where("label is not null").select(*FEATURES, "label", place).distinct().write.parquet(f"{folder}/labelled")
+    labelled = documents.sparkSession.read.parquet(f"{folder}/labelled")
+    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    # Hashes are spread evenly, so a slice of their range holds enough rows, and only that slice is sorted.
+    drawn = [
+        labelled.where((F.col("label") == value) & (F.col("place") < HASH_RANGE * (rows + 100) // max(counts.get(value, 0), 1))).orderBy("place", *FEATURES).limit(rows // 2)
+        for value in (0.0, 1.0)
+    ]
+    return drawn[0].union(drawn[1]).drop("place")
 
 
 def train_forest(labelled: DataFrame, trees: int = 15, depth: int = 5) -> RandomForestClassificationModel | float:

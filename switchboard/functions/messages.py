@@ -80,26 +80,27 @@ def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis",
     """
     wrapped = F.concat(F.lit("["), F.col(value), F.lit("," + _MARKER_JSON + "]"))
     staged = df.withColumn("_doc", F.try_parse_json(wrapped))
+    # Each cast takes all 12 fields out of the object at once, which is much faster than a search for each field.
+    as_sent = ", ".join(f"{f}: variant" for f in CALL_FIELDS)
+    as_used = ", ".join(f"{f}: {'bigint' if f in ID_FIELDS else 'string'}" for f in CALL_FIELDS)
     staged = staged.withColumns(
         {
-            "_obj": F.variant_get("_doc", "$[0]", "variant"),
+            "_sent": F.try_variant_get("_doc", "$[0]", f"struct<{as_sent}>"),
+            "_used": F.try_variant_get("_doc", "$[0]", f"struct<{as_used}>"),
             "_tail_ok": F.variant_get("_doc", "$[2]", "variant").isNull()
             & (F.try_variant_get("_doc", "$[1]", "string") == F.lit(_MARKER)),
         }
     )
-    kinds = {f"_k_{f}": F.schema_of_variant(F.variant_get("_obj", f"$.{f}", "variant")) for f in CALL_FIELDS}
-    longs = {f"_l_{f}": F.try_variant_get("_obj", f"$.{f}", "bigint") for f in ID_FIELDS}
-    texts = {f: F.try_variant_get("_obj", f"$.{f}", "string") for f in TEXT_FIELDS}
+    staged = staged.withColumns({f"_k_{f}": F.schema_of_variant(F.col(f"_sent.{f}")) for f in CALL_FIELDS})
+    longs = {f"_l_{f}": F.col(f"_used.{f}") for f in ID_FIELDS}
+    texts = {f: F.col(f"_used.{f}") for f in TEXT_FIELDS}
     # Parsing changes numbers such as 7.0 and 1e3, so their text comes from the message. No time is a number.
     for f in set(TEXT_FIELDS) - set(TIME_FIELDS):
-        is_text = F.schema_of_variant(F.variant_get("_obj", f"$.{f}", "variant")) == "STRING"
         number = F.regexp_extract(value, rf'"{f}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-        texts[f] = F.when(is_text, texts[f]).otherwise(F.coalesce(F.nullif(number, F.lit("")), texts[f]))
-    staged = staged.withColumns(
-        {"_is_obj": F.schema_of_variant("_obj").startswith("OBJECT"), **kinds, **longs, **texts}
-    )
+        texts[f] = F.when(F.col(f"_k_{f}") == "STRING", texts[f]).otherwise(F.coalesce(F.nullif(number, F.lit("")), texts[f]))
+    staged = staged.withColumns({"_is_obj": F.col("_sent").isNotNull(), **longs, **texts})
     if lenient:
-        digits = {f: F.try_variant_get("_obj", f"$.{f}", "string").rlike(r"^[0-9]+\z") & F.col(f"_l_{f}").isNotNull() for f in ID_FIELDS}
+        digits = {f: F.try_variant_get(f"_sent.{f}", "$", "string").rlike(r"^[0-9]+\z") & F.col(f"_l_{f}").isNotNull() for f in ID_FIELDS}
         usual = {f"_k_{f}": F.when(digits[f] & (F.col(f"_k_{f}") == "STRING"), "BIGINT").otherwise(F.col(f"_k_{f}")) for f in ID_FIELDS}
         staged = staged.withColumns(usual | {f: _usual_time(F.col(f)) for f in TIME_FIELDS})
     staged = staged.withColumns({f"_ms_{f}": time_millis(F.col(f), fraction) for f in TIME_FIELDS})
@@ -122,7 +123,7 @@ def with_verdict(df: DataFrame, value: str = "value", fraction: str = "millis",
     ]
     missing = _any([kind(f).isNull() | (kind(f) == "VOID") for f in CALL_FIELDS])
     bad_time = _any([F.col(f"_ms_{f}").isNull() for f in TIME_FIELDS])
-    empty = F.col(value).isNull() | F.col(value).rlike(r"^\s*$")
+    empty = F.col(value).isNull() | (F.col("_doc").isNull() & F.col(value).rlike(r"^\s*$"))
     reason = (
         F.when(empty, F.lit("empty_message"))
         .when(~one_object | _any(bad_ids) | _any(bad_text), F.lit("malformed_record"))

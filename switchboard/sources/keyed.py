@@ -89,14 +89,21 @@ class KeyedTable:
             return
         empty.limit(0).write.mode("append").parquet(f"{self.path}/columns")
 
-    def change(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None) -> list[int]:
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that rows lie in; ``rows`` needs only the columns that part numbers come from."""
+        return [r[0] for r in rows.select(self.part.cast("long")).distinct().collect()]
+
+    def change(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None,
+               touched: list[int] | None = None) -> list[int]:
         """Replace the parts that ``changes`` touch by ``merge(their rows, changes)``; returns these parts.
 
         ``version`` numbers the change. A change whose version exists is not made again.
-        ``changes`` is read twice, so keep it cached or stored.
+        ``changes`` is read twice, so keep it cached or stored, unless ``touched`` names
+        the parts that it has rows in.
         """
         self.create(changes)
-        touched = [r[0] for r in changes.select(self.part.cast("long")).distinct().collect()]
+        if touched is None:
+            touched = self.parts_of(changes)
         version = (-1 if (newest := self.version()) is None else newest) + 1 if version is None else version
         if self._files.exists(self._at(self._manifest(version))):
             return touched

@@ -80,8 +80,11 @@ def run_windowed(
             panes.change(changes, add, epoch_id)
             part = lambda shift: F.floor((F.col(PANE) + shift) / PART_MS)
             near = changes.select(F.explode(F.sequence(part(-reach), part(reach)))).distinct().collect()
-            current = derive(panes.read(epoch_id, (r[0] for r in near))).join(touched, PERIOD[0], "left_semi").persist()
-            windows.change(current, lambda old, new: old.join(touched, PERIOD[0], "left_anti").unionByName(new), epoch_id)
+            current = derive(panes.read(epoch_id, (r[0] for r in near))).join(touched, PERIOD[0], "left_semi")
+            if send is not None:
+                current.persist()
+            # Each touched window has a row, so its part is known before the rows are worked out.
+            windows.change(current, lambda old, new: old.join(touched, PERIOD[0], "left_anti").unionByName(new), epoch_id, windows.parts_of(touched))
         if send is not None:
             send_finished(spark, current, out_dir, epoch_id, send)
         for kept in (current, touched, changes):

@@ -85,3 +85,18 @@ def test_preceding_calls_match_brute_force():
     want = [sum(a[0] == b[0] and b[1] - 9 <= a[1] < b[1] and a[2:] < b[2:] for a in each) for b in each]
     assert repeats.count_preceding(calls, 9).tolist() == want
     assert Counter(want)[0] < 300
+
+
+def test_changes_with_known_parts_are_read_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), F.floor(F.col("id") / 10))
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            reads.add(len(frame))
+            yield frame
+
+    change = spark.createDataFrame([(1, 1), (25, 1)], "id long, value int").mapInPandas(count, "id long, value int")
+    assert table.change(change, DataFrame.unionByName, touched=[0, 2]) == [0, 2]
+    assert reads.value == 2
+    assert rows(table.read()) == {1: 1, 25: 1}

@@ -2,8 +2,8 @@
 
 A message is known by its topic, partition and offset. Offsets of a partition are
 handed out in a row, so those seen so far form few ranges, however many messages
-there were and however late one arrives. The ranges are Spark streaming state: a
-restart continues with them, and each message passes once.
+there were and however late one arrives. The ranges are Spark streaming state, kept
+per block of offsets: a restart continues with them, and each message passes once.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-#: Offsets of a partition are dealt to this many groups, so that a busy partition keeps several tasks at work.
-LANES = 4
+#: Offsets in one block. Blocks stay this small however much a partition holds, so they spread evenly over the tasks.
+BLOCK = 4096
 Ranges = tuple[np.ndarray, np.ndarray]
 
 
@@ -43,10 +43,10 @@ def add_numbers(ranges: Ranges, numbers: np.ndarray) -> Ranges:
 def _keep_new(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     ranges = tuple(np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
     for frame in frames:
-        numbers = frame["kafka_offset"].to_numpy(np.int64) // LANES
+        numbers = frame["kafka_offset"].to_numpy(np.int64) % BLOCK
         new = ~is_seen(ranges, numbers) & ~frame["kafka_offset"].duplicated().to_numpy()
         ranges = add_numbers(ranges, np.unique(numbers[new]))
-        yield frame[new].drop(columns="_lane")
+        yield frame[new].drop(columns="_block")
     state.update(tuple(r.tolist() for r in ranges))
 
 
@@ -54,8 +54,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     """The messages of a stream, each position once, its first delivery."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # Instants cross Python as numbers, which no time zone changes.
-    lanes = messages.withColumns({"kafka_ts": F.unix_micros("kafka_ts"), "_lane": F.pmod("kafka_offset", F.lit(LANES))})
-    new = lanes.groupBy("topic", "kafka_partition", "_lane").applyInPandasWithState(
-        _keep_new, lanes.drop("_lane").schema, "first array<bigint>, last array<bigint>", "append", GroupStateTimeout.NoTimeout
+    blocks = messages.withColumns({"kafka_ts": F.unix_micros("kafka_ts"), "_block": F.floor(F.col("kafka_offset") / BLOCK)})
+    new = blocks.groupBy("topic", "kafka_partition", "_block").applyInPandasWithState(
+        _keep_new, blocks.drop("_block").schema, "first array<int>, last array<int>", "append", GroupStateTimeout.NoTimeout
     )
     return new.withColumn("kafka_ts", F.timestamp_micros("kafka_ts"))

@@ -100,3 +100,19 @@ def test_changes_with_known_parts_are_read_once(spark, tmp_path):
     assert table.change(change, DataFrame.unionByName, touched=[0, 2]) == [0, 2]
     assert reads.value == 2
     assert rows(table.read()) == {1: 1, 25: 1}
+
+
+def test_a_busy_partition_is_dealt_to_many_tasks(spark, tmp_path):
+    """Positions made up for the test: one partition, each offset delivered twice."""
+    columns = "'t' topic", "0 kafka_partition", "id % 100000 kafka_offset", "timestamp_seconds(id) kafka_ts", "'k' msg_key", "'v' value"
+    spark.range(200_000).selectExpr(*columns).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(spark.read.parquet(str(tmp_path / "in")).schema).parquet(str(tmp_path / "in"))
+    found = []
+
+    def each_batch(batch: DataFrame, _: int) -> None:
+        found.extend(batch.groupBy(F.spark_partition_id()).agg(F.count("*"), F.countDistinct("kafka_offset")).collect())
+
+    query = seen.first_deliveries(stream).writeStream.foreachBatch(each_batch)
+    query.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(r[1] for r in found) == sum(r[2] for r in found) == 100_000
+    assert len(found) > 4 and max(r[1] for r in found) < 40_000

@@ -40,9 +40,11 @@ def verdict_stream(
 ) -> DataFrame:
     """One verdict per position, however late it arrives. Messages are
     de-duplicated before parsing, so the JSON work runs after that shuffle on
-    all its tasks."""
+    all its tasks. A kept ``value`` stays only with rejects: valid calls have
+    their fields, and their text would take most of the room."""
     unique = first_deliveries(message_stream(spark, tables_dir, topics, bootstrap_servers))
-    return decode.message_verdicts(unique, topics=None, keep=keep, dedupe=False)
+    verdicts = decode.message_verdicts(unique, topics=None, keep=keep, dedupe=False)
+    return verdicts.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))) if "value" in keep else verdicts
 
 
 def enriched_stream(verdicts: DataFrame) -> DataFrame:
@@ -85,8 +87,7 @@ def start_decoded_landing(
     verdicts = verdict_stream(spark, tables_dir, topics, keep=("value",), bootstrap_servers=bootstrap_servers)
     rejected = F.col("reason").isNotNull()
     landed = verdicts.select(
-        *POSITION, "kafka_ts", "reason", *CALL_FIELDS,
-        F.when(rejected, F.col("value")).alias("value"),
+        *POSITION, "kafka_ts", "reason", *CALL_FIELDS, "value",
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
     )
     return (

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from switchboard.plans import bus_sql
-from switchboard.streaming import jobs, jobs_sql
+from switchboard.streaming import calls, jobs, jobs_sql
 from tests.conftest import assert_same_rows, duck, rows_of, tables_dir
 
 CASES = [
@@ -93,3 +93,13 @@ def test_event_time_stream_emits_closed_windows_equal_to_batch(spark):
     assert len(got) < len(want)
     for row in got:
         assert tuple(row) == want[row[0]]
+
+
+def test_only_rejects_keep_their_text(spark, tmp_path):
+    found = []
+    kept = calls.verdict_stream(spark, tables_dir("sf0.001"), keep=("value",))
+    query = kept.writeStream.foreachBatch(lambda batch, _: found.extend(batch.select("reason", "value").collect()))
+    query.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert any(r.reason for r in found) and not all(r.reason for r in found)
+    assert all(r.value is None for r in found if r.reason is None)
+    assert any(r.value for r in found if r.reason == "malformed_record")
